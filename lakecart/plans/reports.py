@@ -331,3 +331,53 @@ def catalog_category_counts_job(spark: SparkSession, data_dir: str) -> DataFrame
 def preview_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Any ten rows of the landed base-month file, for a first look."""
     return read_shop_table(spark, data_dir, "shop_events").limit(10)
+
+
+# ---- the update period joined to the base month on the user ----
+
+_UPD = ", ".join(
+    f"u.{c} AS upd_{c}" for c in ("event_time", "event_type", "product_id", "category_id",
+                                  "category_code", "brand", "price", "user_id", "user_session",
+                                  "source_file")
+)
+_BASE = ", ".join(
+    f"b.{c} AS base_{c}" for c in ("event_time", "event_type", "product_id", "category_id",
+                                   "category_code", "brand", "price", "user_id", "user_session",
+                                   "source_file")
+)
+
+
+def _user_join_sql(how: str) -> str:
+    return (f"SELECT {_UPD}, {_BASE} FROM shop_events_update u {how} JOIN shop_events b "
+            f"ON u.user_id = b.user_id")
+
+
+# Every update-period event paired with every base-month event of its user.
+USER_JOIN_INNER_SQL = _user_join_sql("INNER")
+USER_JOIN_LEFT_SQL = _user_join_sql("LEFT")
+USER_JOIN_RIGHT_SQL = _user_join_sql("RIGHT")
+USER_JOIN_FULL_SQL = _user_join_sql("FULL OUTER")
+
+
+def _user_join(spark: SparkSession, data_dir: str, how: str) -> DataFrame:
+    from lakecart.operators.joins import join_periods
+
+    later = read_shop_table(spark, data_dir, "shop_events_update")
+    earlier = read_shop_table(spark, data_dir, "shop_events")
+    return join_periods(later, earlier, how)
+
+
+def user_join_inner_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _user_join(spark, data_dir, "inner")
+
+
+def user_join_left_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _user_join(spark, data_dir, "left")
+
+
+def user_join_right_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _user_join(spark, data_dir, "right")
+
+
+def user_join_full_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _user_join(spark, data_dir, "full")
