@@ -136,3 +136,32 @@ def drop_recreate_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DROP_RECREATE_SQL = "SELECT * FROM shop_events_update"
+
+
+def csv_to_tables(spark: SparkSession, csv_path: str, table_path: str, table_name: str = "events_table") -> DataFrame:
+    """Convert a raw event CSV into Parquet at ``table_path`` and the table ``table_name``.
+
+    The CSV is read with its header and the declared event column types;
+    both targets are replaced.
+    """
+    from lakecart.sources.files import read_event_file
+
+    read_event_file(spark, csv_path, fmt="csv").write.mode("overwrite").parquet(table_path)
+    return replace_table(spark.read.parquet(table_path), table_name)
+
+
+def csv_first_look(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Rows and columns of a CSV read without a header (the header line counts as a row)."""
+    from lakecart.sources.files import read_csv_positional
+
+    raw = read_csv_positional(spark, csv_path)
+    return raw.agg(F.count(F.lit(1)).alias("row_count")).withColumn(
+        "column_count", F.lit(len(raw.columns)).cast("int")
+    )
+
+
+def csv_inferred_types(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Column positions, names and inferred type names of a CSV with a header."""
+    from lakecart.sources.files import read_csv_inferred, schema_rows
+
+    return schema_rows(spark, read_csv_inferred(spark, csv_path), with_nullable=False)

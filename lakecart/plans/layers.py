@@ -240,3 +240,13 @@ def layered_run_strict_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def layered_run_lenient_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All lenient layers once; returns the gold table."""
     return run_layers(spark, _events_path(data_dir), LENIENT)
+
+
+def zorder_cluster_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write strict silver, then recluster it on (event_type, user_id)."""
+    from lakecart.operators.layout import zorder_table
+
+    silver_strict_job(spark, data_dir)
+    return zorder_table(spark, STRICT.silver, ("event_type", "user_id"), min_files=8).select(
+        *STRICT_SILVER_COLUMNS
+    )
