@@ -91,7 +91,8 @@ def append_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) ->
     """
     spark = df.sparkSession
     if table_exists(spark, name):
-        _write(df, name, "append", partition_by, None)
+        existing = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+        _write(df, name, "append", existing, None)
         spark.catalog.refreshTable(name)
         return spark.table(name)
     return replace_table(df, name, partition_by)
