@@ -60,6 +60,11 @@ def _is_self_overwrite(err: AnalysisException) -> bool:
 
 
 def _write(df: DataFrame, name: str, mode: str, partition_by: Sequence[str], path: str | None):
+    # Rebalance before writing: adaptive execution then cuts the rows into
+    # output partitions of the advisory size, splitting a skewed table
+    # partition over several files, instead of every task writing a small
+    # file for every partition value it holds.
+    df = df.hint("rebalance", *partition_by)
     writer = df.write.format("parquet").mode(mode)
     if path is not None:
         writer = writer.option("path", path)
