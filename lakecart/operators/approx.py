@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketches.
-REACH_RSD = 0.01
+# Relative standard deviation of the distinct-count sketches: two standard
+# errors stay within 6%, and each sketch is about 1.5 KB.
+REACH_RSD = 0.03
 
 # Quantiles reported per category, and the accuracy of their sketches
 # (rank error about 1 / accuracy of the group size).
@@ -20,8 +21,9 @@ def approx_reach(silver: DataFrame, key: str = "product_id") -> DataFrame:
     """Estimated distinct viewers and buyers per key.
 
     HyperLogLog++ sketches merge on the map side, so a popular product costs
-    one small sketch per task instead of a shuffle of its distinct users. For
-    small groups the sketch is exact in practice (sparse representation).
+    one small sketch per task instead of a shuffle of its distinct users.
+    Small groups are estimated by linear counting, which is near exact, and a
+    group with no qualifying user is estimated as 0.
     """
     viewer = F.when(F.col("event_type") == "view", F.col("user_id"))
     buyer = F.when(F.col("event_type") == "purchase", F.col("user_id"))

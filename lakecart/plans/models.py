@@ -145,7 +145,10 @@ SELECT product_id, split, views, purchases, a + b * views AS prediction FROM s,
 
 def _fit_and_predict(spark: SparkSession, data_dir: str, kind: str, save_as: str | None = None) -> DataFrame:
     split = _split_gold(spark, data_dir).cache()
-    model = fit_model(split.filter(F.col("split") == "train"), kind)
+    try:
+        model = fit_model(split.filter(F.col("split") == "train"), kind)
+    finally:
+        split.unpersist()
     if save_as is not None:
         save_model(model, model_dir(spark, save_as), FEATURES, split.schema)
     return predict(model, split).select("product_id", "split", "views", "purchases", "prediction")
@@ -166,7 +169,7 @@ def purchase_random_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_predict_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the held-out products with the line fitted on the rest."""
-    split = _split_gold(spark, data_dir).cache()
+    split = _split_gold(spark, data_dir)
     model = fit_model(split.filter(F.col("split") == "train"), "linear")
     test = split.filter(F.col("split") == "test")
     return predict(model, test).select("product_id", "views", "purchases", "prediction")
@@ -224,7 +227,10 @@ def compare_models(split: DataFrame, experiment: str = EXPERIMENT, save: bool =
 def compare_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the three models, append the runs to the results table, return them."""
     split = _split_gold(spark, data_dir).cache()
-    runs = compare_models(split)
+    try:
+        runs = compare_models(split)
+    finally:
+        split.unpersist()
     append_table(runs.withColumn("recorded_at", F.current_timestamp()), RUNS_TABLE)
     return runs
 

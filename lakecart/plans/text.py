@@ -75,14 +75,21 @@ def train_classifier(reviews: DataFrame, seed: int = SPLIT_SEED, test_share: flo
     data = split_by_key(labelled_reviews(reviews), "review_id", test_share, seed).cache()
     train = data.filter(F.col("split") == "train")
     test = data.filter(F.col("split") == "test")
-    model = sentiment_pipeline().fit(train)
-    scored = model.transform(test)
-    counts = data.agg(
-        F.count_if(F.col("split") == "train").alias("n_train"),
-        F.count_if(F.col("split") == "test").alias("n_test"),
+    try:
+        model = sentiment_pipeline().fit(train)
+        scored = model.transform(test)
+        stats = scored.agg(
+            F.count(F.lit(1)).alias("n_test"),
+            F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
+        ).first()
+        n_train = train.count()
+    finally:
+        data.unpersist()
+    spark = reviews.sparkSession
+    metrics = spark.createDataFrame(
+        [(n_train, stats["n_test"], stats["accuracy"])], "n_train bigint, n_test bigint, accuracy double"
     )
-    acc = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"))
-    return model, counts.crossJoin(acc)
+    return model, metrics
 
 
 def classify(model: PipelineModel, reviews: DataFrame) -> DataFrame:
