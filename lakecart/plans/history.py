@@ -31,7 +31,7 @@ from lakecart.plans.sql_parts import performance_sql, strict_rules_sql, typed_ev
 from lakecart.schemas import EVENT_COLUMNS, SESSION_TIME_KEY, USER_TIME_KEY
 from lakecart.session import checkpoint_dir, use_utc
 from lakecart.sources.files import read_shop_table
-from lakecart.sources.tables import replace_table, table_exists
+from lakecart.sources.tables import overwrite_partitions, replace_table, table_exists
 
 EVENT_TABLE = "ecommerce.events"
 CHANGE_TABLE = "ecommerce.events_changes"
@@ -82,6 +82,10 @@ def _write_version(changes: DataFrame, change_table: str, version: int) -> None:
     spark.catalog.refreshTable(change_table)
 
 
+def _dated(df: DataFrame) -> DataFrame:
+    return df.select(*EVENT_COLUMNS, F.to_date("event_time").alias("event_date"))
+
+
 def replay_batches(
     base: DataFrame,
     updates: DataFrame,
@@ -89,44 +93,58 @@ def replay_batches(
     change_table: str = CHANGE_TABLE,
     keys: Sequence[str] = SESSION_TIME_KEY,
     stop_after: int | None = None,
+    current_table: str | None = None,
 ) -> DataFrame:
     """Record version 0 from ``base`` and one merge version per later batch.
 
     ``base`` and ``updates`` are typed events; ``updates`` rows belong to the
     batch whose ``file_name`` equals their ``source_file``. ``stop_after``
     ends the run after that version, as a stop would. Returns the change table.
+
+    The current table is kept in ``current_table``, partitioned by event date.
+    A batch can only match rows of the dates its own rows fall on (the key
+    holds the time), so a version reads and rewrites only those partitions.
+    A version's change rows are written last: a run that stops earlier leaves
+    that version unrecorded, and the next run rebuilds the current table from
+    the recorded changes before it continues.
     """
     spark = base.sparkSession
     checkpoint_dir(spark)
+    current_table = current_table or f"{change_table}_current"
     done = set(recorded_versions(spark, change_table))
     first, rest = batches[0], list(batches[1:])
     if first.number not in done:
+        replace_table(_dated(base), current_table, ["event_date"])
         v0 = H.stamp_changes(base.select(*EVENT_COLUMNS).withColumn("_sign", F.lit(1)),
                              first.number, first.landed_at, "WRITE")
         _write_version(v0, change_table, first.number)
         done.add(first.number)
-        current = base.select(*EVENT_COLUMNS)
     else:
-        current = None
+        last = max(done)
+        replace_table(_dated(H.as_of_version(spark.table(change_table), last)), current_table, ["event_date"])
     if stop_after is not None and first.number >= stop_after:
         return spark.table(change_table)
     for batch in rest:
         if batch.number in done:
             continue
-        if current is None:
-            last = max(v for v in done if v < batch.number)
-            current = H.as_of_version(spark.table(change_table), last).checkpoint(eager=True)
         source = updates.filter(F.col("source_file") == batch.file_name).select(*EVENT_COLUMNS)
+        dates = [r[0] for r in source.select(F.to_date("event_time")).distinct().collect()]
+        known = [d for d in dates if d is not None]
+        scope = F.col("event_date").isin(known) if known else F.lit(False)
+        if len(known) < len(dates):
+            scope = scope | F.col("event_date").isNull()
+        current = spark.table(current_table).filter(scope).select(*EVENT_COLUMNS)
         plan = plan_upsert(current, source, keys, materialize=lambda d: d.checkpoint(eager=True))
-        _write_version(H.stamp_changes(plan.changes, batch.number, batch.landed_at, "MERGE"), change_table, batch.number)
-        current = plan.merged.checkpoint(eager=True)
+        merged = _dated(plan.merged).checkpoint(eager=True)
+        changes = H.stamp_changes(plan.changes, batch.number, batch.landed_at, "MERGE").checkpoint(eager=True)
+        overwrite_partitions(merged, current_table)
+        _write_version(changes, change_table, batch.number)
         done.add(batch.number)
         if stop_after is not None and batch.number >= stop_after:
             break
     return spark.table(change_table)
 
 
-
 def typed_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Base-month and update events with time and price parsed, nothing dropped."""
     use_utc(spark)

@@ -103,6 +103,23 @@ def append_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) ->
     return replace_table(df, name, partition_by)
 
 
+def overwrite_partitions(df: DataFrame, name: str) -> None:
+    """Replace only the partitions of table ``name`` that ``df`` has rows for.
+
+    Other partitions are left as they are. ``df`` must not read the
+    partitions it replaces; checkpoint it first when it does.
+    """
+    spark = df.sparkSession
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        df.select(*spark.table(name).columns).write.insertInto(name, overwrite=True)
+    finally:
+        spark.conf.set(key, before)
+    spark.catalog.refreshTable(name)
+
+
 # Widening conversions an append accepts without loss of information.
 _SAFE_WIDENING = {
     ("byte", "short"), ("byte", "int"), ("byte", "bigint"), ("byte", "double"),

@@ -51,19 +51,6 @@ def tie_order(first: Column) -> list[Column]:
     return [first] + [F.col(c).asc_nulls_first() for c in TIE_COLUMNS]
 
 
-def overwrite_partitions(df: DataFrame, table: str) -> None:
-    """Replace only the partitions of ``table`` that ``df`` has rows for."""
-    spark = df.sparkSession
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
-        df.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set(key, before)
-    spark.catalog.refreshTable(table)
-
-
 def run_until_idle(query: StreamingQuery) -> None:
     """Wait for an available-now query to finish, raising its error if it failed."""
     query.awaitTermination()
