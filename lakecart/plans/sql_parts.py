@@ -1,4 +1,4 @@
-"""DuckDB SQL fragments shared by the reference queries of the jobs.
+"""DuckDB SQL fragments shared by the check queries of the jobs.
 
 They restate the cleaning rules in SQL over views named like the tables
 (``shop_events``, ``shop_events_update``, ...), so a job's result can be

@@ -35,13 +35,6 @@ def sf_tiny(data_root) -> str:
     return os.path.join(data_root, "sf0.001")
 
 
-@pytest.fixture(scope="session")
-def odd_dir(data_root) -> str:
-    return os.path.join(os.path.dirname(data_root.rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_root, "odd")
-    ) else os.path.join(data_root, "odd")
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="lakecart-test-")

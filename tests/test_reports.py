@@ -1,4 +1,4 @@
-"""Report jobs against DuckDB running the reference SQL beside each job."""
+"""Report jobs against DuckDB running the check SQL beside each job."""
 
 from __future__ import annotations
 
