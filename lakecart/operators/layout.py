@@ -59,7 +59,7 @@ def compact_table(spark: SparkSession, name: str, target_bytes: int = TARGET_FIL
         out = df.repartitionByRange(n, *[F.col(p) for p in parts], _row_hash(df, parts))
     else:
         out = df.repartition(n)
-    return replace_table(out, name, parts)
+    return replace_table(out, name, parts, rebalance=False)
 
 
 def sortable_number(df: DataFrame, c: str) -> Column:
@@ -121,7 +121,7 @@ def zorder_table(
         .sortWithinPartitions(*[F.col(p) for p in parts], F.col("_z"))
         .drop("_z")
     )
-    return replace_table(out, name, parts)
+    return replace_table(out, name, parts, rebalance=False)
 
 
 def file_ranges(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -59,12 +59,15 @@ def _is_self_overwrite(err: AnalysisException) -> bool:
     return "UNSUPPORTED_OVERWRITE" in text or "also being read from" in text
 
 
-def _write(df: DataFrame, name: str, mode: str, partition_by: Sequence[str], path: str | None):
+def _write(df: DataFrame, name: str, mode: str, partition_by: Sequence[str], path: str | None,
+           rebalance: bool = True):
     # Rebalance before writing: adaptive execution then cuts the rows into
     # output partitions of the advisory size, splitting a skewed table
     # partition over several files, instead of every task writing a small
-    # file for every partition value it holds.
-    df = df.hint("rebalance", *partition_by)
+    # file for every partition value it holds. Layout rewrites that arrange
+    # rows themselves skip it.
+    if rebalance:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.format("parquet").mode(mode)
     if path is not None:
         writer = writer.option("path", path)
@@ -73,17 +76,22 @@ def _write(df: DataFrame, name: str, mode: str, partition_by: Sequence[str], pat
     writer.saveAsTable(name)
 
 
-def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Overwrite (or create) table ``name`` with ``df`` and return the table."""
+def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = (),
+                  rebalance: bool = True) -> DataFrame:
+    """Overwrite (or create) table ``name`` with ``df`` and return the table.
+
+    ``rebalance=False`` keeps the partitioning ``df`` already has, for
+    rewrites that place rows into files on purpose.
+    """
     spark = df.sparkSession
     path = table_location(spark, name)
     try:
-        _write(df, name, "overwrite", partition_by, path)
+        _write(df, name, "overwrite", partition_by, path, rebalance)
     except AnalysisException as err:
         if not _is_self_overwrite(err):
             raise
         checkpoint_dir(spark)
-        _write(df.checkpoint(eager=True), name, "overwrite", partition_by, path)
+        _write(df.checkpoint(eager=True), name, "overwrite", partition_by, path, rebalance)
     spark.catalog.refreshTable(name)
     return spark.table(name)
 
