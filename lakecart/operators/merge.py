@@ -29,10 +29,13 @@ def merge_insert_only(target: DataFrame, source: DataFrame, keys: Sequence[str]
     """Target rows unchanged plus every source row matching no target key.
 
     The source is not deduplicated: repeats of a new key are all inserted.
-    Only the key columns of the target take part in the anti join.
+    The target is probed with the source's keys (a semi join whose small
+    side adaptive execution can broadcast), so only target keys that occur
+    in the batch leave the scan.
     """
     keys = list(keys)
-    known = target.select(*keys).filter(_all_present(keys))
+    probe = source.select(*keys).filter(_all_present(keys)).distinct()
+    known = target.select(*keys).join(probe, keys, "left_semi")
     fresh = source.join(known, on=keys, how="left_anti")
     return target.unionByName(fresh.select(*target.columns))
 
@@ -74,7 +77,13 @@ def plan_upsert(
     src = dedup_by_key(source.select(*cols), keys, tie_order)
     present = _all_present(keys)
 
-    t = target.filter(present).select(*[F.col(c).alias("t_" + c) for c in cols], F.lit(True).alias("_in_t"))
+    # Only target rows whose key occurs in the source can change. They are
+    # found with a semi join on the source's keys, which adaptive execution
+    # can broadcast, so the untouched rest of the target is never shuffled.
+    probe = src.filter(present).select(*keys)
+    touched = target.filter(present).join(probe, keys, "left_semi")
+    untouched = target.filter(present).join(probe, keys, "left_anti")
+    t = touched.select(*[F.col(c).alias("t_" + c) for c in cols], F.lit(True).alias("_in_t"))
     s = src.filter(present).select(*[F.col(c).alias("s_" + c) for c in cols], F.lit(True).alias("_in_s"))
     cond = None
     for k in keys:
@@ -89,6 +98,7 @@ def plan_upsert(
     take_src = [F.when(in_s, F.col("s_" + c)).otherwise(F.col("t_" + c)).alias(c) for c in cols]
     merged = (
         joined.select(*take_src)
+        .unionByName(untouched.select(*cols))
         .unionByName(target.filter(_any_null(keys)).select(*cols))
         .unionByName(src.filter(_any_null(keys)).select(*cols))
     )
