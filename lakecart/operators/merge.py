@@ -3,7 +3,8 @@
 Keys match with ``=``: a row whose key has a NULL part never matches, so it is
 inserted on every run, while deduplication of the source treats NULL parts as
 equal. Rows with a NULL key part are routed around the join rather than
-through it, so they cannot pile up in one shuffle partition.
+through it, so they cannot pile up in one shuffle partition. With
+``null_safe=True`` NULL key parts match each other instead (``<=>``).
 """
 
 from __future__ import annotations
@@ -25,7 +26,19 @@ def _all_present(keys: Sequence[str]) -> Column:
     return cond
 
 
-def merge_insert_only(target: DataFrame, source: DataFrame, keys: Sequence[str] = USER_TIME_KEY) -> DataFrame:
+def _key_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str,
+              null_safe: bool = False) -> DataFrame:
+    """Join on equal ``keys``; with ``null_safe`` NULL parts are equal too."""
+    renamed = right.select(*[F.col(k).alias("_r_" + k) for k in keys])
+    cond = None
+    for k in keys:
+        eq = F.col(k).eqNullSafe(F.col("_r_" + k)) if null_safe else F.col(k) == F.col("_r_" + k)
+        cond = eq if cond is None else cond & eq
+    return left.join(renamed, cond, how)
+
+
+def merge_insert_only(target: DataFrame, source: DataFrame, keys: Sequence[str] = USER_TIME_KEY,
+                      null_safe: bool = False) -> DataFrame:
     """Target rows unchanged plus every source row matching no target key.
 
     The source is not deduplicated: repeats of a new key are all inserted.
@@ -34,9 +47,11 @@ def merge_insert_only(target: DataFrame, source: DataFrame, keys: Sequence[str]
     in the batch leave the scan.
     """
     keys = list(keys)
-    probe = source.select(*keys).filter(_all_present(keys)).distinct()
-    known = target.select(*keys).join(probe, keys, "left_semi")
-    fresh = source.join(known, on=keys, how="left_anti")
+    probe = source.select(*keys)
+    if not null_safe:
+        probe = probe.filter(_all_present(keys))
+    known = _key_join(target.select(*keys), probe.distinct(), keys, "left_semi", null_safe)
+    fresh = _key_join(source, known, keys, "left_anti", null_safe)
     return target.unionByName(fresh.select(*target.columns))
 
 
@@ -60,6 +75,7 @@ def plan_upsert(
     keys: Sequence[str] = SESSION_TIME_KEY,
     tie_order: Sequence[str] | None = None,
     materialize: Callable[[DataFrame], DataFrame] | None = None,
+    null_safe: bool = False,
 ) -> UpsertPlan:
     """Upsert ``source`` into ``target`` on ``keys``.
 
@@ -75,19 +91,21 @@ def plan_upsert(
     keys = list(keys)
     cols = list(target.columns)
     src = dedup_by_key(source.select(*cols), keys, tie_order)
-    present = _all_present(keys)
+    present = F.lit(True) if null_safe else _all_present(keys)
+    partial = F.lit(False) if null_safe else _any_null(keys)
 
     # Only target rows whose key occurs in the source can change. They are
     # found with a semi join on the source's keys, which adaptive execution
     # can broadcast, so the untouched rest of the target is never shuffled.
     probe = src.filter(present).select(*keys)
-    touched = target.filter(present).join(probe, keys, "left_semi")
-    untouched = target.filter(present).join(probe, keys, "left_anti")
+    touched = _key_join(target.filter(present), probe, keys, "left_semi", null_safe)
+    untouched = _key_join(target.filter(present), probe, keys, "left_anti", null_safe)
     t = touched.select(*[F.col(c).alias("t_" + c) for c in cols], F.lit(True).alias("_in_t"))
     s = src.filter(present).select(*[F.col(c).alias("s_" + c) for c in cols], F.lit(True).alias("_in_s"))
     cond = None
     for k in keys:
-        eq = F.col("t_" + k) == F.col("s_" + k)
+        t_k, s_k = F.col("t_" + k), F.col("s_" + k)
+        eq = t_k.eqNullSafe(s_k) if null_safe else t_k == s_k
         cond = eq if cond is None else cond & eq
     joined = t.join(s, cond, "full")
     if materialize is not None:
@@ -99,13 +117,13 @@ def plan_upsert(
     merged = (
         joined.select(*take_src)
         .unionByName(untouched.select(*cols))
-        .unionByName(target.filter(_any_null(keys)).select(*cols))
-        .unionByName(src.filter(_any_null(keys)).select(*cols))
+        .unionByName(target.filter(partial).select(*cols))
+        .unionByName(src.filter(partial).select(*cols))
     )
 
     old = joined.filter(in_t & in_s).select(*[F.col("t_" + c).alias(c) for c in cols], F.lit(-1).alias("_sign"))
     new = joined.filter(in_s).select(*[F.col("s_" + c).alias(c) for c in cols], F.lit(1).alias("_sign"))
-    inserted_null = src.filter(_any_null(keys)).select(*cols, F.lit(1).alias("_sign"))
+    inserted_null = src.filter(partial).select(*cols, F.lit(1).alias("_sign"))
     changes = old.unionByName(new).unionByName(inserted_null)
     return UpsertPlan(merged=merged, changes=changes, joined=joined)
 
@@ -117,6 +135,7 @@ def _any_null(keys: Sequence[str]) -> Column:
     return cond
 
 
-def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str] = SESSION_TIME_KEY) -> DataFrame:
+def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str] = SESSION_TIME_KEY,
+                 null_safe: bool = False) -> DataFrame:
     """The table after upserting ``source`` into ``target`` on ``keys``."""
-    return plan_upsert(target, source, keys).merged
+    return plan_upsert(target, source, keys, null_safe=null_safe).merged

@@ -153,3 +153,15 @@ def test_insert_only_keeps_repeated_new_keys(spark):
     source = typed(spark, [{"user_id": 99, "brand": "a"}, {"user_id": 99, "brand": "b"}, {"brand": "z"}])
     out = merge_insert_only(target, source).collect()
     assert sorted(r.brand for r in out) == ["a", "b", "x"]
+
+
+def test_null_safe_merges_match_null_keys(spark):
+    target = typed(spark, [{"user_session": None, "brand": "old"}])
+    source = typed(spark, [{"user_session": None, "brand": "new"}])
+    once = merge_upsert(target, source, null_safe=True)
+    assert [r.brand for r in once.collect()] == ["new"]
+    assert merge_upsert(once, source, null_safe=True).count() == 1
+    ins = merge_insert_only(target, typed(spark, [{"user_id": None}, {"user_id": None}]), null_safe=True)
+    assert ins.count() == 3
+    t2 = typed(spark, [{"user_id": None}])
+    assert merge_insert_only(t2, typed(spark, [{"user_id": None}]), null_safe=True).count() == 1
