@@ -38,19 +38,25 @@ def _key_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str,
 
 
 def merge_insert_only(target: DataFrame, source: DataFrame, keys: Sequence[str] = USER_TIME_KEY,
-                      null_safe: bool = False) -> DataFrame:
+                      null_safe: bool = False, probe_target: bool = False) -> DataFrame:
     """Target rows unchanged plus every source row matching no target key.
 
     The source is not deduplicated: repeats of a new key are all inserted.
-    The target is probed with the source's keys (a semi join whose small
-    side adaptive execution can broadcast), so only target keys that occur
-    in the batch leave the scan.
+    Only the target's key columns take part in the anti join. With
+    ``probe_target`` (for a batch much smaller than the table) the target is
+    first probed with the batch's keys in a semi join whose small side
+    adaptive execution can broadcast, so target keys absent from the batch
+    never leave the scan.
     """
     keys = list(keys)
-    probe = source.select(*keys)
+    known = target.select(*keys)
     if not null_safe:
-        probe = probe.filter(_all_present(keys))
-    known = _key_join(target.select(*keys), probe.distinct(), keys, "left_semi", null_safe)
+        known = known.filter(_all_present(keys))
+    if probe_target:
+        probe = source.select(*keys)
+        if not null_safe:
+            probe = probe.filter(_all_present(keys))
+        known = _key_join(known, probe.distinct(), keys, "left_semi", null_safe)
     fresh = _key_join(source, known, keys, "left_anti", null_safe)
     return target.unionByName(fresh.select(*target.columns))
 
@@ -76,6 +82,7 @@ def plan_upsert(
     tie_order: Sequence[str] | None = None,
     materialize: Callable[[DataFrame], DataFrame] | None = None,
     null_safe: bool = False,
+    probe_target: bool = False,
 ) -> UpsertPlan:
     """Upsert ``source`` into ``target`` on ``keys``.
 
@@ -85,6 +92,12 @@ def plan_upsert(
     of that source row's values, NULLs included; repeated target rows are
     each updated. Source rows matching nothing are inserted.
 
+    By default the target's rows with complete keys and the source meet in
+    one full outer join, one shuffle of each side, which suits a batch of
+    any size. ``probe_target`` suits a batch much smaller than the table:
+    the target is split by a semi and an anti join on the batch's keys, and
+    only the matching rows are joined and shuffled.
+
     ``materialize``, if given, is applied to the join (for example a
     checkpoint) before both outputs are derived from it, so the join runs once.
     """
@@ -94,12 +107,16 @@ def plan_upsert(
     present = F.lit(True) if null_safe else _all_present(keys)
     partial = F.lit(False) if null_safe else _any_null(keys)
 
-    # Only target rows whose key occurs in the source can change. They are
-    # found with a semi join on the source's keys, which adaptive execution
-    # can broadcast, so the untouched rest of the target is never shuffled.
-    probe = src.filter(present).select(*keys)
-    touched = _key_join(target.filter(present), probe, keys, "left_semi", null_safe)
-    untouched = _key_join(target.filter(present), probe, keys, "left_anti", null_safe)
+    if probe_target:
+        # Only target rows whose key occurs in the source can change. They
+        # are found with a semi join on the source's keys, which adaptive
+        # execution can broadcast, so the untouched rest is never shuffled.
+        probe = src.filter(present).select(*keys)
+        touched = _key_join(target.filter(present), probe, keys, "left_semi", null_safe)
+        untouched = _key_join(target.filter(present), probe, keys, "left_anti", null_safe)
+    else:
+        touched = target.filter(present)
+        untouched = None
     t = touched.select(*[F.col(c).alias("t_" + c) for c in cols], F.lit(True).alias("_in_t"))
     s = src.filter(present).select(*[F.col(c).alias("s_" + c) for c in cols], F.lit(True).alias("_in_s"))
     cond = None
@@ -114,9 +131,11 @@ def plan_upsert(
     in_t = F.col("_in_t").isNotNull()
     in_s = F.col("_in_s").isNotNull()
     take_src = [F.when(in_s, F.col("s_" + c)).otherwise(F.col("t_" + c)).alias(c) for c in cols]
+    merged = joined.select(*take_src)
+    if untouched is not None:
+        merged = merged.unionByName(untouched.select(*cols))
     merged = (
-        joined.select(*take_src)
-        .unionByName(untouched.select(*cols))
+        merged
         .unionByName(target.filter(partial).select(*cols))
         .unionByName(src.filter(partial).select(*cols))
     )
@@ -136,6 +155,6 @@ def _any_null(keys: Sequence[str]) -> Column:
 
 
 def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str] = SESSION_TIME_KEY,
-                 null_safe: bool = False) -> DataFrame:
+                 null_safe: bool = False, probe_target: bool = False) -> DataFrame:
     """The table after upserting ``source`` into ``target`` on ``keys``."""
-    return plan_upsert(target, source, keys, null_safe=null_safe).merged
+    return plan_upsert(target, source, keys, null_safe=null_safe, probe_target=probe_target).merged

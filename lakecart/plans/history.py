@@ -134,7 +134,8 @@ def replay_batches(
         if len(known) < len(dates):
             scope = scope | F.col("event_date").isNull()
         current = spark.table(current_table).filter(scope).select(*EVENT_COLUMNS)
-        plan = plan_upsert(current, source, keys, materialize=lambda d: d.checkpoint(eager=True))
+        plan = plan_upsert(current, source, keys, materialize=lambda d: d.checkpoint(eager=True),
+                           probe_target=True)
         merged = _dated(plan.merged).checkpoint(eager=True)
         changes = H.stamp_changes(plan.changes, batch.number, batch.landed_at, "MERGE").checkpoint(eager=True)
         overwrite_partitions(merged, current_table)

@@ -54,3 +54,17 @@ def test_replicate_is_exact_across_chunks(spark, counts):
     df = spark.createDataFrame([(i, n) for i, n in enumerate(counts)], "id int, n long")
     out = Counter(r.id for r in replicate(df, "n", chunk=7).collect())
     assert out == {i: n for i, n in enumerate(counts)}
+
+
+@SETTINGS
+@given(target=rows_strategy, source=rows_strategy, null_safe=st.booleans())
+def test_probing_the_target_changes_nothing(spark, target, source, null_safe):
+    from lakecart.operators.merge import merge_insert_only
+
+    t = spark.createDataFrame(target, SCHEMA)
+    s = spark.createDataFrame(source, SCHEMA)
+    keys = ["k1", "k2"]
+    for merge in (merge_upsert, merge_insert_only):
+        plain = merge(t, s, keys, null_safe=null_safe)
+        probed = merge(t, s, keys, null_safe=null_safe, probe_target=True)
+        assert Counter(tuple(r) for r in plain.collect()) == Counter(tuple(r) for r in probed.collect())
