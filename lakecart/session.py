@@ -26,18 +26,23 @@ def checkpoint_dir(spark: SparkSession) -> str:
     The folder comes from the running context or from ``spark.checkpoint.dir``.
     Only when neither is set (a bare local session) a folder beside the
     warehouse is used, which is shared storage whenever the warehouse is.
+    Sessions without a local context (Spark Connect) read the setting only.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None
-    )
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is not None and sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and sc is not None:
+        configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
         configured = warehouse_dir(spark) + "/_checkpoints"
-    sc.setCheckpointDir(configured)
-    return (sc.getCheckpointDir() or configured).rstrip("/")
+    if sc is not None:
+        sc.setCheckpointDir(configured)
+        return (sc.getCheckpointDir() or configured).rstrip("/")
+    return configured.rstrip("/")
 
 
 def warehouse_dir(spark: SparkSession) -> str:
