@@ -2,15 +2,19 @@
 
 ``replay_batches`` loads the base file as version 0 and merges each landed
 update file in manifest order, one version per file. Every version's change
-rows go to a change table partitioned by ``_version``. A version is written
-with dynamic partition overwrite, so repeating a version after a failure
-replaces its partition instead of duplicating it, and a restarted run
-continues at the first version not yet recorded, rebuilding the current
-table from the recorded changes.
-
-Each merge result is checkpointed to the cluster's checkpoint folder, which
-cuts the lineage between versions and lets the merged table and its change
-rows come from one join.
+rows go to a change table partitioned by ``_version``; a version replaces its
+own partition (``INSERT OVERWRITE ... PARTITION``), so repeating it after a
+failure does not duplicate it. The current table is kept partitioned by
+event date, and a version rewrites only the dates its batch can match. A
+restarted run rebuilds the current table from the recorded changes and
+continues at the first version not yet recorded.
+
+Joins, merged rows and change rows are checkpointed to the cluster's
+checkpoint folder, which cuts the lineage between versions and lets the
+merged rows and the change rows come from one join.
+
+The jobs at the end run the merges on the shop's tables: the base month is
+the target, the update files are the source.
 """
 
 from __future__ import annotations
