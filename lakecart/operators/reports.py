@@ -60,17 +60,13 @@ def revenue_ranking(gold: DataFrame, label: str = "product_id", k: int = 10) ->
 def revenue_share(gold: DataFrame, label: str = "product_id", k: int = 10) -> DataFrame:
     """The ``k`` rows with the largest percentage of total revenue.
 
-    The total is one aggregated row joined by broadcast, which avoids an
-    unpartitioned ``SUM() OVER ()`` window that would move every row into a
-    single task.
+    The total is a scalar subquery, aggregated once with partial sums and
+    used as a value, which avoids an unpartitioned ``SUM() OVER ()`` window
+    that would move every row into a single task.
     """
-    total = gold.agg(F.sum("revenue").alias("_total"))
+    total = gold.agg(F.sum("revenue")).scalar()
     return (
-        gold.crossJoin(F.broadcast(total))
-        .select(
-            label,
-            round_half_up(percent("revenue", "_total"), 2).alias("revenue_percentage"),
-        )
+        gold.select(label, round_half_up(percent("revenue", total), 2).alias("revenue_percentage"))
         .orderBy(F.col("revenue_percentage").desc_nulls_last(), F.col(label).asc_nulls_first())
         .limit(k)
     )

@@ -74,18 +74,17 @@ def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
 
 
 def r2_on(predictions: DataFrame) -> DataFrame:
-    """One row: ``r2 = 1 - SSE/SST`` and ``n_test``; NULL when SST is 0."""
-    stats = predictions.agg(
-        F.count(F.lit(1)).alias("n_test"),
-        F.avg(LABEL).alias("_mean"),
-        F.sum((F.col(LABEL) - F.col("prediction")) ** 2).alias("_sse"),
-    )
-    sst = predictions.crossJoin(F.broadcast(stats.select("_mean"))).agg(
-        F.sum((F.col(LABEL) - F.col("_mean")) ** 2).alias("_sst")
-    )
-    return stats.crossJoin(sst).select(
-        (F.lit(1.0) - F.try_divide(F.col("_sse"), F.when(F.col("_sst") != 0, F.col("_sst")))).alias("r2"),
-        "n_test",
+    """One row: ``r2 = 1 - SSE/SST`` and ``n_test``; NULL when SST is 0.
+
+    SST is the population variance of the label times the row count, so one
+    partially aggregated pass computes everything.
+    """
+    n = F.count(F.lit(1))
+    sst = F.var_pop(F.col(LABEL).cast("double")) * n
+    sse = F.sum((F.col(LABEL) - F.col("prediction")) ** 2)
+    return predictions.agg(
+        (F.lit(1.0) - F.try_divide(sse, F.when(sst != 0, sst))).alias("r2"),
+        n.alias("n_test"),
     )
 
 

@@ -42,11 +42,11 @@ def test_event_rows_never_meet_in_one_partition(spark, data_root, job):
     assert "SinglePartition" not in text
 
 
-def test_grand_total_is_a_broadcast_row_not_a_window(spark, data_root):
+def test_grand_total_is_a_scalar_subquery_not_a_window(spark, data_root):
     text = plan_text(P.revenue_share_job(spark, os.path.join(data_root, "sf0.001")))
     window_args = [line for line in text.splitlines() if "windowspecdefinition" in line]
     assert all("row_number()" in line for line in window_args)
-    assert "BroadcastNestedLoopJoin" in text or "BroadcastHashJoin" in text
+    assert "Subquery" in text and "Join" not in text.split("===== Subqueries =====")[0]
 
 
 def test_strict_filters_reach_the_scan(spark, data_root):
