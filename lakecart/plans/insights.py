@@ -177,3 +177,30 @@ SELECT u.source_file, CAST(count(*) AS BIGINT) AS rows,
        CAST(count(*) FILTER (WHERE u.event_time IS NULL) AS BIGINT) AS bad_time_rows
 FROM u LEFT JOIN b ON b.user_session = u.user_session AND b.event_time = u.event_time
 GROUP BY u.source_file ORDER BY u.source_file"""
+
+
+def brand_spellings(events: DataFrame) -> DataFrame:
+    """Brands written in more than one way, with the rows per spelling.
+
+    Spellings are grouped by their trimmed lower-case form; a group is
+    reported when it holds at least two different spellings.
+    """
+    per_spelling = (
+        events.filter(F.col("brand").isNotNull())
+        .groupBy(F.lower(F.trim("brand")).alias("brand_key"), F.col("brand").alias("spelling"))
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    mixed = per_spelling.groupBy("brand_key").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+    return per_spelling.join(mixed.select("brand_key"), "brand_key", "left_semi")
+
+
+def brand_case_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brands of the base-month file that occur in several spellings, to pick one per brand."""
+    return brand_spellings(read_shop_table(spark, data_dir, "shop_events"))
+
+
+# Spellings of brands whose trimmed lower-case form has more than one spelling.
+BRAND_CASE_REPORT_SQL = """
+WITH s AS (SELECT lower(trim(brand)) AS brand_key, brand AS spelling, CAST(count(*) AS BIGINT) AS rows
+           FROM shop_events WHERE brand IS NOT NULL GROUP BY 1, 2)
+SELECT * FROM s WHERE brand_key IN (SELECT brand_key FROM s GROUP BY brand_key HAVING count(*) > 1)"""

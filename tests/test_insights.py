@@ -13,6 +13,7 @@ CASES = [
     ("catalog_category_revenue", I.catalog_category_revenue_job, I.CATALOG_CATEGORY_REVENUE_SQL),
     ("session_funnel", I.session_funnel_job, I.SESSION_FUNNEL_SQL),
     ("late_row_report", I.late_row_report_job, I.LATE_ROW_REPORT_SQL),
+    ("brand_case_report", I.brand_case_report_job, I.BRAND_CASE_REPORT_SQL),
 ]
 
 
