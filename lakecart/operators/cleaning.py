@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakecart.functions import category_leaf, is_finite, parse_event_time, parse_number, price_tier
+from lakecart.functions import category_leaf, parse_event_time, parse_number, price_tier
 from lakecart.operators.dedup import dedup_by_key
 from lakecart.schemas import LOAD_STAMP_COLUMNS, SESSION_TIME_KEY
 
@@ -45,11 +45,12 @@ def type_events(raw: DataFrame) -> DataFrame:
 
 def strict_rules(typed: DataFrame, keys: Sequence[str] = SESSION_TIME_KEY) -> DataFrame:
     """Apply the strict row rules to typed events, then derive date and tier."""
+    # The open range also drops NaN and infinities: NaN sorts above every
+    # number in Spark, so it fails the upper bound.
     valid = typed.filter(
         F.col("event_time").isNotNull()
         & F.col("event_type").isNotNull()
         & F.col("user_id").isNotNull()
-        & is_finite("price")
         & (F.col("price") > STRICT_PRICE_LOW)
         & (F.col("price") < STRICT_PRICE_HIGH)
     )
@@ -85,7 +86,8 @@ def silver_lenient(
     df = _drop_stamps(bronze, drop)
     if dict(df.dtypes).get("price") == "string":
         df = df.withColumn("price", parse_number("price"))
-    valid = df.filter(is_finite("price") & (F.col("price") > 0))
+    # Below +Infinity also excludes NaN, which sorts above every number.
+    valid = df.filter((F.col("price") > 0) & (F.col("price") < F.lit(float("inf"))))
     return dedup_by_key(valid, keys).withColumn(
         "product_name", category_leaf("category_code")
     )

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakecart.functions import is_finite
 from lakecart.schemas import EVENT_COLUMNS, RAW_EVENT_SCHEMA
 
 # Columns after the (user_session, event_time) key, in table order: the silver tie rule.
@@ -32,7 +31,6 @@ def strict_valid(typed: DataFrame) -> DataFrame:
         F.col("event_time").isNotNull()
         & F.col("event_type").isNotNull()
         & F.col("user_id").isNotNull()
-        & is_finite("price")
         & (F.col("price") > 0)
         & (F.col("price") < 10000)
     )
