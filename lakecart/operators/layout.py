@@ -66,7 +66,9 @@ def sortable_number(df: DataFrame, c: str) -> Column:
     """An order-preserving double for a column: numbers as they are, text by its first 7 bytes."""
     kind = dict(df.dtypes)[c]
     if kind == "string":
-        prefix = F.rpad(F.hex(F.substring(F.encode(F.col(c), "UTF-8").cast("string"), 1, 7)), 14, "0")
+        # Hex of the UTF-8 bytes, padded or cut to the first 7 bytes, keeps
+        # the byte order strings sort in.
+        prefix = F.rpad(F.hex(F.substring(F.col(c), 1, 7)), 14, "0")
         return F.conv(prefix, 16, 10).cast("double")
     return F.col(c).cast("double")
 

@@ -165,3 +165,14 @@ def test_null_safe_merges_match_null_keys(spark):
     assert ins.count() == 3
     t2 = typed(spark, [{"user_id": None}])
     assert merge_insert_only(t2, typed(spark, [{"user_id": None}]), null_safe=True).count() == 1
+
+
+def test_zorder_string_key_keeps_order(spark):
+    from lakecart.operators.layout import sortable_number
+
+    words = ["", "a", "ab", "abcdefgh", "b", "view", "view ", "zz", "é", "ü"]
+    df = spark.createDataFrame([(w,) for w in words], "w string")
+    rows = df.select("w", sortable_number(df, "w").alias("k")).collect()
+    ordered = sorted(rows, key=lambda r: r.w.encode("utf-8"))
+    keys = [r.k for r in ordered]
+    assert keys == sorted(keys)
