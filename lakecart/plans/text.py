@@ -176,12 +176,15 @@ def score_with_python_model(
 
 
 def pretrained_sentiment_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label every review with the classifier stored by the training job, loaded from storage."""
+    """Label every review with the classifier stored by the training job, loaded from storage.
+
+    When no classifier is stored yet, one is trained and stored first.
+    """
     path = model_dir(spark, f"{EXPERIMENT}/{RUN_NAME}")
     reviews = _reviews(spark, data_dir)
     try:
-        model = PipelineModel.load(path)
+        PipelineModel.load(path)
     except Exception:
         model, _ = train_classifier(reviews)
         model.write().overwrite().save(path)
-    return classify(model, reviews)
+    return score_with_saved_classifier(spark, path, reviews)
