@@ -90,7 +90,7 @@ def r2_on(predictions: DataFrame) -> DataFrame:
 
 def save_model(model: PipelineModel, path: str, features: Sequence[str], schema: T.StructType) -> None:
     """Save the model and, beside it, the names and types of its input columns."""
-    spark = SparkSession.getActiveSession()
+    spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
     model.write().overwrite().save(path)
     signature = [{"name": c, "type": schema[c].dataType.simpleString()} for c in features]
     spark.createDataFrame([(json.dumps(signature),)], "signature string").coalesce(1).write.mode(
