@@ -210,6 +210,41 @@ SELECT {_COLS} FROM s
 WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.user_session = s.user_session AND t.event_time = s.event_time)"""
 
 
+def _upsert_step_sql(target: str, source: str) -> str:
+    """One upsert of relation ``source`` (one row per key) into relation ``target``."""
+    match = "m.user_session = x.user_session AND m.event_time = x.event_time"
+    return f"""
+SELECT {', '.join('x.' + c for c in EVENT_COLUMNS)} FROM {target} m JOIN {source} x ON {match}
+UNION ALL
+SELECT {_COLS} FROM {target} m
+WHERE NOT EXISTS (SELECT 1 FROM {source} x WHERE {match})
+UNION ALL
+SELECT {_COLS} FROM {source} x
+WHERE NOT EXISTS (SELECT 1 FROM {target} m WHERE {match})"""
+
+
+def _batch_source_sql(batch_no: int) -> str:
+    return f"""SELECT {_COLS} FROM (
+        SELECT *, row_number() OVER (PARTITION BY user_session, event_time ORDER BY {_TIE}) AS rn
+        FROM ({TYPED_UPDATE_SQL}) u
+        WHERE source_file = (SELECT file_name FROM load_batches WHERE batch_no = {batch_no})) r
+      WHERE rn = 1"""
+
+
+def as_of_version_sql(version: int) -> str:
+    """The event table after merging update batches 1..``version`` into the base, in order."""
+    ctes = [f"v0 AS ({TYPED_BASE_SQL})"]
+    for b in range(1, version + 1):
+        ctes.append(f"s{b} AS ({_batch_source_sql(b)})")
+        ctes.append(f"v{b} AS ({_upsert_step_sql(f'v{b - 1}', f's{b}')})")
+    return "WITH " + ",\n".join(ctes) + f"\nSELECT {_COLS} FROM v{version}"
+
+
+# The event table as of version 3; 8 April 2025 at midnight falls in version 3.
+AS_OF_VERSION_SQL = as_of_version_sql(AS_OF_VERSION)
+AS_OF_TIMESTAMP_SQL = AS_OF_VERSION_SQL
+
+
 def gold_after_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the updates, then refresh strict silver and product performance."""
     base, updates = typed_inputs(spark, data_dir)

@@ -81,6 +81,12 @@ def test_every_version_matches_python_replay(spark, replayed):
         assert _bag(H.as_of_version(spark.table(P.CHANGE_TABLE), v)) == Counter(rows), v
 
 
+def test_version_reads_match_chained_sql(spark, replayed):
+    data_dir = replayed[0]
+    assert_same_rows(P.as_of_version_job(spark, data_dir), data_dir, P.AS_OF_VERSION_SQL)
+    assert_same_rows(P.as_of_timestamp_job(spark, data_dir), data_dir, P.AS_OF_TIMESTAMP_SQL)
+
+
 def test_version_zero_and_history(spark, replayed):
     data_dir, changes, versions, manifest = replayed
     hist = P.change_history_job(spark, data_dir).collect()
