@@ -240,6 +240,34 @@ def as_of_version_sql(version: int) -> str:
     return "WITH " + ",\n".join(ctes) + f"\nSELECT {_COLS} FROM v{version}"
 
 
+def change_history_sql(last: int) -> str:
+    """Per version: rows added and removed by replaying batches 1..``last`` as upserts."""
+    match = "m.user_session = x.user_session AND m.event_time = x.event_time"
+    ctes = [f"v0 AS ({TYPED_BASE_SQL})"]
+    lines = [
+        "SELECT CAST(0 AS BIGINT) AS version, "
+        "(SELECT timezone('UTC', landed_at) FROM load_batches WHERE batch_no = 0) AS changed_at, "
+        "'WRITE' AS operation, CAST(count(*) AS BIGINT) AS rows_added, CAST(0 AS BIGINT) AS rows_removed FROM v0"
+    ]
+    for b in range(1, last + 1):
+        ctes.append(f"s{b} AS ({_batch_source_sql(b)})")
+        ctes.append(f"v{b} AS ({_upsert_step_sql(f'v{b - 1}', f's{b}')})")
+        updated = f"(SELECT count(*) FROM v{b - 1} m JOIN s{b} x ON {match})"
+        inserted = f"(SELECT count(*) FROM s{b} x WHERE NOT EXISTS (SELECT 1 FROM v{b - 1} m WHERE {match}))"
+        lines.append(
+            f"SELECT CAST({b} AS BIGINT), "
+            f"(SELECT timezone('UTC', landed_at) FROM load_batches WHERE batch_no = {b}), 'MERGE', "
+            f"CAST({updated} + {inserted} AS BIGINT), CAST({updated} AS BIGINT)"
+        )
+    body = "\nUNION ALL\n".join(lines)
+    return ("WITH " + ",\n".join(ctes)
+            + f"\nSELECT * FROM ({body}) h WHERE rows_added + rows_removed > 0 ORDER BY version")
+
+
+# One line per version of the seven-batch replay.
+CHANGE_HISTORY_SQL = change_history_sql(7)
+
+
 # The event table as of version 3; 8 April 2025 at midnight falls in version 3.
 AS_OF_VERSION_SQL = as_of_version_sql(AS_OF_VERSION)
 AS_OF_TIMESTAMP_SQL = AS_OF_VERSION_SQL

@@ -87,6 +87,11 @@ def test_version_reads_match_chained_sql(spark, replayed):
     assert_same_rows(P.as_of_timestamp_job(spark, data_dir), data_dir, P.AS_OF_TIMESTAMP_SQL)
 
 
+def test_change_history_matches_chained_sql(spark, replayed):
+    data_dir = replayed[0]
+    assert_same_rows(P.change_history_job(spark, data_dir), data_dir, P.CHANGE_HISTORY_SQL)
+
+
 def test_version_zero_and_history(spark, replayed):
     data_dir, changes, versions, manifest = replayed
     hist = P.change_history_job(spark, data_dir).collect()
