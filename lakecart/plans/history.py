@@ -264,6 +264,52 @@ def change_history_sql(last: int) -> str:
             + f"\nSELECT * FROM ({body}) h WHERE rows_added + rows_removed > 0 ORDER BY version")
 
 
+def _chain_ctes(last: int) -> list[str]:
+    ctes = [f"v0 AS ({TYPED_BASE_SQL})"]
+    for b in range(1, last + 1):
+        ctes.append(f"s{b} AS ({_batch_source_sql(b)})")
+        ctes.append(f"v{b} AS ({_upsert_step_sql(f'v{b - 1}', f's{b}')})")
+    return ctes
+
+
+def _meta_sql(version: int, operation: str, sign: int) -> str:
+    return (f"CAST({version} AS BIGINT) AS _version, "
+            f"(SELECT timezone('UTC', landed_at) FROM load_batches WHERE batch_no = {version}) AS _changed_at, "
+            f"'{operation}' AS _operation, CAST({sign} AS INTEGER) AS _sign")
+
+
+def _merge_changes_sql(b: int) -> str:
+    match = "m.user_session = x.user_session AND m.event_time = x.event_time"
+    m_cols = ", ".join(f"m.{c} AS {c}" for c in EVENT_COLUMNS)
+    x_cols = ", ".join(f"x.{c} AS {c}" for c in EVENT_COLUMNS)
+    return (
+        f"SELECT {m_cols}, {_meta_sql(b, 'MERGE', -1)} FROM v{b - 1} m JOIN s{b} x ON {match}\n"
+        f"UNION ALL SELECT {x_cols}, {_meta_sql(b, 'MERGE', 1)} FROM v{b - 1} m JOIN s{b} x ON {match}\n"
+        f"UNION ALL SELECT {x_cols}, {_meta_sql(b, 'MERGE', 1)} FROM s{b} x "
+        f"WHERE NOT EXISTS (SELECT 1 FROM v{b - 1} m WHERE {match})"
+    )
+
+
+def change_table_sql(last: int, fold_through: int | None = None) -> str:
+    """The change table of the replay; with ``fold_through`` B, versions up to B folded into one baseline."""
+    ctes = _chain_ctes(last)
+    if fold_through is None:
+        parts = [f"SELECT {_COLS}, {_meta_sql(0, 'WRITE', 1)} FROM v0"]
+        first = 1
+    else:
+        parts = [f"SELECT {_COLS}, {_meta_sql(fold_through, 'MERGE', 1)} FROM v{fold_through}"]
+        first = fold_through + 1
+    parts += [_merge_changes_sql(b) for b in range(first, last + 1)]
+    return "WITH " + ",\n".join(ctes) + "\n" + "\nUNION ALL\n".join(parts)
+
+
+# Every version's signed change rows of the seven-batch replay.
+REPLAY_UPDATE_BATCHES_SQL = change_table_sql(7)
+
+# The replay's change table with versions up to 3 folded into one baseline.
+RETAIN_HISTORY_SQL = change_table_sql(7, fold_through=3)
+
+
 # One line per version of the seven-batch replay.
 CHANGE_HISTORY_SQL = change_history_sql(7)
 

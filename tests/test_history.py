@@ -92,6 +92,12 @@ def test_change_history_matches_chained_sql(spark, replayed):
     assert_same_rows(P.change_history_job(spark, data_dir), data_dir, P.CHANGE_HISTORY_SQL)
 
 
+def test_change_table_matches_chained_sql(spark, replayed):
+    data_dir = replayed[0]
+    changes = spark.table(P.CHANGE_TABLE).select(*P.CHANGE_COLUMNS)
+    assert_same_rows(changes, data_dir, P.REPLAY_UPDATE_BATCHES_SQL)
+
+
 def test_version_zero_and_history(spark, replayed):
     data_dir, changes, versions, manifest = replayed
     hist = P.change_history_job(spark, data_dir).collect()
@@ -128,6 +134,7 @@ def test_resume_after_stop_repeats_nothing(spark, replayed):
 def test_retention_keeps_later_reads(spark, replayed):
     data_dir, changes, versions, manifest = replayed
     retained = P.retain_history_job(spark, data_dir)
+    assert_same_rows(retained, data_dir, P.RETAIN_HISTORY_SQL)
     kept = sorted({r._version for r in retained.select("_version").distinct().collect()})
     assert kept[0] == 3
     for v in range(3, 8):
