@@ -7,16 +7,121 @@ and SHA-256 digests of the operators' texts, spans or ids), for comparing runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecart.llm import decontamination, simhash, substring_dedup
+from lakecart.llm import (
+    byte_bpe,
+    decontamination,
+    private_data,
+    repetition,
+    secret_scan,
+    simhash,
+    substring_dedup,
+    toxicity,
+)
+
+#: Rank file of the vocabulary that documents are encoded with.
+VOCABULARY = "byte_bpe_50k.tiktoken"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def rank_file(tokenizer_dir: str | None = None) -> bytes:
+    """Content of the vocabulary's rank file; TOKENIZER_DIR names the default folder."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, VOCABULARY), "rb") as file:
+        return file.read()
+
+
+def _joined(spans: Column) -> Column:
+    """Spans as kind:start:end, joined by commas."""
+    return F.array_join(
+        F.transform(
+            spans,
+            lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string")),
+        ),
+        ",",
+    )
+
+
+def secrets_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in each document: numbers by kind, a digest of the plain ones, and all spans."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = secret_scan.add_secrets(docs).select("doc_id", "secrets.plain", "secrets.all")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("plain", lambda s: s["kind"] == kind)).cast("long")
+
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in secret_scan.KINDS),
+        F.sha2(_joined(F.col("plain")), 256).alias("base_sha256"),
+        _joined(F.col("all")).alias("spans"),
+    )
+
+
+def token_ids_job(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Tokens of each document, with digests of its token ids and of the text they decode to."""
+    ranks = rank_file(tokenizer_dir)
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = byte_bpe.add_token_ids(docs, ranks).select("doc_id", "token_ids")
+    return byte_bpe.add_decoded_text(encoded, ranks).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        byte_bpe.digest_of_ids(F.col("token_ids")).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def repetition_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repetition measures of each document and whether it passes the quality rules."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return repetition.add_repetition(docs).select(
+        "doc_id",
+        *(
+            f"quality.{name}"
+            for name in (
+                "n_words",
+                "word_chars",
+                "n_symbols",
+                "n_dup_lines",
+                "n_repeat_words",
+                "base_failed",
+                "kept",
+                "repeat_share",
+                "line_share",
+            )
+        ),
+    )
+
+
+def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of each document; a fifth of the ids is held out from training."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = _table(spark, data_dir, "labels").where(~held_out)
+    model = toxicity.train(docs, labels)
+    scored = toxicity.add_toxicity(docs, model, name="score")
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def private_data_job(
+    spark: SparkSession, data_dir: str, secret: str = "change this key"
+) -> DataFrame:
+    """Each document's text with surrogates for its personal data, and how many there are."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return private_data.replace_private_data(docs, secret)
+
+
 def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of each document, those in passages of 35 words that repeat, and a digest of the rest."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")

@@ -7,48 +7,39 @@ text against a reference:
    of ``window`` words picks the run of ``ANCHOR_WORDS`` words with the smallest
    hash as its anchor, and the neighbouring windows with one anchor form a block.
    Equal passages have equal anchors, so they are cut alike wherever they stand.
-   The index holds each distinct block with its number of occurrences.
+   The index counts the anchors and tells whether all blocks at one are equal.
 2. *Factors.* A document's longest runs of blocks that the index holds more than
    once are its factors: all their windows occur elsewhere too.
-3. *Factor boundaries.* A passage rarely ends with a block. Where an anchor is
-   known but its block isn't repeated whole, the block's windows are compared one
-   by one with those of the other blocks at that anchor.
+3. *Factor boundaries.* A passage rarely ends with a block. Where an anchor has
+   several different blocks, their windows are compared one by one.
 
 Together the steps find exactly the windows that occur twice or more. No step
-pairs documents, and popular blocks are counted before they are shuffled.
+pairs documents, and popular anchors are counted before they are shuffled.
 """
 
 from __future__ import annotations
 
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakecart.llm.texts import flat_map, row_key, split_words
-from lakecart.session import checkpoint_dir
+from lakecart.session import checkpoint_dir, scratch_path
 
 #: Words of an anchor.
 ANCHOR_WORDS = 6
 #: An odd base of the polynomial hashes modulo 2**64, and its inverse there.
 BASE = 0x9E3779B97F4A7C15
 UNBASE = pow(BASE, -1, 2**64)
+#: A random number for each byte.
+BYTE_VALUES = np.random.default_rng(35).integers(1, 2**64, 256, dtype=np.uint64)
 
 
-class _WordHashes(dict):
-    """Hashes of the words seen so far; emptied when it holds a million."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= 1_000_000:
-            self.clear()
-        self[word] = value = xxhash.xxh64_intdigest(word)
-        return value
-
-
-@lru_cache(4)
+@lru_cache(8)
 def _powers(base: int, n: int) -> np.ndarray:
     """Powers 0 to n - 1 of a base modulo 2**64."""
     factors = np.full(n, base, dtype=np.uint64)
@@ -56,97 +47,98 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(factors)
 
 
-def _prefix_hashes(words: list[bytes], known: _WordHashes) -> np.ndarray:
-    """Polynomial hashes of the first 0, 1, ... words."""
-    values = np.fromiter(map(known.__getitem__, words), dtype=np.uint64, count=len(words))
-    powers = _powers(BASE, 1 << len(words).bit_length())
-    prefixes = np.zeros(len(words) + 1, dtype=np.uint64)
-    np.cumsum(values * powers[: len(words)], out=prefixes[1:])
-    return prefixes
+class Words(NamedTuple):
+    """A text's words joined by one space: where they start and end, and prefix hashes."""
 
+    starts: np.ndarray
+    ends: np.ndarray
+    prefixes: np.ndarray
 
-def _range_hashes(prefixes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hashes of word ranges, equal for equal words wherever they stand."""
-    size = 1 << (len(prefixes) - 1).bit_length()
-    mixed = (prefixes[ends] - prefixes[starts]) * _powers(UNBASE, size)[starts]
-    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return mixed ^ (mixed >> np.uint64(32))
+    def hashes(self, first: np.ndarray, n: np.ndarray | int) -> np.ndarray:
+        """Hashes of n words from each first one, equal for equal words wherever they stand."""
+        begin, end = self.starts[first], self.ends[first + n - 1]
+        back = _powers(UNBASE, 1 << len(self.prefixes).bit_length())
+        mixed = (self.prefixes[end] - self.prefixes[begin]) * back[begin]
+        mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+        return mixed ^ (mixed >> np.uint64(32))
 
 
-def cut_blocks(prefixes: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
-    """First and last window start, anchor hash, anchor's place and hash of each block."""
-    n = len(prefixes) - 1
-    if n < window:
-        return tuple(np.zeros(0, np.int64) for _ in range(5))
+def parse_words(text: str | None) -> Words:
+    """Prepare a text's words for hashing any run of them."""
+    joined = np.frombuffer(b" ".join(split_words(text)), dtype=np.uint8)
+    spaces = np.flatnonzero(joined == 32)
+    prefixes = np.zeros(len(joined) + 1, dtype=np.uint64)
+    powers = _powers(BASE, 1 << len(prefixes).bit_length())
+    np.cumsum(BYTE_VALUES[joined] * powers[: len(joined)], out=prefixes[1:])
+    edge = [len(joined)] if len(joined) else []
+    starts = np.concatenate([[0] if len(joined) else [], spaces + 1]).astype(np.int64)
+    return Words(starts, np.concatenate([spaces, edge]).astype(np.int64), prefixes)
+
+
+def cut_blocks(words: Words, window: int) -> tuple[np.ndarray, ...]:
+    """First and last window start, anchor hash and own hash of each block."""
+    n_windows = len(words.starts) - window + 1
+    if n_windows < 1:
+        return tuple(np.zeros(0, np.int64) for _ in range(4))
     size = min(ANCHOR_WORDS, window)
-    starts = np.arange(n - size + 1)
-    grams = _range_hashes(prefixes, starts, starts + size)
-    anchors = np.arange(n - window + 1) + np.lib.stride_tricks.sliding_window_view(
-        grams, window - size + 1
-    ).argmin(axis=1)
-    cuts = np.flatnonzero(np.diff(anchors)) + 1
-    first, last = np.concatenate([[0], cuts]), np.concatenate([cuts - 1, [len(anchors) - 1]])
-    at = anchors[first]
-    return first, last, grams[at], at - first, _range_hashes(prefixes, first, last + window)
-
-
-def repeated_windows(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = 35
-) -> DataFrame:
-    """Runs of repeated windows of each document that has any: (key, factors).
+    runs = words.hashes(np.arange(n_windows + window - size), size)
+    choices = np.lib.stride_tricks.sliding_window_view(runs, window - size + 1)
+    anchors = np.arange(n_windows) + choices.argmin(axis=1)
+    cuts = np.flatnonzero(anchors[1:] != anchors[:-1])
+    first = np.concatenate([[0], cuts + 1])
+    last = np.concatenate([cuts, [n_windows - 1]])
+    return first, last, runs[anchors[first]], words.hashes(first, last - first + window)
+
+
+def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
+    """Runs of repeated windows of each text that has any: (key, factors).
 
-    ``key`` is the document's ``row_key``; ``factors`` holds structs (first, last),
+    ``texts`` has the columns key and whole_text. ``factors`` holds structs (first, last),
     the first and last start of neighbouring windows whose words also start
-    anywhere else, in the same document or another.
+    anywhere else, in the same text or another.
     """
-    checkpoint_dir(docs.sparkSession)
-    hashes = _WordHashes()
 
     def blocks_of(text: str | None) -> tuple[np.ndarray, ...]:
-        return cut_blocks(_prefix_hashes(split_words(text), hashes), window)
-
-    def windows_of(text: str | None, parts: list[dict]) -> tuple[np.ndarray, ...]:
-        starts = [np.arange(part["first"], part["last"] + 1) for part in parts]
-        anchors = np.repeat([part["anchor"] for part in parts], [len(s) for s in starts])
-        first = np.concatenate(starts)
-        prefixes = _prefix_hashes(split_words(text), hashes)
-        return first, anchors, _range_hashes(prefixes, first, first + window)
-
-    texts = docs.select(
-        row_key(id_column, text_column).alias("key"), F.col(text_column).alias("text")
+        return cut_blocks(parse_words(text), window)
+
+    def windows_of(text: str | None, edges: list[dict]) -> tuple[np.ndarray, ...]:
+        ranges = [np.arange(edge["first"], edge["last"] + 1) for edge in edges]
+        first = np.concatenate(ranges)
+        anchors = np.repeat([edge["anchor"] for edge in edges], [len(r) for r in ranges])
+        return first, anchors, parse_words(text).hashes(first, window)
+
+    blocks = flat_map(texts, blocks_of, ["first", "last", "anchor", "block"])
+    index = (
+        blocks.groupBy("anchor")
+        .agg(F.count("*").alias("n"), (F.min("block") != F.max("block")).alias("contested"))
+        .where("n > 1")
+        .select("anchor", "contested")
+        .checkpoint()
     )
-    same = ["anchor", "shift", "block"]
+    known = blocks.join(index, "anchor")
+    path = scratch_path(texts.sparkSession, "repeated-blocks")
+    known.write.parquet(path)
+    known = texts.sparkSession.read.parquet(path)
+
+    contested = known.where("contested")
     place = F.xxhash64("key", "first")
-    blocks = flat_map(texts, blocks_of, ["first", "last", *same])
-    # Each distinct block with its number of occurrences and one of their places.
-    index = blocks.groupBy(*same).agg(F.count("*").alias("n"), F.min(place).alias("place"))
-    anchors = index.groupBy("anchor").agg(
-        F.count("*").alias("distinct_blocks"), F.max("n").alias("most")
+    distinct = contested.groupBy("anchor", "block").agg(
+        F.count("*").alias("n"), F.min(place).alias("place")
     )
-    known = index.join(anchors.where("distinct_blocks > 1 or most > 1"), "anchor")
-    found = blocks.join(known, same).withColumn("range", F.struct("first", "last", "anchor"))
-    factors = (
-        found.groupBy("key")
-        .agg(
-            F.collect_set(F.when(F.col("n") > 1, F.struct("first", "last"))).alias("whole"),
-            # One occurrence of every block at a shared anchor stands for all.
-            F.collect_set(
-                F.when((F.col("distinct_blocks") > 1) & (F.col("place") == place), F.col("range"))
-            ).alias("parts"),
-        )
-        .checkpoint()
-    )
-    compared = texts.join(factors.where(F.size("parts") > 0).select("key", "parts"), "key")
-    windows = flat_map(compared, windows_of, ["first", "anchor", "words"])
-    shared = windows.groupBy("anchor", "words").agg(F.count("*").alias("n")).where("n > 1")
+    contested = contested.join(distinct, ["anchor", "block"])
+    whole = known.where("NOT contested").select("key", "first", "last")
+    whole = whole.union(contested.where("n > 1").select("key", "first", "last"))
+    # One occurrence of each distinct block stands for all.
     edges = (
-        windows.join(shared, ["anchor", "words"], "left_semi")
+        contested.where(F.col("place") == place)
         .groupBy("key")
-        .agg(F.collect_set(F.struct("first", F.col("first").alias("last"))).alias("edges"))
-    )
-    return factors.join(edges, "key", "left").select(
-        "key", F.concat("whole", F.coalesce("edges", F.array())).alias("factors")
+        .agg(F.collect_list(F.struct("first", "last", "anchor")).alias("edges"))
     )
+    windows = flat_map(texts.join(edges, "key"), windows_of, ["first", "anchor", "words"])
+    shared = windows.groupBy("anchor", "words").agg(F.count("*").alias("n")).where("n > 1")
+    single = windows.join(shared, ["anchor", "words"], "left_semi")
+    factors = whole.union(single.select("key", "first", F.col("first").alias("last")))
+    return factors.groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("factors"))
 
 
 def _cut(words: list[bytes], factors, window: int) -> tuple[int, str]:
@@ -166,13 +158,12 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Remove every word covered by a window of words that also starts anywhere else.
 
-    Returns all rows with their columns; the text column then holds the kept words,
-    joined by one space, and ``n_words`` and ``n_removed`` (bigint) count the words
-    before and those removed (columns of these names are replaced). Words are
-    compared as they are. All occurrences go, the first included; windows are
-    judged on the input. Repeated rows count as occurrences of each other. NULL
-    and empty texts become empty texts of no words; texts of fewer words than a
-    window stay whole.
+    Returns one row per document, with its id and text under their names: the text
+    holds the kept words, joined by one space; ``n_words`` and ``n_removed`` (bigint)
+    count the words before and those removed. Words are compared as they are. All
+    occurrences go, the first included; windows are judged on the input. Repeated
+    rows stay, and count as occurrences of each other. NULL and empty texts become
+    empty texts of no words; texts of fewer words than a window stay whole.
     """
 
     @F.pandas_udf("n_words long, n_removed long, kept string")
@@ -183,15 +174,12 @@ def remove_repeated_passages(
             rows.append((len(words), *_cut(words, found, window)))
         return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"])
 
-    rows = docs.select(row_key(id_column, text_column).alias("key"), F.struct("*").alias("doc"))
-    found = repeated_windows(docs, id_column, text_column, window)
-    parsed = rows.join(found, "key", "left").select(
-        "doc", cut(F.col("doc")[text_column], "factors").alias("cut")
+    checkpoint_dir(docs.sparkSession)
+    # The new name makes Spark see that all joins need the same shuffle of the texts.
+    texts = docs.select(
+        row_key(id_column, text_column).alias("key"), F.col(text_column).alias("whole_text")
+    )
+    parsed = texts.join(repeated_windows(texts, window), "key", "left")
+    return parsed.select("key", cut("whole_text", "factors").alias("cut")).select(
+        F.col("key.id").alias(id_column), F.col("cut.kept").alias(text_column), "cut.n_words", "cut.n_removed"
     )
-    return parsed.select("doc.*", F.col("cut").alias("_cut")).withColumns(
-        {
-            text_column: F.col("_cut.kept"),
-            "n_words": F.col("_cut.n_words"),
-            "n_removed": F.col("_cut.n_removed"),
-        }
-    ).drop("_cut")
