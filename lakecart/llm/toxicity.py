@@ -4,13 +4,15 @@ Many simple voters look at each text: small word lists and writing patterns. A
 generative label model estimates, from how they vote together over the corpus, how
 accurate each voter is and how strongly pairs of voters repeat each other. Its
 posterior labels train a linear classifier on hashed words, which then scores every
-text. Known labels only serve to find the lists' words and to set the base rate.
+text. Known labels serve to find the lists' words and to start the label model.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
+from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +20,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakecart.llm.texts import split_words
 
 #: Buckets of the classifier's hashed words.
 BUCKETS = 2**18
@@ -29,107 +30,139 @@ LEAST_TEXTS = 3
 
 #: Patterns that vote beside the lists: insults aimed at a reader, shouting, masked words.
 PATTERNS = {
-    "aimed": re.compile(rb"\b(?:you|you're|your|u)\s+(?:are\s+)?(?:an?\s+)?(?:such\s+)?\w+\s*!"),
-    "threat": re.compile(rb"\b(?:i will|i'll|we will|gonna)\s+(?:kill|hurt|find|destroy)\b"),
-    "masked": re.compile(rb"\b[a-z]+[*@#$]{2,}[a-z]+\b"),
+    "aimed": re.compile(r"\b(?:you|you're|your|u)\s+(?:are\s+)?(?:an?\s+)?(?:such\s+)?\w+\s*!"),
+    "threat": re.compile(r"\b(?:i will|i'll|we will|gonna)\s+(?:kill|hurt|find|destroy)\b"),
+    "masked": re.compile(r"\b[a-z]+[*@#$]{2,}[a-z]+\b"),
 }
-LETTERS = re.compile(rb"[^\x00-\x40\x5b-\x60\x7b-\x7f]+")
+LETTERS = re.compile(r"[^\W\d_]+")
+#: Letters of a stem.
+STEM = 5
 
 
 class Model(NamedTuple):
     """What scoring needs; its size is fixed by the parameters above."""
 
-    lists: tuple[frozenset[bytes], ...]
+    lists: tuple[frozenset[str], ...]
     weights: np.ndarray
     bias: float
 
 
-def text_words(text: str | None) -> set[bytes]:
-    """Distinct words of a text: runs of letters, with A-Z as a-z."""
-    return set(LETTERS.findall(b" ".join(split_words(text)).lower()))
+def text_terms(text: str | None) -> set[str]:
+    """Distinct words of a text in lower case, and stems that many of its words share.
+
+    A stem is a word's first five letters, marked by a hyphen. It counts if at least
+    two words and one in 150 begin with it: languages with long compounds form
+    insults from a few stems, and no single word of them is frequent.
+    """
+    words = LETTERS.findall((text or "").lower())
+    stems = Counter([word[:STEM] for word in words if len(word) > STEM])
+    least = max(2, len(words) / 150)
+    return set(words).union([stem + "-" for stem, n in stems.items() if n >= least])
 
 
-def _buckets(words: set[bytes]) -> np.ndarray:
-    return np.array(sorted({zlib.crc32(word) % BUCKETS for word in words}), dtype=np.int64)
+def _buckets(words: set[str]) -> np.ndarray:
+    return np.array(sorted({zlib.crc32(word.encode("utf-8", "surrogatepass")) % BUCKETS for word in words}), dtype=np.int64)
 
 
-def votes(text: str | None, lists: tuple[frozenset[bytes], ...]) -> list[int]:
+def votes(text: str | None, lists: tuple[frozenset[str], ...]) -> list[int]:
     """1 for each list with a word in the text and each pattern found, else 0."""
-    words = text_words(text)
-    lower = (text or "").encode("utf-8", "surrogatepass").lower()
+    words = text_terms(text)
+    lower = (text or "").lower()
     return [int(not words.isdisjoint(some)) for some in lists] + [
         int(bool(pattern.search(lower))) for pattern in PATTERNS.values()
     ]
 
 
-def choose_lists(texts: list[set[bytes]], toxic: np.ndarray) -> tuple[frozenset[bytes], ...]:
-    """Deal the words that most clearly mark toxic training texts into short lists.
+def choose_lists(texts: list[set[str]], toxic: np.ndarray) -> tuple[frozenset[str], ...]:
+    """Deal words that mark toxic training texts into short lists.
 
-    A word's strength is the lower end of its log-odds, which keeps out words that
-    are in few texts. Neighbours in strength go to different lists.
+    Words are taken one by one: each time the one that best tells the toxic texts
+    without a chosen word from the clean ones. That passes over words which merely
+    stand beside insults, as in copies of one text. A word's strength is the lower
+    end of its log-odds, weighted by the texts it explains; neighbours in strength go
+    to different lists.
     """
-    seen: dict[bytes, list[int]] = {}
+    clean: Counter[str] = Counter()
     for words, label in zip(texts, toxic.tolist(), strict=True):
-        for word in words:
-            seen.setdefault(word, [0, 0])[label] += 1
-    n_clean, n_toxic = max(1, int((toxic == 0).sum())), max(1, int(toxic.sum()))
-    strength = {}
-    for word, (clean, bad) in seen.items():
-        if bad >= LEAST_TEXTS:
-            odds = np.log((bad + 0.5) / n_toxic) - np.log((clean + 0.5) / n_clean)
-            low = odds - 2 * np.sqrt(1 / (bad + 0.5) + 1 / (clean + 0.5))
-            if low > 0:
-                strength[word] = low * np.log1p(bad)
-    best = sorted(strength, key=lambda word: (-strength[word], word))[: LISTS * LIST_WORDS]
-    return tuple(frozenset(best[i::LISTS]) for i in range(min(LISTS, len(best))))
-
-
-def fit_label_model(seen: np.ndarray, counts: np.ndarray, base_rate: float) -> np.ndarray:
+        if not label:
+            clean.update(words)
+    open_texts = [words for words, label in zip(texts, toxic.tolist(), strict=True) if label]
+    n_clean, n_toxic = len(texts) - len(open_texts) + 1, len(open_texts) + 1
+    left = Counter(word for words in open_texts for word in words)
+
+    def strength(word: str) -> float:
+        odds = math.log((left[word] + 0.5) / n_toxic) - math.log((clean[word] + 0.5) / n_clean)
+        low = odds - 2 * math.sqrt(1 / (left[word] + 0.5) + 1 / (clean[word] + 0.5))
+        return low * left[word]
+
+    chosen: list[str] = []
+    while len(chosen) < LISTS * LIST_WORDS:
+        fit = [word for word, n in left.items() if n >= LEAST_TEXTS]
+        best = max(fit, key=lambda word: (strength(word), word), default=None)
+        if best is None or strength(best) <= 0:
+            break
+        chosen.append(best)
+        for words in open_texts:
+            if best in words:
+                left.subtract(words)
+        open_texts = [words for words in open_texts if best not in words]
+    return tuple(frozenset(chosen[i::LISTS]) for i in range(min(LISTS, len(chosen))))
+
+
+def fit_label_model(seen: np.ndarray, counts: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Posterior toxicity of each vote pattern, by expectation maximisation.
 
-    ``seen`` holds the distinct vote patterns, one a row, and ``counts`` how many
-    texts cast them. The model gives each voter a rate of firing on toxic and on
-    clean texts. Voters that fire together more than these rates explain are
-    correlated: each then counts for less, in proportion to the excess, so voters
-    that repeat each other don't add up to false certainty.
+    ``seen`` holds the distinct vote patterns, one a row, ``counts`` how many texts
+    cast each, and ``known`` how many of the labelled texts that did are clean and
+    toxic; together the labelled texts weigh as much as all others. The model gives
+    each voter a rate of firing on toxic and on clean texts; a voter that doesn't
+    fire abstains, and one more votes where all abstain. Voters that fire
+    together more often than these rates explain are correlated: each then counts
+    for less, so voters that repeat each other don't add up to false certainty.
     """
-    n = counts.sum()
-    fires = seen.astype(float)
-    posterior = np.where(fires.sum(axis=1) > 0, 0.9, base_rate / 10)
-    share = np.ones(seen.shape[1])
-    for _ in range(50):
-        mass, rest = counts * posterior, counts * (1 - posterior)
+    silent = seen.sum(axis=1, keepdims=True) == 0
+    fires = np.hstack([seen, silent]).astype(float)
+    known = known * (counts.sum() / known.sum())
+    clean, toxic = known[:, 0], known[:, 1]
+    fired = counts @ fires
+    together = (fires.T * counts) @ fires / (np.minimum.outer(fired, fired) + 1)
+    mass, rest = toxic, clean
+    for _ in range(30):
         hit = (mass @ fires + 0.5) / (mass.sum() + 1)
         false = (rest @ fires + 0.05) / (rest.sum() + 1)
         expected = np.outer(hit, hit) * mass.sum() + np.outer(false, false) * rest.sum()
-        spread = np.sqrt(np.outer(hit * (1 - hit), hit * (1 - hit))) * mass.sum() + 1e-9
-        excess = np.clip(((fires.T * counts) @ fires - expected) / spread, 0, 1)
+        expected = expected / (mass.sum() + rest.sum()) * counts.sum()
+        excess = np.clip(together - expected / (np.minimum.outer(fired, fired) + 1), 0, 1)
         np.fill_diagonal(excess, 0)
         share = 1 / (1 + excess.sum(axis=1))
-        rate = np.clip(mass.sum() / n, base_rate / 4, min(0.5, base_rate * 4))
-        odds = np.log(rate / (1 - rate))
+        odds = np.log((mass.sum() + 0.5) / (rest.sum() + 0.5))
         odds = odds + fires @ (share * np.log(hit / false))
-        odds = odds + (1 - fires) @ (share * np.log((1 - hit) / (1 - false)))
         posterior = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+        mass, rest = toxic + counts * posterior, clean + counts * (1 - posterior)
     return posterior
 
 
 def fit_classifier(rows: list[np.ndarray], target: np.ndarray) -> tuple[np.ndarray, float]:
-    """Logistic regression on hashed words, by adaptive gradient steps in a fixed order."""
-    weights, squares = np.zeros(BUCKETS), np.full(BUCKETS, 1e-2)
-    bias = bias_squares = 0.0
+    """Logistic regression on hashed words by follow-the-regularised-leader steps.
+
+    A word gets a weight only once its texts agree on it (``sparse``), so rare words,
+    which any text has, stay at zero.
+    """
+    rate, sparse, flat = 0.3, 4.0, 1.0
+    sums, squares, weights = np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1)
     order = np.random.default_rng(0)
-    weight = np.where(target > 0.5, (target <= 0.5).sum() / max(1, (target > 0.5).sum()), 1.0)
-    for _ in range(8):
+    for _ in range(6):
         for i in order.permutation(len(rows)):
-            at = rows[i]
-            score = 1 / (1 + np.exp(-np.clip(weights[at].sum() + bias, -30, 30)))
-            step = (score - target[i]) * min(weight[i], 10.0)
+            at = np.append(rows[i], BUCKETS)
+            score = 1 / (1 + math.exp(-min(30.0, max(-30.0, weights[at].sum()))))
+            step = score - target[i]
+            grown = np.sqrt(squares[at] + step * step)
+            sums[at] += step - (grown - np.sqrt(squares[at])) / rate * weights[at]
             squares[at] += step * step
-            weights[at] -= 0.3 * (step + 1e-4 * weights[at]) / np.sqrt(squares[at])
-            bias_squares += step * step
-            bias -= 0.1 * step / np.sqrt(bias_squares + 1e-2)
-    return weights, float(bias)
+            limits = np.where(at == BUCKETS, 0.0, sparse)
+            rest = np.sign(sums[at]) * np.maximum(np.abs(sums[at]) - limits, 0)
+            weights[at] = -rest / ((1 + grown) / rate + flat)
+    return weights[:BUCKETS], float(weights[BUCKETS])
 
 
 def train(
@@ -161,7 +194,7 @@ def train(
         .sort_values(["id", "y"], kind="stable")
     )
     toxic = sample["y"].to_numpy(dtype=np.int64)
-    texts = [text_words(text) for text in sample["text"]]
+    texts = [text_terms(text) for text in sample["text"]]
     lists = choose_lists(texts, toxic)
 
     @F.pandas_udf("string")
@@ -169,16 +202,15 @@ def train(
         return pd.Series(["".join(map(str, votes(text, lists))) for text in column])
 
     patterns = docs.groupBy(cast(F.col(text_column)).alias("votes")).count().toPandas()
-    posterior = {}
-    if len(patterns) and len(toxic):
-        seen = np.array([[int(v) for v in row] for row in patterns["votes"]])
-        rate = float(np.clip(toxic.mean(), 0.001, 0.5))
-        fitted = fit_label_model(seen, patterns["count"].to_numpy(dtype=float), rate)
-        posterior = dict(zip(patterns["votes"], fitted, strict=True))
-    target = np.array(
-        [posterior["".join(map(str, votes(text, lists)))] for text in sample["text"]], dtype=float
-    )
-    return Model(lists, *fit_classifier([_buckets(words) for words in texts], target))
+    target = np.zeros(len(toxic))
+    if len(toxic):
+        places = {row: i for i, row in enumerate(patterns["votes"])}
+        own = [places["".join(map(str, votes(text, lists)))] for text in sample["text"]]
+        known = np.zeros((len(places), 2))
+        np.add.at(known, (own, toxic), 1)
+        seen = np.array([[int(vote) for vote in row] for row in places])
+        target = fit_label_model(seen, patterns["count"].to_numpy(dtype=float), known)[own]
+    return Model(lists, *fit_classifier([_buckets(terms) for terms in texts], target))
 
 
 def add_toxicity(
@@ -193,7 +225,7 @@ def add_toxicity(
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        odds = [weights[_buckets(text_words(text))].sum() + bias for text in texts]
+        odds = [weights[_buckets(text_terms(text))].sum() + bias for text in texts]
         return pd.Series(1 / (1 + np.exp(-np.clip(np.array(odds, dtype=float), -30, 30))))
 
     return docs.withColumn(name, score(F.col(text_column)))
