@@ -20,12 +20,20 @@ from lakecart.llm import (
     secret_scan,
     simhash,
     substring_dedup,
+    token_recount,
     toxicity,
 )
 
 #: Rank file of the vocabulary that documents are encoded with.
 VOCABULARY = "byte_bpe_50k.tiktoken"
 
+#: What tidying replaces, by pattern.
+TIDY = {
+    r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+": "[address]",
+    r"\d{9,}": "[number]",
+    r"([!?*$%&#|])\1+": r"\1",
+}
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -80,6 +88,26 @@ def token_ids_job(
     )
 
 
+def tidy_recount_job(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Tokens of each document before and after tidying, which edits it in many small places.
+
+    Tidying masks mail addresses and long numbers and shortens runs of one mark.
+    ``chars_encoded`` tells how much text the edits made to be encoded again.
+    """
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    edited = token_recount.add_pattern_edits(docs, TIDY)
+    return token_recount.recount_after_edits(edited, rank_file(tokenizer_dir)).select(
+        "doc_id",
+        "recount.n_tokens",
+        F.size("edits").cast("long").alias("n_edits"),
+        "recount.n_tokens_after",
+        "recount.chars_encoded",
+        F.sha2("recount.text_after", 256).alias("text_sha256"),
+    )
+
+
 def repetition_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repetition measures of each document and whether it passes the quality rules."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
