@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lakecart.llm import (
     byte_bpe,
     decontamination,
+    perplexity,
     private_data,
     repetition,
     secret_scan,
@@ -181,3 +182,11 @@ def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         "component_id",
     )
+
+
+def text_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Perplexity of each document under a model of those labelled as good, and whether it passes."""
+    labels = _table(spark, data_dir, "labels")
+    return perplexity.judge_quality(
+        _table(spark, data_dir, "documents"), labels.where("quality = 1").select("doc_id")
+    )
