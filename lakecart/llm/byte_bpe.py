@@ -22,6 +22,8 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakecart.llm.texts import use_small_batches
+
 #: The pattern whose matches are encoded separately, as published with the vocabulary.
 PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -44,6 +46,8 @@ class State(dict):
     A guess is (tokens not yet emitted, last token, bytes of the unfinished token).
     """
 
+    __slots__ = ("guesses", "rest")
+
     def __init__(self, guesses: tuple):
         self.guesses = guesses
         self.rest = next((waiting for waiting, _, begun in guesses if not begun), ())
@@ -56,7 +60,7 @@ class Transducer:
     then forgotten, which bounds the memory.
     """
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN, memo: int = 300_000):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN, memo: int = 200_000):
         self.ranks = ranks
         self.memo = memo
         self.prefixes = {token[:i] for token in ranks for i in range(1, len(token))}
@@ -183,6 +187,7 @@ def add_token_ids(
         machine = transducer(rank_file, pattern)
         return pd.Series([machine.encode(text or "") for text in texts])
 
+    use_small_batches(docs.sparkSession)
     return docs.withColumn(name, encode(F.col(text_column)))
 
 
@@ -196,6 +201,7 @@ def add_decoded_text(
         tokens = transducer(rank_file).tokens
         return pd.Series(["".join(decode_stream(tokens, () if x is None else x)) for x in ids])
 
+    use_small_batches(docs.sparkSession)
     return docs.withColumn(name, decode(F.col(ids_column)))
 
 

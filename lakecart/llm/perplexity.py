@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakecart.llm.texts import row_key
+from lakecart.llm.texts import row_key, use_small_batches
 from lakecart.session import checkpoint_dir, scratch_path
 
 #: Characters of an n-gram, and symbols of the alphabet; the last one stands for all rare characters.
@@ -129,6 +129,7 @@ def train(texts: DataFrame) -> Model:
     NULL and empty texts add nothing. Without any text all characters are equally likely.
     """
     checkpoint_dir(texts.sparkSession)
+    use_small_batches(texts.sparkSession)
     symbols = choose_symbols(texts)
     counts = _totals(texts, lambda text: text_grams(text, symbols), SYMBOLS**ORDER).checkpoint()
     shares = count_shares(counts).toArrow()
@@ -153,6 +154,7 @@ def add_perplexity(
     text says little about its quality. NULL and empty texts get NULL in both. A
     column of the new name is replaced; all rows stay.
     """
+    use_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("value double, least double")

@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakecart.llm.texts import use_small_batches
+
 #: Largest share of characters inside repeated runs of so many words.
 MOST_IN_REPEATS = {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
 #: Largest share of characters in lines that equal an earlier line.
@@ -110,4 +112,5 @@ def add_repetition(docs: DataFrame, text_column: str = "text", name: str = "qual
     def of(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([measure(text) for text in texts])
 
+    use_small_batches(docs.sparkSession)
     return docs.withColumn(name, of(F.col(text_column)))

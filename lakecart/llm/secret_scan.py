@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakecart.llm.texts import use_small_batches
+
 #: Kinds of findings with their patterns, the group to measure and its least length.
 #: "unread" marks packed data that is too large to unpack.
 KINDS = {
@@ -183,4 +185,5 @@ def add_secrets(docs: DataFrame, text_column: str = "text", name: str = "secrets
         ]
         return pd.DataFrame(rows, columns=["plain", "all"])
 
+    use_small_batches(docs.sparkSession)
     return docs.withColumn(name, scan(F.col(text_column)))

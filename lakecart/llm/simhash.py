@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakecart.llm.components import connected_components
-from lakecart.llm.texts import row_key, split_words
+from lakecart.llm.texts import row_key, split_words, use_small_batches
 from lakecart.session import checkpoint_dir
 
 #: Fingerprints that a tree node compares directly instead of splitting further.
@@ -58,6 +58,7 @@ def add_fingerprint(
     def of(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="int64")
 
+    use_small_batches(docs.sparkSession)
     return docs.withColumn(name, of(F.col(text_column)))
 
 

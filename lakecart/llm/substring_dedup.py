@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakecart.llm.texts import flat_map, row_key, split_words
+from lakecart.llm.texts import flat_map, row_key, split_words, use_small_batches
 from lakecart.session import checkpoint_dir, scratch_path
 
 #: Words of an anchor.
@@ -175,6 +175,7 @@ def remove_repeated_passages(
         return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"])
 
     checkpoint_dir(docs.sparkSession)
+    use_small_batches(docs.sparkSession)
     # The new name makes Spark see that all joins need the same shuffle of the texts.
     texts = docs.select(
         row_key(id_column, text_column).alias("key"), F.col(text_column).alias("whole_text")

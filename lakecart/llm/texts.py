@@ -6,11 +6,22 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: Most texts that a Python worker gets at once. Texts can be long, and Spark's usual 10,000 take much memory.
+BATCH_ROWS = 500
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Let Python workers get texts in batches of BATCH_ROWS, unless the session has smaller ones."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting, "0")) <= BATCH_ROWS:
+        spark.conf.set(setting, str(BATCH_ROWS))
+
+
 def row_key(id_column: str, text_column: str) -> Column:
     """A repeatable key of a row, to join an operator's findings back to its documents.
 
@@ -35,6 +46,7 @@ def flat_map(rows: DataFrame, function: Callable[..., tuple], names: list[str])
     becomes a row, with the first column of ``rows`` before it.
     """
     first = rows.schema[0]
+    use_small_batches(rows.sparkSession)
     schema = T.StructType([first, *(T.StructField(name, T.LongType()) for name in names)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

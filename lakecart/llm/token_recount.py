@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakecart.llm.byte_bpe import PATTERN, Transducer, transducer
+from lakecart.llm.texts import use_small_batches
 
 #: Pieces of a leaf in a new tree.
 LEAF_PIECES = 64
@@ -130,6 +131,7 @@ def add_pattern_edits(
     def edits(texts: pd.Series) -> pd.Series:
         return pd.Series([edits_of(text) for text in texts])
 
+    use_small_batches(docs.sparkSession)
     return docs.withColumn(name, edits(F.col(text_column)))
 
 
@@ -161,4 +163,5 @@ def recount_after_edits(
             rows.append((before, tree.tokens, encoded, text))
         return pd.DataFrame(rows, columns=["n_tokens", "n_tokens_after", "chars_encoded", "text_after"])
 
+    use_small_batches(docs.sparkSession)
     return docs.withColumn(name, recount(F.col(text_column), F.col(edits_column)))

@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakecart.llm.texts import use_small_batches
 
 #: Buckets of the classifier's hashed words.
 BUCKETS = 2**18
@@ -194,7 +195,15 @@ def train(
         .sort_values(["id", "y"], kind="stable")
     )
     toxic = sample["y"].to_numpy(dtype=np.int64)
-    texts = [text_terms(text) for text in sample["text"]]
+    use_small_batches(docs.sparkSession)
+    # Only words of several toxic texts can enter a list; the others needn't be kept.
+    seen = Counter(word for text in sample["text"][toxic == 1] for word in text_terms(text))
+    marks = {word for word, n in seen.items() if n >= LEAST_TEXTS}
+    texts, buckets = [], []
+    for text in sample["text"]:
+        terms = text_terms(text)
+        texts.append(terms & marks)
+        buckets.append(_buckets(terms))
     lists = choose_lists(texts, toxic)
 
     @F.pandas_udf("string")
@@ -210,7 +219,7 @@ def train(
         np.add.at(known, (own, toxic), 1)
         seen = np.array([[int(vote) for vote in row] for row in places])
         target = fit_label_model(seen, patterns["count"].to_numpy(dtype=float), known)[own]
-    return Model(lists, *fit_classifier([_buckets(terms) for terms in texts], target))
+    return Model(lists, *fit_classifier(buckets, target))
 
 
 def add_toxicity(
@@ -228,4 +237,5 @@ def add_toxicity(
         odds = [weights[_buckets(text_terms(text))].sum() + bias for text in texts]
         return pd.Series(1 / (1 + np.exp(-np.clip(np.array(odds, dtype=float), -30, 30))))
 
+    use_small_batches(docs.sparkSession)
     return docs.withColumn(name, score(F.col(text_column)))
