@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Accepted event time forms: 'yyyy-MM-dd HH:mm:ss', the same with ' UTC', and
 # 'yyyy-MM-ddTHH:mm:ssZ'. All are UTC.
-EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}( UTC)?|T\d{2}:\d{2}:\d{2}Z)$"
+EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}( UTC)?|T\d{2}:\d{2}:\d{2}Z)\z"
 
 # A decimal number with an optional sign and exponent, white space around it
 # allowed. Words, thousands separators, 'NaN' and 'Infinity' do not match.

@@ -43,18 +43,22 @@ def type_events(raw: DataFrame) -> DataFrame:
     return raw.withColumns(cols) if cols else raw
 
 
-def strict_rules(typed: DataFrame, keys: Sequence[str] = SESSION_TIME_KEY) -> DataFrame:
-    """Apply the strict row rules to typed events, then derive date and tier."""
+def strict_valid(typed: DataFrame) -> DataFrame:
+    """Typed events that fit the strict row rules, repeats included."""
     # The open range also drops NaN and infinities: NaN sorts above every
     # number in Spark, so it fails the upper bound.
-    valid = typed.filter(
+    return typed.filter(
         F.col("event_time").isNotNull()
         & F.col("event_type").isNotNull()
         & F.col("user_id").isNotNull()
         & (F.col("price") > STRICT_PRICE_LOW)
         & (F.col("price") < STRICT_PRICE_HIGH)
     )
-    return dedup_by_key(valid, keys).withColumns(
+
+
+def strict_rules(typed: DataFrame, keys: Sequence[str] = SESSION_TIME_KEY) -> DataFrame:
+    """Apply the strict row rules to typed events, then derive date and tier."""
+    return dedup_by_key(strict_valid(typed), keys).withColumns(
         {"event_date": F.to_date("event_time"), "price_tier": price_tier("price")}
     )
 

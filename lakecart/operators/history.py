@@ -11,16 +11,13 @@ any key.
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 META_COLUMNS = ["_version", "_changed_at", "_operation", "_sign"]
 
-# Rows repeated more often than this are copied in chunks spread over tasks.
-REPLICATE_CHUNK = 100_000
-
-
 class VersionNotAvailable(LookupError):
     """The requested version or time is not covered by the retained history."""
 
@@ -40,26 +37,6 @@ def stamp_changes(changes: DataFrame, version: int, changed_at: datetime, operat
     )
 
 
-def replicate(df: DataFrame, count: str, chunk: int = REPLICATE_CHUNK) -> DataFrame:
-    """Repeat each row ``count`` times and drop the count column.
-
-    Rows with a large count are first cut into chunk descriptors, which are
-    spread over tasks before they are expanded, so one very frequent row does
-    not make one task emit all of its copies.
-    """
-    n = F.col(count)
-    small = df.filter(n <= chunk).withColumn("_i", F.explode(F.sequence(F.lit(1), n.cast("int"))))
-    big = (
-        df.filter(n > chunk)
-        .withColumn("_c", F.explode(F.sequence(F.lit(0), ((n - 1) / chunk).cast("int"))))
-        .withColumn("_k", F.least(F.lit(chunk), n - F.col("_c") * chunk))
-        .repartition(F.col("_c"))
-        .withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("_k").cast("int"))))
-        .drop("_c", "_k")
-    )
-    return small.unionByName(big).drop("_i", count)
-
-
 def version_bounds(changes: DataFrame) -> tuple[int | None, int | None]:
     row = changes.agg(F.min("_version").alias("lo"), F.max("_version").alias("hi")).first()
     return row["lo"], row["hi"]
@@ -74,9 +51,18 @@ def as_of_version(changes: DataFrame, version: int) -> DataFrame:
 
 
 def _fold(changes: DataFrame) -> DataFrame:
+    """The data rows that the signed changes leave.
+
+    Only rows that some version removed need counting; all others pass as they are,
+    however often they repeat.
+    """
     cols = data_columns(changes)
-    counts = changes.groupBy(*cols).agg(F.sum("_sign").alias("_n")).filter(F.col("_n") > 0)
-    return replicate(counts, "_n").select(*cols)
+    removed = changes.filter(F.col("_sign") < 0).select(*[F.col(c).alias(f"_removed_{c}") for c in cols]).distinct()
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_removed_{c}")) for c in cols])
+    untouched = changes.join(removed, same, "left_anti").select(*cols)
+    counts = changes.join(removed, same, "left_semi").groupBy(*cols).agg(F.sum("_sign").alias("_n"))
+    left = counts.filter(F.col("_n") > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))))
+    return untouched.unionByName(left.select(*cols))
 
 
 def version_at(changes: DataFrame, ts: datetime) -> int:

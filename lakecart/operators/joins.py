@@ -3,8 +3,9 @@
 Both sides keep all their columns under a side prefix, so the result can be
 written. Rows pair when ``user_id`` is equal and non-NULL; a user with m rows
 on one side and n on the other gives m * n rows, which is the requested
-output. The join is a plain equi-join: Spark shuffles both sides on the user
-and adaptive execution splits a hot user's partition on the larger side.
+output. Outer joins are an inner join plus the rows without a partner, since
+adaptive execution can split a hot user on either side of an inner join only.
+Rows without a user have no partner and take part in no join.
 """
 
 from __future__ import annotations
@@ -19,6 +20,13 @@ def prefixed(df: DataFrame, prefix: str) -> DataFrame:
     return df.select(*[F.col(c).alias(prefix + c) for c in df.columns])
 
 
+def unmatched(rows: DataFrame, key: str, others: DataFrame, other_key: str) -> DataFrame:
+    """Rows whose key is NULL or not among the other rows' keys."""
+    keys = others.select(other_key).distinct()
+    keyed = rows.filter(F.col(key).isNotNull()).join(keys, F.col(key) == F.col(other_key), "left_anti")
+    return keyed.unionByName(rows.filter(F.col(key).isNull()))
+
+
 def join_periods(
     later: DataFrame,
     earlier: DataFrame,
@@ -32,5 +40,10 @@ def join_periods(
         raise ValueError(f"join type must be one of {JOIN_TYPES}")
     left = prefixed(later, later_prefix)
     right = prefixed(earlier, earlier_prefix)
-    cond = F.col(later_prefix + key) == F.col(earlier_prefix + key)
-    return left.join(right, cond, how)
+    later_key, earlier_key = later_prefix + key, earlier_prefix + key
+    pairs = left.join(right, F.col(later_key) == F.col(earlier_key))
+    if how in ("left", "full"):
+        pairs = pairs.unionByName(unmatched(left, later_key, right, earlier_key), allowMissingColumns=True)
+    if how in ("right", "full"):
+        pairs = pairs.unionByName(unmatched(right, earlier_key, left, later_key), allowMissingColumns=True)
+    return pairs

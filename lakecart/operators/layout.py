@@ -18,6 +18,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakecart.session import checkpoint_dir
 from lakecart.sources.tables import replace_table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -62,15 +63,17 @@ def compact_table(spark: SparkSession, name: str, target_bytes: int = TARGET_FIL
     return replace_table(out, name, parts, rebalance=False)
 
 
-def sortable_number(df: DataFrame, c: str) -> Column:
-    """An order-preserving double for a column: numbers as they are, text by its first 7 bytes."""
-    kind = dict(df.dtypes)[c]
-    if kind == "string":
-        # Hex of the UTF-8 bytes, padded or cut to the first 7 bytes, keeps
-        # the byte order strings sort in.
-        prefix = F.rpad(F.hex(F.substring(F.col(c), 1, 7)), 14, "0")
-        return F.conv(prefix, 16, 10).cast("double")
-    return F.col(c).cast("double")
+def with_sortable_number(df: DataFrame, c: str, out: str) -> DataFrame:
+    """Add an order-preserving double for a column: numbers as they are, text by the order of its values.
+
+    Text values get increasing numbers from a distributed sort of the distinct ones.
+    """
+    if dict(df.dtypes)[c] != "string":
+        return df.withColumn(out, F.col(c).cast("double"))
+    checkpoint_dir(df.sparkSession)
+    values = df.select(F.col(c).alias("_value")).where(F.col(c).isNotNull()).distinct().orderBy("_value")
+    numbered = values.withColumn(out, F.monotonically_increasing_id().cast("double")).checkpoint()
+    return df.join(numbered, F.col(c) == F.col("_value"), "left").drop("_value")
 
 
 def z_key(df: DataFrame, columns: Sequence[str], bits: int = ZORDER_BITS, rel_error: float = 0.001) -> DataFrame:
@@ -81,7 +84,7 @@ def z_key(df: DataFrame, columns: Sequence[str], bits: int = ZORDER_BITS, rel_er
     names = []
     for i, c in enumerate(columns):
         num, bucket = f"_zn{i}", f"_zb{i}"
-        out = out.withColumn(num, F.coalesce(sortable_number(df, c), F.lit(-1e308)))
+        out = with_sortable_number(out, c, num).fillna(-1e308, [num])
         cuts = sorted(set(x for x in out.stat.approxQuantile(num, probs, rel_error) if x is not None))
         splits = [-math.inf] + [x for x in cuts if math.isfinite(x)] + [math.inf]
         splits = sorted(set(splits))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakecart.operators.cleaning import silver_strict
 from lakecart.operators.performance import product_performance
-from lakecart.plans.layers import STRICT
+from lakecart.plans.layers import STRICT, layered_run_strict_job
 from lakecart.plans.sql_parts import GOLD_PERFORMANCE_SQL
 from lakecart.schemas import GOLD_PRODUCTS_SCHEMA
 from lakecart.session import use_utc
@@ -165,3 +165,22 @@ def csv_inferred_types(spark: SparkSession, csv_path: str) -> DataFrame:
     from lakecart.sources.files import read_csv_inferred, schema_rows
 
     return schema_rows(spark, read_csv_inferred(spark, csv_path), with_nullable=False)
+
+
+def list_layer_tables(spark: SparkSession, schemas: Sequence[str] = LAYER_SCHEMAS) -> DataFrame:
+    """Stored tables and views of the schemas: (schema_name, table_name, kind)."""
+    create_schemas(spark, schemas)
+    rows = [
+        (schema, table.name, "view" if table.tableType == "VIEW" else "table")
+        for schema in schemas
+        for table in spark.catalog.listTables(schema)
+        if not table.isTemporary
+    ]
+    return spark.createDataFrame(rows, "schema_name string, table_name string, kind string")
+
+
+def layer_table_listing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a strict layered run and the stored product view leave in the layer schemas."""
+    layered_run_strict_job(spark, data_dir)
+    top_revenue_products_view_job(spark, data_dir)
+    return list_layer_tables(spark)

@@ -13,6 +13,8 @@ Joins, merged rows and change rows are checkpointed to the cluster's
 checkpoint folder, which cuts the lineage between versions and lets the
 merged rows and the change rows come from one join.
 
+The jobs that read the history replay it first, unless they are given a change table.
+
 The jobs at the end run the merges on the shop's tables: the base month is
 the target, the update files are the source.
 """
@@ -330,48 +332,41 @@ def gold_after_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # Product performance over strict silver rows of the upserted table.
 GOLD_AFTER_UPSERT_SQL = performance_sql(strict_rules_sql(MERGE_UPSERT_SQL), "product_id")
 
-# Which inputs the change table in this process was built from.
-_built_from: dict[str, str] = {}
-
-
 def replay_update_batches_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the base file and the seven update files from scratch into the change table."""
     base, updates = typed_inputs(spark, data_dir)
     manifest = read_manifest(read_shop_table(spark, data_dir, "load_batches"))
     spark.sql(f"DROP TABLE IF EXISTS {CHANGE_TABLE}")
-    _built_from.pop(CHANGE_TABLE, None)
-    changes = replay_batches(base, updates, manifest, CHANGE_TABLE)
-    _built_from[CHANGE_TABLE] = data_dir
-    return changes.select(*CHANGE_COLUMNS)
-
-
-def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    if _built_from.get(CHANGE_TABLE) == data_dir and table_exists(spark, CHANGE_TABLE):
-        use_utc(spark)
-        return spark.table(CHANGE_TABLE)
-    return replay_update_batches_job(spark, data_dir)
+    return replay_batches(base, updates, manifest, CHANGE_TABLE).select(*CHANGE_COLUMNS)
 
 
-def as_of_version_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def as_of_version_job(
+    spark: SparkSession, data_dir: str, changes: DataFrame | None = None
+) -> DataFrame:
     """The event table as it stood after version 3."""
-    return H.as_of_version(_changes(spark, data_dir), AS_OF_VERSION)
+    return H.as_of_version(changes or replay_update_batches_job(spark, data_dir), AS_OF_VERSION)
 
 
-def as_of_timestamp_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def as_of_timestamp_job(
+    spark: SparkSession, data_dir: str, changes: DataFrame | None = None
+) -> DataFrame:
     """The event table as it stood on 8 April 2025 at midnight UTC."""
-    return H.as_of_timestamp(_changes(spark, data_dir), AS_OF_TIME)
+    return H.as_of_timestamp(changes or replay_update_batches_job(spark, data_dir), AS_OF_TIME)
 
 
-def change_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def change_history_job(
+    spark: SparkSession, data_dir: str, changes: DataFrame | None = None
+) -> DataFrame:
     """One line per recorded version of the event table."""
-    return H.change_history(_changes(spark, data_dir))
+    return H.change_history(changes or replay_update_batches_job(spark, data_dir))
 
 
-def retain_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def retain_history_job(
+    spark: SparkSession, data_dir: str, changes: DataFrame | None = None
+) -> DataFrame:
     """Fold history older than 168 hours before the last landing into a baseline."""
-    changes = _changes(spark, data_dir)
+    changes = changes or replay_update_batches_job(spark, data_dir)
     manifest = read_manifest(read_shop_table(spark, data_dir, "load_batches"))
     now = manifest[-1].landed_at
     retained = H.retain(changes, now, RETENTION_HOURS)
-    _built_from.pop(CHANGE_TABLE, None)
     return replace_table(retained.select(*CHANGE_COLUMNS), CHANGE_TABLE, ["_version"]).select(*CHANGE_COLUMNS)

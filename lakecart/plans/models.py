@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from lakecart.operators.sampling import SPLIT_SEED, TEST_SHARE, split_by_key, split_sql
 from lakecart.plans.reports import gold_performance
 from lakecart.plans.sql_parts import GOLD_PERFORMANCE_SQL
-from lakecart.session import warehouse_dir
+from lakecart.session import checkpoint_dir, warehouse_dir
 from lakecart.sources.tables import append_table
 
 FEATURES = ["views"]
@@ -32,6 +32,8 @@ TREE_DEPTH = 5
 FOREST_TREES = 100
 # MLlib's largest tree depth, standing in for "no depth limit".
 FOREST_DEPTH = 30
+# Values of a feature that a forest may split between; more cost memory and time.
+FOREST_BINS = 1024
 EXPERIMENT = "multi_model_comparison"
 RUNS_TABLE = "ml.model_runs"
 
@@ -58,7 +60,8 @@ def _estimator(kind: str):
                                      maxDepth=TREE_DEPTH, seed=SPLIT_SEED)
     if kind == "random_forest":
         return RandomForestRegressor(featuresCol="features", labelCol=LABEL, numTrees=FOREST_TREES,
-                                     maxDepth=FOREST_DEPTH, featureSubsetStrategy="all", seed=SPLIT_SEED)
+                                     maxDepth=FOREST_DEPTH, maxBins=FOREST_BINS,
+                                     featureSubsetStrategy="all", seed=SPLIT_SEED)
     raise ValueError(f"unknown model type {kind}")
 
 
@@ -143,11 +146,9 @@ SELECT product_id, split, views, purchases, a + b * views AS prediction FROM s,
 
 
 def _fit_and_predict(spark: SparkSession, data_dir: str, kind: str, save_as: str | None = None) -> DataFrame:
-    split = _split_gold(spark, data_dir).cache()
-    try:
-        model = fit_model(split.filter(F.col("split") == "train"), kind)
-    finally:
-        split.unpersist()
+    checkpoint_dir(spark)
+    split = _split_gold(spark, data_dir).checkpoint()
+    model = fit_model(split.filter(F.col("split") == "train"), kind)
     if save_as is not None:
         save_model(model, model_dir(spark, save_as), FEATURES, split.schema)
     return predict(model, split).select("product_id", "split", "views", "purchases", "prediction")
@@ -168,7 +169,8 @@ def purchase_random_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_predict_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the held-out products with the line fitted on the rest."""
-    split = _split_gold(spark, data_dir)
+    checkpoint_dir(spark)
+    split = _split_gold(spark, data_dir).checkpoint()
     model = fit_model(split.filter(F.col("split") == "train"), "linear")
     test = split.filter(F.col("split") == "test")
     return predict(model, test).select("product_id", "views", "purchases", "prediction")
@@ -243,8 +245,7 @@ def score_saved_model(spark: SparkSession, path: str, df: DataFrame) -> DataFram
 
 def score_saved_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the line, then load it and score every product."""
-    purchase_linear_regression_job(spark, data_dir).count()
-    gold = gold_performance(spark, data_dir)
+    gold = purchase_linear_regression_job(spark, data_dir).drop("split", "prediction")
     scored = score_saved_model(spark, model_dir(spark, "purchase_linear"), gold)
     return scored.select("product_id", "views", "prediction")
 

@@ -5,23 +5,18 @@ on anything that is not a letter or digit (so case and padding never matter),
 hashed term frequencies, IDF weights and logistic regression. All stages run
 on the executors; the driver only holds the fitted coefficients.
 
-A pretrained model from elsewhere runs through ``score_with_python_model``:
-``predict_batch_udf`` hands it Arrow batches of texts, one model instance per
-Python worker, and expects a label and a score per text.
+A pretrained model from elsewhere is a table of terms and weights, which
+``score_with_term_weights`` applies as it is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
-from pyspark.ml.functions import predict_batch_udf, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lakecart.operators.sampling import SPLIT_SEED, TEST_SHARE, split_by_key
 from lakecart.plans.models import model_dir
@@ -117,10 +112,10 @@ def review_sentiment_train_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_sentiment_classify_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label every review with the classifier trained on the labelled ones."""
-    reviews = _reviews(spark, data_dir)
-    model, _ = train_classifier(reviews)
-    return classify(model, reviews)
+    """Train and save the classifier, then label every review with the saved one."""
+    review_sentiment_train_job(spark, data_dir)
+    saved = PipelineModel.load(model_dir(spark, f"{EXPERIMENT}/{RUN_NAME}"))
+    return classify(saved, _reviews(spark, data_dir))
 
 
 def sentiment_run_record_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,50 +136,44 @@ def sentiment_run_record_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return fixed
 
 
-def score_with_saved_classifier(spark: SparkSession, path: str, reviews: DataFrame) -> DataFrame:
-    """Label reviews with a classifier pipeline saved at ``path``."""
-    return classify(PipelineModel.load(path), reviews)
-
-
-def score_with_python_model(
-    reviews: DataFrame,
-    make_predict_fn: Callable[[], Callable[[np.ndarray], dict]],
-    batch_size: int = 256,
-) -> DataFrame:
-    """Label reviews with a pretrained Python text model.
+def score_with_term_weights(reviews: DataFrame, model: DataFrame) -> DataFrame:
+    """Label reviews with a pretrained linear model given as (term, weight).
 
-    ``make_predict_fn`` loads the model once per Python worker and returns a
-    function from an array of texts to ``{"label": array, "score": array}``.
-    Rows without text get NULL label and score and never reach the model.
+    Terms are lower-case words, pairs of neighbouring words joined by one space, and
+    ``<intercept>``. Each occurrence of a term adds its weight. Reviews without a word
+    get NULL label and score. ``review_id`` is unique.
     """
-    udf = predict_batch_udf(
-        make_predict_fn,
-        return_type=T.StructType([T.StructField("label", T.StringType()),
-                                  T.StructField("score", T.DoubleType())]),
-        batch_size=batch_size,
-        input_tensor_shapes=None,
-    )
-    text = clean_text("review_text")
-    with_text = reviews.select("review_id", text.alias("text")).filter(F.col("text").isNotNull())
-    scored = with_text.withColumn("_p", udf(F.lower(F.col("text")))).select(
-        "review_id", F.col("_p.label").alias("label"), F.col("_p.score").alias("score")
-    )
-    empty = reviews.filter(text.isNull()).select(
-        "review_id", F.lit(None).cast("string").alias("label"), F.lit(None).cast("double").alias("score")
+    words = F.regexp_extract_all(F.lower("review_text"), F.lit(r"\p{L}+"), F.lit(0))
+    texts = reviews.select("review_id", words.alias("words"))
+    pairs = F.zip_with("words", F.slice("words", 2, F.size("words")), lambda a, b: F.concat(a, F.lit(" "), b))
+    terms = texts.select("review_id", F.explode(F.concat("words", pairs)).alias("term"))
+    sums = terms.join(model, "term").groupBy("review_id").agg(F.sum("weight").alias("sum"))
+    intercept = model.filter(F.col("term") == "<intercept>").agg(F.sum("weight").alias("intercept"))
+    z = F.coalesce("sum", F.lit(0.0)) + F.coalesce(F.lit(intercept.first()["intercept"]).cast("double"), F.lit(0.0))
+    has_words = F.size("words") > 0
+    return texts.join(sums, "review_id", "left").select(
+        "review_id",
+        F.when(has_words, F.when(z >= 0, POSITIVE).otherwise(NEGATIVE)).alias("label"),
+        F.when(has_words, 1 / (1 + F.exp(-F.abs(z)))).alias("score"),
     )
-    return scored.unionByName(empty)
 
 
 def pretrained_sentiment_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label every review with the classifier stored by the training job, loaded from storage.
-
-    When no classifier is stored yet, one is trained and stored first.
-    """
-    path = model_dir(spark, f"{EXPERIMENT}/{RUN_NAME}")
-    reviews = _reviews(spark, data_dir)
-    try:
-        PipelineModel.load(path)
-    except Exception:
-        model, _ = train_classifier(reviews)
-        model.write().overwrite().save(path)
-    return score_with_saved_classifier(spark, path, reviews)
+    """Label every review with the user's pretrained model; it fails if there is none."""
+    return score_with_term_weights(_reviews(spark, data_dir), spark.read.parquet(f"{data_dir}/text_model.parquet"))
+
+
+# The weights of each review's words and neighbouring pairs, added to the intercept.
+PRETRAINED_SENTIMENT_SCORING_SQL = r"""
+WITH t AS (SELECT review_id, coalesce(regexp_extract_all(lower(review_text), '\p{L}+'), []) AS w FROM product_reviews),
+terms AS (
+  SELECT review_id, unnest(list_concat(w, list_transform(range(1, len(w)), i -> w[i] || ' ' || w[i + 1]))) AS term FROM t),
+sums AS (SELECT review_id, sum(weight) AS s FROM terms JOIN text_model USING (term) GROUP BY review_id),
+z AS (
+  SELECT review_id, len(w) > 0 AS has_words,
+         coalesce(s, 0) + (SELECT weight FROM text_model WHERE term = '<intercept>') AS z
+  FROM t LEFT JOIN sums USING (review_id))
+SELECT review_id,
+       CASE WHEN has_words THEN CASE WHEN z >= 0 THEN 'POSITIVE' ELSE 'NEGATIVE' END END AS label,
+       CASE WHEN has_words THEN 1 / (1 + exp(-abs(z))) END AS score
+FROM z"""

@@ -1,29 +1,23 @@
-"""Catalog tables stored as Parquet at explicit locations.
+"""Catalog tables stored as Parquet, each version in a folder of its own.
 
-Tables live under their schema's location in the session catalog. Each is
-written with an explicit path, so a rerun in a new session replaces a
-table's files instead of failing on a non-empty location. Writers:
-
-* ``replace_table`` overwrites a table. When the new contents are computed
-  from the table itself, Spark refuses the overwrite; the rows are then first
-  materialised by a reliable checkpoint in the cluster's checkpoint folder,
-  which cuts the lineage, and the overwrite is repeated. This assumes a single
-  writer and is not atomic.
+* ``replace_table`` writes the new contents to a new folder below the schema's
+  location and only then gives the table's name to them. A failed write leaves the
+  old table as it was, a table may be replaced by a query over itself, and sessions
+  that share a warehouse don't touch each other's files. Folders of replaced tables
+  stay for readers that still use them; their owner may remove them later.
 * ``append_table`` appends, creating the table if absent.
 * ``append_checked`` appends only when the incoming schema fits.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakecart.session import checkpoint_dir
-
 
 class SchemaMismatchError(ValueError):
     """An append was refused because the incoming columns do not fit the table."""
@@ -42,31 +36,25 @@ def create_schema(spark: SparkSession, schema: str) -> None:
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`")
 
 
-def table_location(spark: SparkSession, name: str) -> str:
-    """Storage folder of a table: its schema's location plus the table name."""
+def new_location(spark: SparkSession, name: str) -> str:
+    """A new folder for a table's files, below its schema's location."""
     schema, table = split_name(spark, name)
     create_schema(spark, schema)
     root = spark.catalog.getDatabase(schema).locationUri.rstrip("/")
-    return f"{root}/{table}"
+    return f"{root}/{table}-{uuid.uuid4().hex}"
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
-def _is_self_overwrite(err: AnalysisException) -> bool:
-    text = str(err)
-    return "UNSUPPORTED_OVERWRITE" in text or "also being read from" in text
-
-
 def _write(df: DataFrame, name: str, mode: str, partition_by: Sequence[str], path: str | None,
            rebalance: bool = True):
-    # Rebalance before writing: adaptive execution then cuts the rows into
-    # output partitions of the advisory size, splitting a skewed table
-    # partition over several files, instead of every task writing a small
-    # file for every partition value it holds. Layout rewrites that arrange
-    # rows themselves skip it.
-    if rebalance:
+    # Rebalance before writing to partitions: adaptive execution then cuts the
+    # rows into output partitions of the advisory size, instead of every task
+    # writing a small file for every partition value it holds. Layout rewrites
+    # that arrange rows themselves skip it, and so do tables without partitions.
+    if rebalance and partition_by:
         df = df.hint("rebalance", *partition_by)
     writer = df.write.format("parquet").mode(mode)
     if path is not None:
@@ -84,24 +72,18 @@ def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = (),
     rewrites that place rows into files on purpose.
     """
     spark = df.sparkSession
-    path = table_location(spark, name)
-    try:
-        _write(df, name, "overwrite", partition_by, path, rebalance)
-    except AnalysisException as err:
-        if not _is_self_overwrite(err):
-            raise
-        checkpoint_dir(spark)
-        _write(df.checkpoint(eager=True), name, "overwrite", partition_by, path, rebalance)
+    path = new_location(spark, name)
+    schema, _ = split_name(spark, name)
+    written = f"`{schema}`.`{path.rsplit('/', 1)[1].replace('-', '_')}`"
+    _write(df, written, "errorifexists", partition_by, path, rebalance)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"ALTER TABLE {written} RENAME TO {name if '.' in name else f'`{schema}`.`{name}`'}")
     spark.catalog.refreshTable(name)
     return spark.table(name)
 
 
 def append_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Append ``df`` to table ``name``, creating it if absent; return the table.
-
-    A table absent from the catalog is created with overwrite, so files left
-    at its location by an earlier session are not read as existing rows.
-    """
+    """Append ``df`` to table ``name``, creating it if absent; return the table."""
     spark = df.sparkSession
     if table_exists(spark, name):
         existing = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
@@ -128,20 +110,28 @@ def overwrite_partitions(df: DataFrame, name: str) -> None:
     spark.catalog.refreshTable(name)
 
 
-# Widening conversions an append accepts without loss of information.
-_SAFE_WIDENING = {
-    ("byte", "short"), ("byte", "int"), ("byte", "bigint"), ("byte", "double"),
-    ("short", "int"), ("short", "bigint"), ("short", "double"),
-    ("int", "bigint"), ("int", "double"),
-    ("float", "double"),
-    ("date", "timestamp"),
+# Types that hold every value of a type.
+_WIDER = {
+    "tinyint": {"smallint", "int", "bigint", "float", "double"},
+    "smallint": {"int", "bigint", "float", "double"},
+    "int": {"bigint", "double"},
+    "float": {"double"},
+    "date": {"timestamp"},
 }
+# Decimal digits that whole numbers can have.
+_DIGITS = {"tinyint": 3, "smallint": 5, "int": 10, "bigint": 19}
 
 
 def _fits(src: T.DataType, dst: T.DataType) -> bool:
+    """Whether every value of type ``src`` converts to ``dst`` without loss."""
     if src == dst or isinstance(src, T.NullType):
         return True
-    return (src.simpleString(), dst.simpleString()) in _SAFE_WIDENING
+    name = src.simpleString()
+    if isinstance(dst, T.DecimalType):
+        if isinstance(src, T.DecimalType):
+            return dst.scale >= src.scale and dst.precision - dst.scale >= src.precision - src.scale
+        return name in _DIGITS and dst.precision - dst.scale >= _DIGITS[name]
+    return dst.simpleString() in _WIDER.get(name, ())
 
 
 def check_append_schema(incoming: T.StructType, table: T.StructType) -> list[str]:

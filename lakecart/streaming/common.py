@@ -23,24 +23,15 @@ def landed_files(spark: SparkSession, landing: str, fmt: str = "parquet",
     return reader.load(landing)
 
 
-def strict_valid(typed: DataFrame) -> DataFrame:
-    """Strict silver's row rules, without its deduplication."""
-    return typed.filter(
-        F.col("event_time").isNotNull()
-        & F.col("event_type").isNotNull()
-        & F.col("user_id").isNotNull()
-        & (F.col("price") > 0)
-        & (F.col("price") < 10000)
-    )
-
-
 def with_batch_number(rows: DataFrame, manifest: DataFrame, out: str = "_batch_no") -> DataFrame:
-    """Attach each row's landing order from the manifest of landed files.
+    """Attach each row's landing order from the manifest, which has one row per landed file.
 
-    The manifest has one row per file, so it is broadcast.
+    A row of a file that the manifest doesn't list stops the run with an error.
     """
     order = manifest.select(F.col("file_name").alias("_file"), F.col("batch_no").cast("int").alias(out))
-    return rows.join(F.broadcast(order), rows["source_file"] == order["_file"], "left").drop("_file")
+    joined = rows.join(order, rows["source_file"] == order["_file"], "left").drop("_file")
+    unlisted = F.raise_error(F.concat(F.lit("file not in the manifest: "), F.coalesce("source_file", F.lit("NULL"))))
+    return joined.withColumn(out, F.coalesce(F.col(out), unlisted.cast("int")))
 
 
 def tie_order(first: Column) -> list[Column]:

@@ -29,11 +29,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakecart.functions import percent
-from lakecart.operators.cleaning import type_events
+from lakecart.operators.cleaning import strict_valid, type_events
 from lakecart.operators.dedup import dedup_by_key
 from lakecart.session import checkpoint_dir
 from lakecart.sources.tables import overwrite_partitions, replace_table, table_exists
-from lakecart.streaming.common import landed_files, strict_valid, tie_order, with_batch_number
+from lakecart.streaming.common import landed_files, tie_order, with_batch_number
 
 KEY = ["user_session", "event_time"]
 PAIR = ["product_id", "user_id", "kind"]

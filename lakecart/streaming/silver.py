@@ -17,13 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakecart.functions import price_tier
-from lakecart.operators.cleaning import silver_strict, type_events
+from lakecart.operators.cleaning import silver_strict, strict_valid, type_events
 from lakecart.operators.dedup import dedup_by_key
 from lakecart.session import checkpoint_dir
 from lakecart.sources.tables import overwrite_partitions, replace_table, table_exists
 from lakecart.streaming.common import (
     landed_files,
-    strict_valid,
     tie_order,
     with_batch_number,
 )

@@ -17,6 +17,7 @@ SHOP_TABLES = [
     "product_catalog",
     "load_batches",
     "stray_upload",
+    "text_model",
 ]
 
 

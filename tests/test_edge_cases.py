@@ -167,12 +167,30 @@ def test_null_safe_merges_match_null_keys(spark):
     assert merge_insert_only(t2, typed(spark, [{"user_id": None}]), null_safe=True).count() == 1
 
 
-def test_zorder_string_key_keeps_order(spark):
-    from lakecart.operators.layout import sortable_number
-
-    words = ["", "a", "ab", "abcdefgh", "b", "view", "view ", "zz", "é", "ü"]
-    df = spark.createDataFrame([(w,) for w in words], "w string")
-    rows = df.select("w", sortable_number(df, "w").alias("k")).collect()
-    ordered = sorted(rows, key=lambda r: r.w.encode("utf-8"))
-    keys = [r.k for r in ordered]
-    assert keys == sorted(keys)
+def test_zorder_text_numbers_keep_order_beyond_a_common_beginning(spark):
+    from lakecart.operators.layout import with_sortable_number
+
+    words = ["", "a", "electronics.audio", "electronics.phone", "electronics.video", "view", "view ", "é", "ü", None]
+    df = spark.createDataFrame([(w,) for w in words + words], "w string")
+    rows = with_sortable_number(df, "w", "k").collect()
+    numbers = {r.w: r.k for r in rows}
+    ordered = sorted(filter(None.__ne__, numbers), key=lambda w: w.encode("utf-8"))
+    keys = [numbers[w] for w in ordered]
+    assert len(rows) == 20 and keys == sorted(set(keys)) and numbers[None] is None
+
+
+def test_time_with_a_line_end_is_no_time(spark):
+    from lakecart.functions.parse import parse_event_time
+
+    df = spark.createDataFrame([("2025-03-04 13:22:51 UTC",), ("2025-03-04 13:22:51 UTC\n",)], "t string")
+    assert [r[0] is None for r in df.select(parse_event_time("t")).collect()] == [False, True]
+
+
+def test_outer_joins_need_no_full_outer_join(spark):
+    from lakecart.operators.joins import join_periods
+
+    a = spark.createDataFrame([(1, "x"), (1, "y"), (2, "z"), (None, "n")], "user_id int, v string")
+    b = spark.createDataFrame([(1, "p"), (3, "q"), (None, "m")], "user_id int, v string")
+    sizes = {how: join_periods(a, b, how).count() for how in ("inner", "left", "right", "full")}
+    assert sizes == {"inner": 2, "left": 4, "right": 4, "full": 6}
+    assert "FullOuter" not in join_periods(a, b, "full")._jdf.queryExecution().optimizedPlan().toString()

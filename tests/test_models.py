@@ -108,18 +108,13 @@ def test_sentiment_run_record(spark, data_root):
     assert len(rows) == 1 and rows[0].run_name == "sentiment_v1" and 0 <= rows[0].accuracy <= 1
 
 
-def test_python_model_hook(spark, data_root):
-    # A made-up word-list model standing in for a pretrained one.
-    def make_predict_fn():
-        good = {"love", "excellent", "happy", "pleased", "perfect"}
-
-        def predict(texts: np.ndarray) -> dict:
-            hits = np.array([sum(w in good for w in t.split()) for t in texts], dtype=float)
-            return {"label": np.where(hits > 0, "POSITIVE", "NEGATIVE"),
-                    "score": 0.5 + 0.5 * hits / (hits + 1)}
-        return predict
-
-    reviews = spark.read.parquet(os.path.join(data_root, "sf0.001", "product_reviews.parquet"))
-    out = X.score_with_python_model(reviews, make_predict_fn)
-    assert out.count() == reviews.count()
-    assert out.filter(F.col("label").isNotNull() & (F.col("score") < 0.5)).count() == 0
+def test_pretrained_weights_are_applied_as_given(spark):
+    # A made-up model of two words, one pair and the intercept.
+    model = spark.createDataFrame(
+        [("<intercept>", -0.5), ("good", 1.0), ("not", 0.0), ("not good", -2.0)], "term string, weight double"
+    )
+    texts = ["Good!", "not  GOOD", "good good", "unknown", " 12 ", "", None]
+    reviews = spark.createDataFrame(list(enumerate(texts)), "review_id long, review_text string")
+    got = {r.review_id: r for r in X.score_with_term_weights(reviews, model).collect()}
+    assert [got[i].label for i in range(7)] == ["POSITIVE", "NEGATIVE", "POSITIVE", "NEGATIVE", None, None, None]
+    assert abs(got[2].score - 1 / (1 + np.exp(-1.5))) < 1e-12 and got[5].score is None

@@ -9,7 +9,6 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lakecart.operators.dedup import dedup_by_key
-from lakecart.operators.history import replicate
 from lakecart.operators.merge import merge_upsert
 
 SCHEMA = "k1 string, k2 int, a string, b double"
@@ -48,14 +47,6 @@ def test_upsert_is_idempotent_on_complete_keys(spark, target, source):
     assert Counter(tuple(r) for r in once.collect()) == Counter(tuple(r) for r in twice.collect())
 
 
-@SETTINGS
-@given(counts=st.lists(st.integers(1, 40), min_size=1, max_size=6))
-def test_replicate_is_exact_across_chunks(spark, counts):
-    df = spark.createDataFrame([(i, n) for i, n in enumerate(counts)], "id int, n long")
-    out = Counter(r.id for r in replicate(df, "n", chunk=7).collect())
-    assert out == {i: n for i, n in enumerate(counts)}
-
-
 @SETTINGS
 @given(target=rows_strategy, source=rows_strategy, null_safe=st.booleans())
 def test_probing_the_target_changes_nothing(spark, target, source, null_safe):

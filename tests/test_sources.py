@@ -74,3 +74,38 @@ def test_table_helpers(spark):
     assert first.count() == kept.count() == 2
     replaced = C.create_table_as(spark, "gold.helper_copy", "SELECT id FROM gold.helper_copy WHERE id > 0")
     assert [r.id for r in replaced.collect()] == [1]
+
+
+def test_failed_write_leaves_the_old_table(spark):
+    T.replace_table(spark.range(3), "kept_table")
+    broken = spark.range(5).select(F.when(F.col("id") == 4, F.raise_error(F.lit("stop"))).otherwise(F.col("id")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="stop"):
+        T.replace_table(broken, "kept_table")
+    assert spark.table("kept_table").count() == 3
+
+
+def test_table_is_replaced_by_a_query_over_itself(spark):
+    table = T.replace_table(spark.range(6).withColumn("part", F.col("id") % 2), "own_table", ["part"])
+    before = table.filter("id > 2")
+    assert T.replace_table(before, "own_table", ["part"]).count() == 3
+    assert table.count() == 6 and spark.table("own_table").count() == 3
+
+
+def test_tables_of_two_sessions_keep_apart(spark):
+    ours = T.replace_table(spark.range(4), "shared_name")
+    T.replace_table(spark.newSession().range(9), "shared_name")
+    assert ours.count() == 4
+
+
+@pytest.mark.parametrize(
+    ("source", "target", "fits"),
+    [
+        ("tinyint", "bigint", True), ("smallint", "int", True), ("int", "double", True), ("float", "double", True),
+        ("decimal(10,2)", "decimal(12,2)", True), ("int", "decimal(10,0)", True), ("date", "timestamp", True),
+        ("bigint", "int", False), ("bigint", "double", False), ("decimal(10,2)", "decimal(10,1)", False),
+        ("int", "decimal(9,0)", False), ("string", "int", False), ("int", "float", False),
+    ],
+)
+def test_appends_fit_only_without_loss(spark, source, target, fits):
+    schemas = [spark.createDataFrame([], f"c {kind}").schema for kind in (source, target)]
+    assert (T.check_append_schema(*schemas) == []) == fits
