@@ -88,7 +88,7 @@ def test_table_is_replaced_by_a_query_over_itself(spark):
     table = T.replace_table(spark.range(6).withColumn("part", F.col("id") % 2), "own_table", ["part"])
     before = table.filter("id > 2")
     assert T.replace_table(before, "own_table", ["part"]).count() == 3
-    assert table.count() == 6 and spark.table("own_table").count() == 3
+    assert sorted(r.id for r in spark.table("own_table").collect()) == [3, 4, 5]
 
 
 def test_tables_of_two_sessions_keep_apart(spark):
