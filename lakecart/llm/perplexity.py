@@ -26,6 +26,8 @@ ORDER, SYMBOLS = 4, 64
 CODE_POINTS = 2**16
 #: Discounts for n-grams seen once, twice and more often, where a corpus has too few to estimate them.
 USUAL_DISCOUNTS = (0.5, 1.0, 1.5)
+#: Parts that each language's documents are split into when they meet their limit.
+PARTS = 64
 
 
 class Model(NamedTuple):
@@ -134,15 +136,16 @@ def train(texts: DataFrame) -> Model:
     counts = _totals(texts, lambda text: text_grams(text, symbols), SYMBOLS**ORDER).checkpoint()
     shares = count_shares(counts).toArrow()
     sizes, grams, contexts, share, left = (column.to_numpy() for column in shares.columns)
-    chance = np.full(1, 1 / SYMBOLS)
+    chance = np.full(1, 1 / SYMBOLS, dtype=np.float32)
     for size in range(1, ORDER + 1):
         own = sizes == size
-        rest = np.ones(SYMBOLS ** (size - 1))
+        rest = np.ones(SYMBOLS ** (size - 1), dtype=np.float32)
         rest[contexts[own]] = left[own]
-        shorter = np.resize(chance, (len(rest), SYMBOLS))
-        chance = (rest[:, None] * shorter).ravel()
-        chance[grams[own]] += share[own]
-    return Model(symbols, -np.log(chance).astype(np.float32))
+        chance = np.resize(chance, (len(rest), SYMBOLS))
+        chance *= rest[:, None]
+        chance = chance.ravel()
+        chance[grams[own]] += share[own].astype(np.float32)
+    return Model(symbols, -np.log(chance))
 
 
 def add_perplexity(
@@ -203,7 +206,10 @@ def judge_quality(
     limit = F.percentile_approx("value", quantile, 1000) * tolerance
     by_language = known.where("language IS NOT NULL").groupBy("language").agg(limit.alias("own_limit"))
     overall = known.agg(limit.alias("limit")).first()["limit"]
-    judged = scored.join(by_language, "language", "left").withColumn(
+    # A language may have most of the documents, so its limit is copied to each part of them.
+    by_language = by_language.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    parted = scored.withColumn("part", F.pmod(F.xxhash64("id", "value"), F.lit(PARTS)).cast("int"))
+    judged = parted.join(by_language, ["language", "part"], "left").withColumn(
         "limit", F.coalesce("own_limit", F.lit(overall).cast("double"), F.lit(float("inf")))
     )
     return judged.select(
