@@ -188,7 +188,8 @@ def add_token_ids(
         return pd.Series([machine.encode(text or "") for text in texts])
 
     use_small_batches(docs.sparkSession)
-    return docs.withColumn(name, encode(F.col(text_column)))
+    # Marked so that Spark encodes once, not again for each later function of the ids.
+    return docs.withColumn(name, encode.asNondeterministic()(F.col(text_column)))
 
 
 def add_decoded_text(
