@@ -56,8 +56,8 @@ class State(dict):
 class Transducer:
     """Encodes pieces of text by a table of ranks.
 
-    States, pairs and finished pieces are kept until there are ``memo`` of them,
-    then forgotten, which bounds the memory.
+    States and pairs are kept until there are ``memo`` of them, then forgotten, and
+    twice as many finished pieces are kept at most, which bounds the memory.
     """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN, memo: int = 200_000):
@@ -136,16 +136,14 @@ class Transducer:
 
 
 class Pieces(dict):
-    """Ids of the pieces met so far."""
+    """Ids of the pieces met first, which are mostly the frequent ones."""
 
     def __init__(self, machine: Transducer):
         self.machine = machine
 
     def __missing__(self, piece: str) -> list[int]:
         found = self.machine.encode_piece(piece.encode("utf-8", "surrogatepass"))
-        if len(self) >= self.machine.memo:
-            self.clear()
-        if len(piece) <= LONGEST_KEPT:
+        if len(piece) <= LONGEST_KEPT and len(self) < 2 * self.machine.memo:
             self[piece] = found
         return found
 
