@@ -167,7 +167,7 @@ def pretrained_sentiment_scoring_job(spark: SparkSession, data_dir: str) -> Data
 PRETRAINED_SENTIMENT_SCORING_SQL = r"""
 WITH t AS (SELECT review_id, coalesce(regexp_extract_all(lower(review_text), '\p{L}+'), []) AS w FROM product_reviews),
 terms AS (
-  SELECT review_id, unnest(list_concat(w, list_transform(range(1, len(w)), i -> w[i] || ' ' || w[i + 1]))) AS term FROM t),
+  SELECT review_id, unnest(list_concat(w, list_transform(range(1, len(w)), lambda i: w[i] || ' ' || w[i + 1]))) AS term FROM t),
 sums AS (SELECT review_id, sum(weight) AS s FROM terms JOIN text_model USING (term) GROUP BY review_id),
 z AS (
   SELECT review_id, len(w) > 0 AS has_words,

@@ -118,3 +118,8 @@ def test_pretrained_weights_are_applied_as_given(spark):
     got = {r.review_id: r for r in X.score_with_term_weights(reviews, model).collect()}
     assert [got[i].label for i in range(7)] == ["POSITIVE", "NEGATIVE", "POSITIVE", "NEGATIVE", None, None, None]
     assert abs(got[2].score - 1 / (1 + np.exp(-1.5))) < 1e-12 and got[5].score is None
+
+
+def test_pretrained_scores_match_sql(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    assert_same_rows(X.pretrained_sentiment_scoring_job(spark, folder), folder, X.PRETRAINED_SENTIMENT_SCORING_SQL)
