@@ -1,29 +1,37 @@
 """Text quality by a language model: how much a text surprises a model of trusted text.
 
-The model predicts each character from the three before it, by interpolated modified
-Kneser-Ney smoothing. N-grams are counted over all trusted texts, and their counts are
-joined with those of their contexts, shard by shard. Characters are numbered by a small
-alphabet, so the finished table has ``SYMBOLS ** ORDER`` numbers however much text there
-is. That bound allows every task to hold the whole table and to score texts in place.
+The model predicts each word from the two before it, by interpolated modified
+Kneser-Ney smoothing. Words are kept as they are, in any script, and n-grams are
+counted over all trusted texts. The table of n-grams grows with the texts, so it stays
+in Spark: each document's distinct n-grams are joined with it.
+
+The table is made so that one join is enough. A word's log-probability is a sum: what
+its n-grams of each size add to the shorter ones (``gain``) and what the contexts
+before it leave to shorter n-grams (``rest``). N-grams that the table lacks add
+nothing, so a document's score is the sum over those that it has.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from lakecart.llm.texts import row_key, use_small_batches
+from lakecart.llm.texts import flat_map, use_small_batches
 from lakecart.session import checkpoint_dir, scratch_path
 
-#: Characters of an n-gram, and symbols of the alphabet; the last one stands for all rare characters.
-ORDER, SYMBOLS = 4, 64
-#: Code points from here on are always rare characters.
-CODE_POINTS = 2**16
+#: Words of the longest n-grams.
+ORDER = 3
+#: Words; marks count as words, and so do single characters of scripts that don't part words by spaces.
+UNSPACED = "฀-໿က-႟ក-៿぀-ヿ㐀-䶿一-鿿\U00020000-\U0003ffff"
+WORD = re.compile(rf"[^\W{UNSPACED}]+|\S")
+#: Numbers that stand for a text's start and end, and the base of the n-grams' polynomial hashes.
+START, END, BASE = 1, 2, np.uint64(0x9E3779B97F4A7C15)
 #: Discounts for n-grams seen once, twice and more often, where a corpus has too few to estimate them.
 USUAL_DISCOUNTS = (0.5, 1.0, 1.5)
 #: Parts that each language's documents are split into when they meet their limit.
@@ -31,54 +39,36 @@ PARTS = 64
 
 
 class Model(NamedTuple):
-    """``symbols`` numbers each code point; ``surprise`` holds -log p of each n-gram."""
-
-    symbols: np.ndarray
-    surprise: np.ndarray
-
-
-def _code_points(text: str | None) -> np.ndarray:
-    points = np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    return np.minimum(points, CODE_POINTS)
+    """``grams`` has the columns (gram, gain, rest, seen), the last one being its count in the texts.
 
+    ``unknown`` is the log-probability of a new word, and ``spread`` the standard
+    deviation of a word's log-probability in the trusted texts.
+    """
 
-def text_grams(text: str | None, symbols: np.ndarray) -> np.ndarray:
-    """The number of the n-gram that ends with each character; line ends stand before the text."""
-    points = np.concatenate([np.full(ORDER - 1, 10, dtype=np.uint32), _code_points(text)])
-    own = symbols[points]
-    n = len(own) - ORDER + 1
-    grams = own[:n]
-    for i in range(1, ORDER):
-        grams = grams * SYMBOLS + own[i : i + n]
-    return grams
+    grams: DataFrame
+    unknown: float
+    spread: float
 
 
-def _totals(texts: DataFrame, numbers_of, size: int) -> DataFrame:
-    """How often each number below ``size`` occurs in what ``numbers_of`` makes of the texts: (number, n)."""
+def hash_grams(text: str | None) -> list[np.ndarray]:
+    """Hashes of the n-grams of each size that end at the text's start, its words and its end."""
+    words = np.array(WORD.findall(text or ""), dtype=object)
+    own = pd.util.hash_array(words, categorize=False) if len(words) else np.empty(0, dtype=np.uint64)
+    own = np.concatenate([np.full(ORDER, START, np.uint64), own, np.full(1, END, np.uint64)])
+    n, sizes = len(words) + 2, [own]
+    for _ in range(1, ORDER):
+        sizes.append(sizes[-1][:-1] * BASE + own[len(own) - len(sizes[-1]) + 1 :])
+    return [grams[len(grams) - n :].view(np.int64) for grams in sizes]
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = np.zeros(size, dtype=np.int64)
-        for batch in batches:
-            for text in batch.iloc[:, 0]:
-                numbers = numbers_of(text)
-                if len(numbers) > size // 8:
-                    totals += np.bincount(numbers, minlength=size)
-                else:
-                    np.add.at(totals, numbers, 1)
-        seen = np.flatnonzero(totals)
-        yield pd.DataFrame({"number": seen, "n": totals[seen]})
 
-    counted = texts.mapInPandas(count, "number long, n long")
-    return counted.groupBy("number").agg(F.sum("n").alias("n"))
+def _with_contexts(text: str | None) -> tuple[np.ndarray, ...]:
+    """For each word and the end: its n-grams by size, then those that end before it."""
+    sizes = hash_grams(text)
+    return *(grams[1:] for grams in sizes), *(grams[:-1] for grams in sizes[:-1])
 
 
-def choose_symbols(texts: DataFrame) -> np.ndarray:
-    """Number the most frequent characters from 0; all others get the last symbol."""
-    totals = _totals(texts, _code_points, CODE_POINTS + 1).where(F.col("number") < CODE_POINTS)
-    frequent = totals.orderBy(F.desc("n"), "number").limit(SYMBOLS - 1).collect()
-    symbols = np.full(CODE_POINTS + 1, SYMBOLS - 1, dtype=np.int32)
-    symbols[[row["number"] for row in frequent]] = np.arange(len(frequent))
-    return symbols
+def _distinct(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    return np.unique(np.concatenate(hash_grams(text)), return_counts=True)
 
 
 def _discounts(once: int, twice: int, thrice: int, four: int) -> tuple[float, ...]:
@@ -90,88 +80,93 @@ def _discounts(once: int, twice: int, thrice: int, four: int) -> tuple[float, ..
     return found if all(0 < cut < i + 1 for i, cut in enumerate(found)) else USUAL_DISCOUNTS
 
 
-def _discount(size: Column, n: Column, cuts: dict[int, tuple[float, ...]]) -> Column:
-    """The discount of a count n, by the size of its n-gram."""
-    table = F.array(*(F.array(*map(F.lit, cuts[k])) for k in sorted(cuts)))
-    return F.get(F.get(table, size - 1), F.least(n, F.lit(3)).cast("int") - 1)
+def _count_levels(texts: DataFrame) -> list[DataFrame]:
+    """Counts of the n-grams of each size, shortest first: (g1.., c1.., n, seen).
 
-
-def count_shares(counts: DataFrame) -> DataFrame:
-    """What each n-gram's count says of its last character: (size, gram, context, share, left).
-
-    ``share`` is the discounted part of its context's total and ``left`` the part that
-    the context leaves to shorter n-grams. Shorter n-grams count in how many
-    different longer ones they end.
+    ``g1..`` are the n-gram's endings by size and ``c1..`` those of its context.
+    Shorter n-grams count (``n``) in how many different longer ones they end.
     """
-    level = counts.select(F.lit(ORDER).alias("size"), F.col("number").alias("gram"), "n")
-    levels = level
-    for size in range(ORDER - 1, 0, -1):
-        level = level.groupBy((F.col("gram") % SYMBOLS**size).alias("gram")).agg(F.count("*").alias("n"))
-        level = level.select(F.lit(size).alias("size"), "gram", "n")
-        levels = levels.union(level)
-    levels = levels.withColumn("context", F.expr(f"gram div {SYMBOLS}")).checkpoint()
-    rare = levels.groupBy("size").agg(*(F.count_if(F.col("n") == i) for i in range(1, 5))).collect()
-    if not rare:
-        return levels.select("size", "gram", "context", F.lit(0.0).alias("share"), F.lit(1.0).alias("left"))
-    cut = _discount(F.col("size"), F.col("n"), {size: _discounts(*seen) for size, *seen in rare})
-    levels = levels.withColumn("cut", cut)
-    contexts = levels.groupBy("size", "context").agg(F.sum("n").alias("total"), F.sum("cut").alias("all_cut"))
-    return levels.join(contexts, ["size", "context"]).select(
-        "size",
-        "gram",
-        "context",
-        ((F.col("n") - F.col("cut")) / F.col("total")).alias("share"),
-        (F.col("all_cut") / F.col("total")).alias("left"),
-    )
+    ends, contexts = [f"g{i + 1}" for i in range(ORDER)], [f"c{i + 1}" for i in range(ORDER - 1)]
+    level = flat_map(texts, _with_contexts, [*ends, *contexts]).withColumn("seen", F.lit(1))
+    levels = []
+    for size in range(ORDER, 0, -1):
+        others = [*ends[: size - 1], *contexts[: size - 1]]
+        level = level.groupBy(f"g{size}").agg(
+            F.count("*").alias("n"), F.sum("seen").alias("seen"), *(F.first(name).alias(name) for name in others)
+        ).checkpoint()
+        levels.insert(0, level)
+    return levels
 
 
 def train(texts: DataFrame) -> Model:
-    """Fit the model to whole trusted texts, the only column of ``texts``.
+    """Fit the model to whole trusted texts; ``texts`` has the columns (key, text).
 
-    NULL and empty texts add nothing. Without any text all characters are equally likely.
+    NULL and empty texts add nothing. Without any text all words are unknown.
     """
     checkpoint_dir(texts.sparkSession)
-    use_small_batches(texts.sparkSession)
-    symbols = choose_symbols(texts)
-    counts = _totals(texts, lambda text: text_grams(text, symbols), SYMBOLS**ORDER).checkpoint()
-    shares = count_shares(counts).toArrow()
-    sizes, grams, contexts, share, left = (column.to_numpy() for column in shares.columns)
-    chance = np.full(1, 1 / SYMBOLS, dtype=np.float32)
-    for size in range(1, ORDER + 1):
-        own = sizes == size
-        rest = np.ones(SYMBOLS ** (size - 1), dtype=np.float32)
-        rest[contexts[own]] = left[own]
-        chance = np.resize(chance, (len(rest), SYMBOLS))
-        chance *= rest[:, None]
-        chance = chance.ravel()
-        chance[grams[own]] += share[own].astype(np.float32)
-    return Model(symbols, -np.log(chance))
-
-
-def add_perplexity(
-    docs: DataFrame, model: Model, text_column: str = "text", name: str = "perplexity"
-) -> DataFrame:
-    """Add each whole text's perplexity per character as a struct (value, least).
-
-    ``least`` is the lower end of its error range, two standard errors below: a short
-    text says little about its quality. NULL and empty texts get NULL in both. A
-    column of the new name is replaced; all rows stay.
+    levels = _count_levels(texts.where("text != ''"))
+    lower, tables = None, []
+    unknown = spread = 0.0
+    for size, level in enumerate(levels, 1):
+        gram, context = F.col(f"g{size}"), f"c{size - 1}"
+        rare = level.agg(F.count("*"), *(F.count_if(F.col("n") == i) for i in range(1, 5))).first()
+        cuts = F.array(*map(F.lit, _discounts(*rare[1:])))
+        level = level.withColumn("cut", F.get(cuts, F.least("n", F.lit(3)).cast("int") - 1))
+        sums = [F.sum("n").alias("total"), F.sum("cut").alias("all_cut"), F.sum("seen").alias("context_seen")]
+        if size == 1:
+            total, all_cut, _ = level.agg(*sums).first()
+            if not total:
+                break
+            unknown = float(np.log(all_cut / total / (rare[0] + 1)))
+            level = level.withColumns({"total": F.lit(total), "all_cut": F.lit(all_cut), "low": F.lit(1 / (rare[0] + 1))})
+        else:
+            of_contexts = level.groupBy(context).agg(*sums)
+            rest = F.log(F.col("all_cut") / F.col("total"))
+            tables.append(of_contexts.select(F.col(context).alias("gram"), F.lit(0.0).alias("gain"), rest.alias("rest"), F.col("context_seen").alias("seen")))
+            level = level.join(of_contexts, context).join(lower, f"g{size - 1}")
+        left = F.col("all_cut") / F.col("total") * F.col("low")
+        chance = (F.col("n") - F.col("cut")) / F.col("total") + left
+        level = level.withColumns({"chance": chance, "gain": F.log(chance / left)}).checkpoint()
+        tables.append(level.select(gram.alias("gram"), "gain", F.lit(0.0).alias("rest"), "seen"))
+        lower = level.select(gram, F.col("chance").alias("low"))
+        if size == ORDER:
+            log = F.log("chance")
+            n, first, second = level.agg(F.sum("seen"), F.sum(log * F.col("seen")), F.sum(log * log * F.col("seen"))).first()
+            spread = float(max(0.0, second / n - (first / n) ** 2) ** 0.5)
+    if not tables:
+        return Model(texts.sparkSession.createDataFrame([], "gram long, gain double, rest double, seen long"), unknown, spread)
+    grams = tables[0]
+    for table in tables[1:]:
+        grams = grams.union(table)
+    merged = grams.groupBy("gram").agg(F.sum("gain").alias("gain"), F.sum("rest").alias("rest"), F.max("seen").alias("seen"))
+    return Model(merged, unknown, spread)
+
+
+def score_texts(texts: DataFrame, model: Model) -> DataFrame:
+    """What each text's known n-grams add to its log-probability: (key, score, others_score).
+
+    ``others_score`` passes over n-grams that no other trusted text has. It is what a
+    trusted text would get from a model that hasn't seen it. Texts without known
+    n-grams are left out; texts of the same key are added up.
     """
-    use_small_batches(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    found = flat_map(texts, _distinct, ["gram", "n"]).join(model.grams, "gram")
+    adds = F.col("n") * (F.col("gain") + F.col("rest"))
+    return found.groupBy("key").agg(
+        F.sum(adds).alias("score"), F.sum(F.when(F.col("seen") > F.col("n"), adds).otherwise(0.0)).alias("others_score")
+    )
 
-    @F.pandas_udf("value double, least double")
-    def of(texts: pd.Series) -> pd.DataFrame:
-        symbols, surprise = shared.value
-        rows = np.full((len(texts), 2), np.nan)
-        for row, text in zip(rows, texts, strict=True):
-            if text:
-                each = surprise[text_grams(text, symbols)]
-                mean = each.mean(dtype=np.float64)
-                row[:] = mean, mean - 2 * each.std(dtype=np.float64) / len(each) ** 0.5
-        return pd.DataFrame(np.exp(rows), columns=["value", "least"])
 
-    return docs.withColumn(name, of(F.col(text_column)))
+@F.pandas_udf(T.LongType())
+def count_words(texts: pd.Series) -> pd.Series:
+    """Words of each text and its end; 0 for NULL and empty texts."""
+    return pd.Series([len(WORD.findall(text)) + 1 if text else 0 for text in texts], dtype="int64")
+
+
+def _perplexity(score: Column, model: Model) -> Column:
+    """Perplexity per word as a struct (value, least), from a text's score and ``words``."""
+    mean = -(score / F.col("words") + model.unknown)
+    error = 2 * model.spread / F.sqrt("words")
+    return F.when(F.col("words") > 0, F.struct(F.exp(mean).alias("value"), F.exp(mean - error).alias("least")))
 
 
 def judge_quality(
@@ -188,19 +183,35 @@ def judge_quality(
     ``trusted_ids`` has one column, the ids of trusted documents. A document is kept
     if its perplexity, at the lower end of its error range, is at most ``limit``:
     ``tolerance`` times the quantile of its language's trusted documents, or of all
-    trusted ones where its language has none or is NULL. Documents without text have no perplexity and aren't kept; without
-    any trusted text, all others are. Repeated rows stay repeated.
+    trusted ones where its language has none or is NULL. The range is two standard
+    errors wide, as a short text says little about its quality. Trusted documents are
+    scored as if the model hadn't seen them, so the limit suits new ones. Documents
+    without text have no perplexity and aren't kept; without any trusted text, all
+    others are. Repeated rows stay repeated.
     """
     spark = docs.sparkSession
+    use_small_batches(spark)
     trusted = trusted_ids.toDF("id").where("id IS NOT NULL").distinct()
     rows = docs.select(
-        row_key(id_column, text_column).alias("key"), F.col(text_column).alias("text"), F.col(language_column).alias("language")
+        F.xxhash64(id_column, text_column).alias("key"),
+        F.col(text_column).alias("text"),
+        F.col(id_column).alias("id"),
+        F.col(language_column).alias("language"),
     )
-    texts = rows.join(trusted, F.col("key.id") == trusted["id"], "left_semi")
-    model = train(texts.select("text"))
+    model = train(rows.join(trusted, "id", "left_semi").select("key", "text"))
 
+    scores = score_texts(rows.where("text != ''").select("key", "text"), model)
+    short = rows.select("key", "id", "language", count_words("text").alias("words")).checkpoint()
+    copies = short.groupBy("key").agg(F.count("*").alias("copies"))
     path = scratch_path(spark, "perplexity")
-    add_perplexity(rows, model).select("key.id", "language", "perplexity.*").write.parquet(path)
+    own = F.when(F.col("known"), F.col("others_score")).otherwise(F.col("score"))
+    (
+        short.join(copies.join(scores, "key"), "key", "left")
+        .join(trusted.withColumn("known", F.lit(True)), "id", "left")
+        .withColumn("perplexity", _perplexity(F.coalesce(own / F.col("copies"), F.lit(0.0)), model))
+        .select("id", "language", "perplexity.*")
+        .write.parquet(path)
+    )
     scored = spark.read.parquet(path)
     known = scored.join(trusted, "id", "left_semi")
     limit = F.percentile_approx("value", quantile, 1000) * tolerance

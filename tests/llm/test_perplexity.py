@@ -8,12 +8,40 @@ from pyspark.sql import functions as F
 from lakecart.llm import perplexity as P
 
 GOOD = ["the cat sat on the mat and the dog ran to the tree", "a dog and a cat ran on the mat to the tree"] * 3
+NAMES = ["cat", "dog", "hen", "fox", "cow"]
 
 
 def test_chances_add_up_to_one(spark):
-    model = P.train(spark.createDataFrame([(t,) for t in [*GOOD, "", None]], "text string"))
-    sums = np.exp(-model.surprise.astype(float)).reshape(-1, P.SYMBOLS).sum(axis=1)
-    assert np.allclose(sums, 1, atol=1e-3)
+    texts = [(i, t) for i, t in enumerate([*GOOD, "", None])]
+    model = P.train(spark.createDataFrame(texts, "key long, text string"))
+    table = {row.gram: row for row in model.grams.collect()}
+    words = sorted(set(" ".join(GOOD).split()))
+
+    def chance(before: str, word: str | None) -> float:
+        """Of a word after others; None is the end of the text."""
+        sizes = P.hash_grams(" ".join([before, word or ""]))
+        at = -2 if word else -1
+        gains = [table[grams[at]].gain for grams in sizes if grams[at] in table]
+        rests = [table[grams[at - 1]].rest for grams in sizes[:-1] if grams[at - 1] in table]
+        return np.exp(model.unknown + sum(gains) + sum(rests))
+
+    for before in ("", "the", "on the", "tree cat", "new words"):
+        total = sum(chance(before, word) for word in [*words, "unheard", None])
+        assert np.isclose(total, 1, atol=1e-9)
+
+
+def test_word_order_and_rare_scripts_count(spark):
+    # Texts made up for the test: trusted ones in two scripts, then the same words or letters shuffled.
+    english = [f"the {a} sat on the mat and the {b} ran to the tree" for a in NAMES for b in NAMES]
+    greek = [f"η {a} κάθισε στο χαλί και ο σκύλος έτρεξε στο δέντρο" for a in ("γάτα", "κότα", "μύγα")] * 2
+    good = [*english, *greek]
+    shuffled = "tree the to mat ran cat and the on dog sat the the " * 8
+    noise = "ξψ ζχφ ψψξ θζξ χχψ ζζφ ξθψ φψζ " * 8
+    rows = [(i, t, "en") for i, t in enumerate([*good, shuffled, noise, english[7]])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {row.doc_id: row for row in P.judge_quality(docs, spark.range(len(good)), tolerance=1.0).collect()}
+    n = len(good)
+    assert not got[n].kept and not got[n + 1].kept and got[n + 2].kept
 
 
 def test_unlike_texts_go_and_odd_rows_stay_defined(spark):
