@@ -39,14 +39,28 @@ ENDINGS = {
 TITLE = "(?:" + "|".join(title for titles in TITLES.values() for title in titles) + r")\.?"
 NAME = r"\p{Lu}[\p{L}'’-]+"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
+#: Characters of international account numbers by country.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC",
+    32: "LC", 33: "RU",
+}
+#: Other countries' numbers, and those of another length, end in a group of 1 to 4 characters.
+IBAN = "|".join(
+    [rf"(?:{codes.replace(' ', '|')})\d{{2}}(?: ?[A-Z0-9]){{{n - 4}}}(?!\w)" for n, codes in IBAN_LENGTHS.items()]
+    + [r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: \d{1,3}|[A-Z0-9]{1,3})?"]
+)
 #: Patterns by kind of entity; where several fit, the first counts.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "ip": rf"(?<![\w.])(?:{OCTET}\.){{3}}{OCTET}(?!\w|\.\d)",
     "card": r"(?<![\w.+-])\d(?:[ -]?\d){12,18}(?!\w|[.-]\d)",
-    "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}"
-    r"(?!\w|[.-]\d)|(?<!\w)\+\d{8,15}(?!\w)",
-    "account": r"(?<!\w)(?:[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}|\d{3}-\d{2}-\d{4})(?!\w)",
+    # After a plus any grouping of 8 to 15 digits; North American numbers have 11.
+    "phone": r"(?<!\w)\+(?:1(?:[ ./-]?\(?\d\)?){10}|\d(?:[ ./-]?\(?\d\)?){7,14})(?!\w)"
+    r"|(?<![\w.])(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}(?!\w|[.-]\d)",
+    "account": rf"(?<!\w)(?:{IBAN}|\d{{3}}-\d{{2}}-\d{{4}})(?!\w)",
     "name": rf"(?<!\p{{L}}){TITLE} {NAME}(?: {NAME}){{0,2}}",
 }
 ENTITY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
