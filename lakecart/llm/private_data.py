@@ -1,7 +1,8 @@
 """Replaces personal data by surrogates of the same kind, with built-in functions only.
 
 E-mail addresses, IP addresses, card, phone and account numbers, and names after a
-form of address are found by patterns. Each distinct entity gets one surrogate,
+form of address, an introduction or a letter's closing are found by patterns. Where a
+text has such a name, its words are replaced wherever else they stand in it. Each distinct entity gets one surrogate,
 drawn from a keyed hash, so it is the same in all documents and can't be undone
 without the key. Surrogates keep what a reader or model may rely on: the layout of
 numbers and their check digit, letter case, and a name's script and gender.
@@ -21,23 +22,58 @@ from lakecart.session import checkpoint_dir
 TITLES = {
     "f": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "госпожа"],
     "m": ["Mr", "Herr", "Herrn", "Monsieur", "Señor", "Sr", "господин"],
+    "any": ["Dr", "Prof", "Professor", "Doctor", "Doktor", "Docteur", "доктор", "профессор"],
 }
+#: What else comes before a name: introductions, and closings of letters.
+INTRODUCTIONS = [
+    "my name is", "mein Name ist", "ich heiße", "je m'appelle", "je m’appelle", "mon nom est", "me llamo",
+    "mi nombre es", "меня зовут",
+]
+CLOSINGS = [
+    "regards", "best wishes", "sincerely", "yours truly", "mit freundlichen Grüßen", "viele Grüße", "cordialement",
+    "saludos", "atentamente", "с уважением",
+]
+#: Capitalised words that may follow a name or closing but belong to none.
+NOT_NAMES = (
+    "The This That And But For He She It We You They His Her Our My In On At To From With Is Was If As When Your "
+    "Der Die Das Und Aber Er Sie Es Wir Ihr Ich Im In Am Ihre Le La Les Et Mais Il Elle Ils Nous Vous Je Un Une "
+    "El Los Las Y Pero Ella Nosotros En Una Он Она Они Мы Вы Это Но На Не"
+)
 #: Syllables that surrogate names are made of, by script.
 SYLLABLES = {
     "latin": "ba be bo da de do fa fe ga go ha jo ka ke la le li lo ma me mi mo na ne no ra re ri",
     "cyrillic": "ба бе бо ва ве во га да де до жа за зо ка ко ла ле ли ло ма ме ми мо на не но ра ри",
 }
-#: Endings of surrogate names by script, for female and male first names and surnames.
+#: Endings of surrogate names by script, for female, male and other first names and surnames.
 ENDINGS = {
     "latin f": "na lia rina sa",
     "latin m": "n rd lan s",
     "latin surname": "ner son mont ley",
+    "latin any": "ri li mi ni",
+    "cyrillic any": "ри ли ми ни",
     "cyrillic f": "на лия рина са",
     "cyrillic m": "н р лан с",
     "cyrillic surname": "нер сон мен лей",
 }
 TITLE = "(?:" + "|".join(title for titles in TITLES.values() for title in titles) + r")\.?"
-NAME = r"\p{Lu}[\p{L}'’-]+"
+
+
+def _either_case(phrases: list[str]) -> str:
+    """A pattern of the phrases, which may begin with a capital."""
+    return "|".join(f"[{phrase[0].upper()}{phrase[0]}]{phrase[1:]}" for phrase in phrases)
+
+
+#: What a name follows; titles may stand in a row.
+CUE = (
+    rf"(?:(?:{_either_case(INTRODUCTIONS)}) (?:{TITLE} )*|(?:{_either_case(CLOSINGS)})(?:,\s{{1,4}}|\s*\n\s{{0,3}})(?:{TITLE} )*"
+    rf"|(?:{TITLE} )+)"
+)
+#: A name's word, without the ending of a possessive.
+NAME = (
+    rf"(?!(?:{NOT_NAMES.replace(' ', '|')})(?!\p{{L}}))"
+    r"\p{Lu}(?=\p{L}|['’-]\p{L}{2})\p{L}*+(?:['’-]\p{L}{2,}+)*+"
+)
+MENTION = rf"(?<!\p{{L}}){NAME}"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 #: Characters of international account numbers by country.
 IBAN_LENGTHS = {
@@ -61,11 +97,11 @@ PATTERNS = {
     "phone": r"(?<!\w)\+(?:1(?:[ ./-]?\(?\d\)?){10}|\d(?:[ ./-]?\(?\d\)?){7,14})(?!\w)"
     r"|(?<![\w.])(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}(?!\w|[.-]\d)",
     "account": rf"(?<!\w)(?:{IBAN}|\d{{3}}-\d{{2}}-\d{{4}})(?!\w)",
-    "name": rf"(?<!\p{{L}}){TITLE} {NAME}(?: {NAME}){{0,2}}",
+    "name": rf"(?<!\p{{L}}){CUE}{NAME}(?: {NAME}){{0,2}}",
 }
 ENTITY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
 #: A text without any of these holds no entity. It is much quicker to look for.
-HINT = rf"@|\d\W{{0,3}}\d\W{{0,3}}\d|\d\.\d|{TITLE} \p{{Lu}}"
+HINT = rf"@|\d\W{{0,3}}\d\W{{0,3}}\d|\d\.\d|{CUE}\p{{Lu}}"
 
 
 def _kind(found: Column) -> Column:
@@ -76,14 +112,21 @@ def _kind(found: Column) -> Column:
     return kind
 
 
+def _words(found: Column) -> Column:
+    """The words of a name without what it follows."""
+    return F.split(F.regexp_replace(found, f"^{CUE}", ""), " ")
+
+
 def _parts(found: Column, kind: Column) -> Column:
     """What gets surrogates of its own: (kind, core), with one core for all spellings.
 
     That is the entity itself, or each word of a name.
     """
     script = F.when(found.rlike(r"\p{IsCyrillic}{2}"), "cyrillic ").otherwise("latin ")
-    gender = F.when(found.rlike(f"^(?:{'|'.join(TITLES['f'])})[. ]"), "f").otherwise("m")
-    words = F.slice(F.split(found, " "), 2, 3)
+    gender = F.lit("any")
+    for name in ("m", "f"):
+        gender = F.when(F.regexp_extract(found, f"^{CUE}", 0).rlike(rf"(?<!\p{{L}})(?:{'|'.join(TITLES[name])})[. ]"), name).otherwise(gender)
+    words = _words(found)
     names = F.transform(
         words,
         lambda word, at: F.struct(
@@ -188,22 +231,41 @@ def _lay_out(surrogate: Column, found: Column, places: str) -> Column:
     return F.array_join(F.zip_with(gaps, letters, lambda gap, c: F.concat(gap, F.coalesce(c, F.lit("")))), "")
 
 
+def _like(new: Column, old: Column) -> Column:
+    """A name's surrogate in capitals if the name is."""
+    return F.when(F.upper(old) == old, F.upper(new)).otherwise(F.initcap(new))
+
+
 def _spell(found: Column, kind: Column, surrogates: Column) -> Column:
     """Write an entity's surrogates the way the entity was written."""
     only = F.get(surrogates, F.lit(0))
-    words = F.slice(F.split(found, " "), 2, 3)
-    names = F.zip_with(
-        surrogates, words, lambda new, old: F.when(F.upper(old) == old, F.upper(new)).otherwise(F.initcap(new))
-    )
+    names = F.zip_with(surrogates, _words(found), _like)
     return (
         F.when(kind == "email", F.when(F.upper(found) == found, F.upper(only)).otherwise(only))
         .when(kind == "ip", only)
         .when(kind.isin("card", "phone"), _lay_out(only, found, r"\d"))
         .when(kind == "account", _lay_out(only, found, "[^ ]"))
-        .otherwise(F.concat_ws(" ", F.substring_index(found, " ", 1), F.array_join(names, " ")))
+        .otherwise(F.concat(F.regexp_extract(found, f"^{CUE}", 0), F.array_join(names, " ")))
     )
 
 
+def _share_first_names(parts: DataFrame) -> DataFrame:
+    """Give first names of unknown gender the gender that the same name has elsewhere."""
+    script = F.substring_index("kind", " ", 1)
+    known = parts.where(F.col("kind").rlike(" [fm]$")).groupBy(F.concat(script, F.lit(" any")).alias("kind"), "core")
+    known = known.agg(F.min("kind").alias("known"))
+    return parts.join(known, ["kind", "core"], "left").withColumn("kind", F.coalesce("known", "kind")).drop("known")
+
+
+def _replace_mentions(text: Column, names: Column) -> Column:
+    """Replace a text's capitalised words that the map ``names`` has, as a struct (text, n)."""
+    words = F.regexp_extract_all(text, F.lit(MENTION), F.lit(0))
+    new = F.transform(words, lambda word: _like(F.try_element_at(names, F.lower(word)), word))
+    whole = F.zip_with(words, new, lambda old, new: F.coalesce(new, old))
+    joined = F.zip_with(F.split(text, MENTION), whole, lambda gap, word: F.concat(gap, F.coalesce(word, F.lit(""))))
+    return F.struct(F.array_join(joined, "").alias("text"), F.size(F.array_compact(new)).alias("n"))
+
+
 def replace_private_data(
     docs: DataFrame, secret: str, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -223,23 +285,37 @@ def replace_private_data(
     parts = spots.select(
         "key", "at", "found", F.col("kind").alias("as"), F.posexplode(_parts(F.col("found"), F.col("kind"))).alias("part", "p")
     ).select("key", "at", "found", "as", "part", "p.*")
+    parts = _share_first_names(parts).checkpoint()
     surrogates = _name_surrogates(parts.select("kind", "core").distinct(), secret)
+    matched = parts.join(surrogates, ["kind", "core"])
+    names = matched.where(F.col("as") == "name").groupBy("key", "core").agg(F.min("surrogate").alias("surrogate"))
+    names = names.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("core", "surrogate"))).alias("names"))
     spelt = (
-        parts.join(surrogates, ["kind", "core"])
-        .groupBy("key", "at", "found", "as")
+        matched.groupBy("key", "at", "found", "as")
         .agg(F.array_sort(F.collect_list(F.struct("part", "surrogate"))).alias("new"))
         .select("key", "at", _spell(F.col("found"), F.col("as"), F.col("new.surrogate")).alias("new"))
         .groupBy("key")
         .agg(F.array_sort(F.collect_list(F.struct("at", "new"))).alias("new"))
         .select("key", F.col("new.new").alias("new"))
+        .join(names, "key", "left")
     )
     rows = docs.select(key.alias("key"), F.struct("*").alias("doc")).join(spelt, "key", "left")
-    gaps = F.split(F.col("doc")[text_column], ENTITY)
-    joined = F.array_join(
-        F.zip_with(gaps, "new", lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), ""
+    between = F.transform(
+        F.split(F.col("doc")[text_column], ENTITY),
+        lambda gap: F.when(F.col("names").isNull(), F.struct(gap.alias("text"), F.lit(0).alias("n"))).otherwise(
+            _replace_mentions(gap, F.col("names"))
+        ),
+    )
+    # A lambda's argument holds the gaps, so they are made once for both results.
+    made = F.transform(
+        F.array(between),
+        lambda gaps: F.struct(
+            F.array_join(F.zip_with(gaps["text"], "new", lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "").alias("text"),
+            (F.size("new") + F.aggregate(gaps["n"], F.lit(0), lambda total, n: total + n)).alias("n"),
+        ),
     )
-    replaced = F.when(F.col("new").isNull(), F.col("doc")[text_column]).otherwise(joined)
-    result = rows.select("doc.*", F.struct(replaced.alias("text"), F.coalesce(F.size("new"), F.lit(0)).alias("n")).alias("_new"))
+    same = F.struct(F.col("doc")[text_column].alias("text"), F.lit(0).alias("n"))
+    result = rows.select("doc.*", F.when(F.col("new").isNull(), same).otherwise(F.get(made, F.lit(0))).alias("_new"))
     return result.withColumns(
         {text_column: F.col("_new.text"), "n_replaced": F.greatest("_new.n", F.lit(0)).cast("long")}
     ).drop("_new")
