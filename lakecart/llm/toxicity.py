@@ -24,7 +24,8 @@ from lakecart.llm.texts import use_small_batches
 
 #: Buckets of the classifier's hashed words.
 BUCKETS = 2**18
-#: Word lists of this many words, so many of them.
+#: The strongest words go to so many lists of this many words. Each further list holds as many
+#: words as all before it, so few lists, and few ways to vote, are enough for any number of words.
 LIST_WORDS, LISTS = 4, 12
 #: A list's words occur in this many toxic training texts at least.
 LEAST_TEXTS = 3
@@ -41,7 +42,7 @@ STEM = 5
 
 
 class Model(NamedTuple):
-    """What scoring needs; its size is fixed by the parameters above."""
+    """What scoring needs; the lists' words are from the training sample, so its size is bounded."""
 
     lists: tuple[frozenset[str], ...]
     weights: np.ndarray
@@ -81,7 +82,7 @@ def choose_lists(texts: list[set[str]], toxic: np.ndarray) -> tuple[frozenset[st
     without a chosen word from the clean ones. That passes over words which merely
     stand beside insults, as in copies of one text. A word's strength is the lower
     end of its log-odds, weighted by the texts it explains; neighbours in strength go
-    to different lists.
+    to different lists. Words are taken as long as any is strong enough.
     """
     clean: Counter[str] = Counter()
     for words, label in zip(texts, toxic.tolist(), strict=True):
@@ -97,17 +98,25 @@ def choose_lists(texts: list[set[str]], toxic: np.ndarray) -> tuple[frozenset[st
         return low * left[word]
 
     chosen: list[str] = []
-    while len(chosen) < LISTS * LIST_WORDS:
-        fit = [word for word, n in left.items() if n >= LEAST_TEXTS]
-        best = max(fit, key=lambda word: (strength(word), word), default=None)
-        if best is None or strength(best) <= 0:
+    fit = list(left)
+    while True:
+        # Words only get weaker, so those that fail once are never looked at again.
+        strengths = {word: strength(word) for word in fit if left[word] >= LEAST_TEXTS}
+        fit = [word for word, value in strengths.items() if value > 0]
+        if not fit:
             break
+        best = max(fit, key=lambda word: (strengths[word], word))
         chosen.append(best)
         for words in open_texts:
             if best in words:
                 left.subtract(words)
         open_texts = [words for words in open_texts if best not in words]
-    return tuple(frozenset(chosen[i::LISTS]) for i in range(min(LISTS, len(chosen))))
+    end = LISTS * LIST_WORDS
+    lists = [frozenset(chosen[i:end:LISTS]) for i in range(min(LISTS, len(chosen)))]
+    while end < len(chosen):
+        lists.append(frozenset(chosen[end : 2 * end]))
+        end *= 2
+    return tuple(lists)
 
 
 def fit_label_model(seen: np.ndarray, counts: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -219,6 +228,8 @@ def train(
         np.add.at(known, (own, toxic), 1)
         seen = np.array([[int(vote) for vote in row] for row in places])
         target = fit_label_model(seen, patterns["count"].to_numpy(dtype=float), known)[own]
+        # Where all voters abstain, only the known label tells anything about the text.
+        target = np.where(seen[own].any(axis=1), target, toxic)
     return Model(lists, *fit_classifier(buckets, target))
 
 
