@@ -3,7 +3,8 @@
 A text starts a worklist of layers. Each layer is scanned for secrets and then
 unwrapped: percent escapes and Unicode escapes are resolved in place, base64 runs
 are decoded, and compressed data is unpacked. What comes out is a new layer, until
-none is new. Every layer knows which span of the text each of its characters came
+none is new. Unpacked data may be of any size: it comes in pieces, one layer each, and a
+piece is done with before the next is unpacked. Every layer knows which span of the text each of its characters came
 from, so findings always name spans of the text itself.
 """
 
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 import binascii
 import bz2
+import hashlib
 import lzma
 import re
 import zlib
@@ -24,7 +26,6 @@ from pyspark.sql import functions as F
 from lakecart.llm.texts import use_small_batches
 
 #: Kinds of findings with their patterns, the group to measure and its least length.
-#: "unread" marks packed data that is too large to unpack.
 KINDS = {
     "assign": (
         re.compile(
@@ -37,7 +38,7 @@ KINDS = {
     "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 18),
     "hex": (re.compile(r"[0-9a-f]{16,}"), 0, 16),
 }
-ORDER = {kind: i for i, kind in enumerate([*KINDS, "unread"])}
+ORDER = {kind: i for i, kind in enumerate(KINDS)}
 
 #: Percent escapes, and the escapes \xHH, \uHHHH, \u{H...}, \UHHHHHHHH and &#xH...; of characters.
 ESCAPE = re.compile(
@@ -48,17 +49,23 @@ ESCAPE = re.compile(
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{22,}(?:(?<=[A-Za-z0-9+/_-]{60})\r?\n[A-Za-z0-9+/_-]+)*")
 #: First bytes of gzip, bzip2, xz and zlib data.
 PACKED = re.compile(r"\x1f\x8b\x08|BZh[1-9]1AY&SY|\xfd7zXZ\x00|^\x78[\x01\x5e\x9c\xda]")
-#: Unpacked data of more bytes is reported as "unread" instead of scanned.
-MOST_UNPACKED = 64 * 2**20
+#: Unpacked data is scanned in pieces of about so many bytes, cut at line ends. A longer line stays whole.
+PIECE = 64 * 2**20
+#: A line that a base64 run may continue after.
+WRAPPED = re.compile(rb"[A-Za-z0-9+/_-]{60}\r?\Z")
 
 Spans = Callable[[int, int], tuple[int, int]]
 
 
 class Layer(NamedTuple):
-    """A text to scan; ``origin`` maps a span of it to a span of the document."""
+    """A text to scan; ``origin`` maps a span of it to a span of the document.
+
+    ``more`` unpacks what follows a piece, for packed data that begins in it and ends later.
+    """
 
     text: str
     origin: Spans
+    more: Callable[[], Iterator[bytes]] = lambda: iter(())
 
 
 def _resolve_escapes(layer: Layer) -> Iterator[Layer]:
@@ -112,24 +119,95 @@ def _decode_base64(layer: Layer) -> Iterator[Layer]:
             yield Layer(data.decode("latin-1"), origin)
 
 
-def _unpack(layer: Layer) -> Iterator[Layer | tuple[int, int]]:
-    """Unpacked data, one character per byte, or the span of data too large to unpack."""
+def _inflate(magic: str, packed: Iterator[bytes]) -> Iterator[bytes]:
+    """Unpack data in small steps; damaged data raises an error."""
+    step = min(PIECE, 2**20)
+    if magic.startswith(("BZh", "\xfd")):
+        unpacker = bz2.BZ2Decompressor() if magic.startswith("BZh") else lzma.LZMADecompressor()
+        for part in packed:
+            yield unpacker.decompress(part, step)
+            while not unpacker.eof and not unpacker.needs_input:
+                yield unpacker.decompress(b"", step)
+            if unpacker.eof:
+                return
+    else:
+        unpacker = zlib.decompressobj(47)
+        for part in packed:
+            data = unpacker.decompress(part, step)
+            yield data
+            while not unpacker.eof and (data or unpacker.unconsumed_tail):
+                data = unpacker.decompress(unpacker.unconsumed_tail, step)
+                yield data
+            if unpacker.eof:
+                return
+
+
+def _line_end(data: bytes) -> int:
+    """Where the last line ends that nothing after it belongs to; 0 if there is none."""
+    at = data.rfind(b"\n")
+    while at >= 0 and WRAPPED.search(data, max(0, at - 61), at):
+        at = data.rfind(b"\n", 0, at)
+    return at + 1
+
+
+def _pieces(data: Iterator[bytes]) -> Iterator[bytes]:
+    """Join unpacked data to pieces that no secret or encoded run crosses.
+
+    Damaged data ends the last piece; if it would be the first one, there is none.
+    """
+    held, size, least, first = [], 0, PIECE, True
+    try:
+        for part in data:
+            held.append(part)
+            size += len(part)
+            if size > least:
+                whole = b"".join(held)
+                end = _line_end(whole)
+                if end:
+                    yield whole[:end]
+                    first = False
+                held, size = [whole[end:]], len(whole) - end
+                # Without a line end the piece doubles before the next look.
+                least = max(PIECE, 2 * size)
+    except (OSError, EOFError, lzma.LZMAError, zlib.error):
+        if first:
+            return
+    yield b"".join(held)
+
+
+def _skip(data: Iterator[bytes], n: int) -> Iterator[bytes]:
+    """The data after its first ``n`` bytes."""
+    for part in data:
+        if n < len(part):
+            yield part[n:]
+        n = max(0, n - len(part))
+
+
+def _unpack(layer: Layer) -> Iterator[Layer]:
+    """Unpacked data in pieces, one character per byte."""
     for magic in PACKED.finditer(layer.text):
-        packed = layer.text[magic.start() :].encode("latin-1", "replace")
         span = layer.origin(magic.start(), len(layer.text))
-        try:
-            if magic[0].startswith("BZh"):
-                data = bz2.BZ2Decompressor().decompress(packed, MOST_UNPACKED + 1)
-            elif magic[0].startswith("\xfd"):
-                data = lzma.LZMADecompressor().decompress(packed, MOST_UNPACKED + 1)
-            else:
-                data = zlib.decompressobj(47).decompress(packed, MOST_UNPACKED + 1)
-        except (OSError, EOFError, lzma.LZMAError, zlib.error):
-            continue
-        if len(data) > MOST_UNPACKED:
-            yield span
-        else:
-            yield Layer(data.decode("latin-1"), lambda a, b, span=span: span)
+
+        def unpacked(start=magic.start(), kind=magic[0]) -> Iterator[bytes]:
+            def packed() -> Iterator[bytes]:
+                yield layer.text[start:].encode("latin-1", "replace")
+                yield from layer.more()
+
+            return _inflate(kind, packed())
+
+        done = 0
+        for piece in _pieces(unpacked()):
+            done += len(piece)
+            yield Layer(
+                piece.decode("latin-1"),
+                lambda a, b, span=span: span,
+                lambda done=done, unpacked=unpacked: _skip(unpacked(), done),
+            )
+
+
+def _unwrap(layer: Layer) -> Iterator[Layer]:
+    for unwrap in (_resolve_escapes, _decode_base64, _unpack):
+        yield from unwrap(layer)
 
 
 def _scan(layer: Layer) -> Iterator[tuple[int, int, str]]:
@@ -149,21 +227,22 @@ def find_secrets(text: str | None) -> tuple[list, list]:
     def in_order(found):
         return sorted(set(found), key=lambda span: (span[0], ORDER[span[2]], span[1]))
 
-    todo = [Layer(text or "", lambda a, b: (a, b))]
-    base = list(_scan(todo[0]))
-    found, seen = list(base), set()
+    whole = Layer(text or "", lambda a, b: (a, b))
+    base = list(_scan(whole))
+    found, seen = set(base), set()
+    # Each layer's inner layers are made one by one, so few are in memory at once.
+    todo = [_unwrap(whole)]
     while todo:
-        layer = todo.pop()
-        for unwrap in (_resolve_escapes, _decode_base64, _unpack):
-            for inner in unwrap(layer):
-                if not isinstance(inner, Layer):
-                    found.append((*inner, "unread"))
-                    continue
-                place = (inner.text, inner.origin(0, len(inner.text)) if inner.text else None)
-                if inner.text and place not in seen:
-                    seen.add(place)
-                    found.extend(_scan(inner))
-                    todo.append(inner)
+        inner = next(todo[-1], None)
+        if inner is None:
+            todo.pop()
+        elif inner.text:
+            digest = hashlib.blake2b(inner.text.encode("utf-8", "surrogatepass"), digest_size=16).digest()
+            place = (digest, inner.origin(0, len(inner.text)))
+            if place not in seen:
+                seen.add(place)
+                found.update(_scan(inner))
+                todo.append(_unwrap(inner))
     return in_order(base), in_order(found)
 
 
