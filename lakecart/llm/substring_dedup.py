@@ -1,7 +1,7 @@
 """Removal of long passages that occur more than once in a corpus.
 
-Documents are parsed against the corpus as a relative Lempel-Ziv coder parses a
-text against a reference:
+Documents are cut into blocks, and the corpus is searched for equal ones by counting
+their hashes:
 
 1. *Reference blocks.* Every text is cut where its own words say so: each window
    of ``window`` words picks the run of ``ANCHOR_WORDS`` words with the smallest
