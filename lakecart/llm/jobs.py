@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from lakecart.llm import (
     byte_bpe,
     decontamination,
+    lexical_search,
+    periodic_runs,
     perplexity,
+    piece_bpe,
     private_data,
     repetition,
     secret_scan,
@@ -25,8 +28,8 @@ from lakecart.llm import (
     toxicity,
 )
 
-#: Rank file of the vocabulary that documents are encoded with.
-VOCABULARY = "byte_bpe_50k.tiktoken"
+#: Rank file of the vocabulary that documents are encoded with, and the model file of the other one.
+VOCABULARY, PIECE_MODEL = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 
 #: What tidying replaces, by pattern.
 TIDY = {
@@ -40,10 +43,10 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def rank_file(tokenizer_dir: str | None = None) -> bytes:
-    """Content of the vocabulary's rank file; TOKENIZER_DIR names the default folder."""
+def rank_file(tokenizer_dir: str | None = None, name: str = VOCABULARY) -> bytes:
+    """Content of a vocabulary's file; TOKENIZER_DIR names the default folder."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    with open(os.path.join(folder, VOCABULARY), "rb") as file:
+    with open(os.path.join(folder, name), "rb") as file:
         return file.read()
 
 
@@ -190,3 +193,42 @@ def text_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return perplexity.judge_quality(
         _table(spark, data_dir, "documents"), labels.where("quality = 1").select("doc_id")
     )
+
+
+def ranked_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item's words best."""
+    return lexical_search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def periodic_runs_summary(docs: DataFrame) -> DataFrame:
+    """Periodic runs of each document: their number, the longest one, and digests of all and of the rest."""
+    found = periodic_runs.collapse_runs(docs.select("doc_id", "text")).select("doc_id", "runs.*")
+    # The longest run; of equals the first one, and of these the one with the shortest period.
+    longest = F.array_max(
+        F.transform("found", lambda r: F.struct(r["length"], (-r["start"]).alias("s"), (-r["period"]).alias("p")))
+    )
+    lines = F.transform("found", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("found").cast("long").alias("n_runs"),
+        (-F.col("longest.s")).alias("start"),
+        "longest.length",
+        (-F.col("longest.p")).alias("period"),
+        F.expr("1000 * longest.length div -longest.p").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
+
+
+def piece_ids_job(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pieces of each document, the bytes that they stand for, and digests of ids and decoded text."""
+    model = rank_file(tokenizer_dir, PIECE_MODEL)
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = piece_bpe.add_pieces(docs, model).select("doc_id", "pieces.*")
+    return piece_bpe.add_text_of_pieces(encoded, model).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.element_at("offsets", -1).cast("long").alias("n_bytes"),
+    )
