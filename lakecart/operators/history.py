@@ -5,7 +5,8 @@ A change table holds the data columns plus ``_version``, ``_changed_at``,
 at -1 and the new row at +1. The table as of version v is the bag of data
 rows whose signs, summed over versions up to v, are positive, each repeated
 that many times. Signed rows need no key, so one history serves merges on
-any key.
+any key. A version that changed nothing is recorded by one row without data
+whose sign is 0.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 META_COLUMNS = ["_version", "_changed_at", "_operation", "_sign"]
 
+
 class VersionNotAvailable(LookupError):
     """The requested version or time is not covered by the retained history."""
 
@@ -37,19 +39,41 @@ def stamp_changes(changes: DataFrame, version: int, changed_at: datetime, operat
     )
 
 
-def version_bounds(changes: DataFrame) -> tuple[int | None, int | None]:
-    row = changes.agg(F.min("_version").alias("lo"), F.max("_version").alias("hi")).first()
-    return row["lo"], row["hi"]
+def recorded_versions(changes: DataFrame) -> list[int]:
+    """The versions that can be read, in order."""
+    return sorted(row[0] for row in changes.select("_version").distinct().collect())
+
+
+def require_version(changes: DataFrame, version: int) -> None:
+    """Fail if ``version`` was never recorded or was folded away."""
+    known = recorded_versions(changes)
+    if version not in known:
+        raise VersionNotAvailable(f"version {version} is not in the retained history {known}")
 
 
 def as_of_version(changes: DataFrame, version: int) -> DataFrame:
-    """The table's rows at ``version``; an error outside the retained range."""
-    lo, hi = version_bounds(changes)
-    if lo is None or version < lo or version > hi:
-        raise VersionNotAvailable(f"version {version} is not in the retained history [{lo}, {hi}]")
+    """The table's rows at ``version``; an error if it isn't recorded."""
+    require_version(changes, version)
     return _fold(changes.filter(F.col("_version") <= F.lit(version)))
 
 
+def difference(changes: DataFrame, version: int) -> DataFrame:
+    """Signed data rows that turn the latest version back into ``version``.
+
+    They undo the later versions, so only those are read, and rows that later
+    versions added and removed again cancel out.
+    """
+    require_version(changes, version)
+    cols = data_columns(changes)
+    undone = changes.filter(F.col("_version") > version).groupBy(*cols).agg((-F.sum("_sign")).alias("_n"))
+    copies = F.explode(F.sequence(F.lit(1), F.abs("_n").cast("int")))
+    return (
+        undone.filter(F.col("_n") != 0)
+        .withColumn("_copy", copies)
+        .select(*cols, F.signum("_n").cast("int").alias("_sign"))
+    )
+
+
 def _fold(changes: DataFrame) -> DataFrame:
     """The data rows that the signed changes leave.
 
@@ -57,6 +81,7 @@ def _fold(changes: DataFrame) -> DataFrame:
     however often they repeat.
     """
     cols = data_columns(changes)
+    changes = changes.filter(F.col("_sign") != 0)
     removed = changes.filter(F.col("_sign") < 0).select(*[F.col(c).alias(f"_removed_{c}") for c in cols]).distinct()
     same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_removed_{c}")) for c in cols])
     untouched = changes.join(removed, same, "left_anti").select(*cols)
@@ -82,13 +107,14 @@ def as_of_timestamp(changes: DataFrame, ts: datetime) -> DataFrame:
 
 
 def change_history(changes: DataFrame) -> DataFrame:
-    """One row per recorded version: time, operation, rows added and removed."""
+    """One row per version that changed something: time, operation, rows added and removed."""
     return (
         changes.groupBy("_version", "_changed_at", "_operation")
         .agg(
             F.count_if(F.col("_sign") == 1).alias("rows_added"),
             F.count_if(F.col("_sign") == -1).alias("rows_removed"),
         )
+        .filter("rows_added + rows_removed > 0")
         .select(
             F.col("_version").alias("version"),
             F.col("_changed_at").alias("changed_at"),

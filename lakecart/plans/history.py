@@ -64,16 +64,20 @@ def read_manifest(manifest: DataFrame) -> list[Batch]:
 
 def recorded_versions(spark: SparkSession, change_table: str) -> list[int]:
     """Versions present in the change table (partition values only)."""
-    if not table_exists(spark, change_table):
-        return []
-    rows = spark.table(change_table).select("_version").distinct().collect()
-    return sorted(int(r._version) for r in rows)
+    return H.recorded_versions(spark.table(change_table)) if table_exists(spark, change_table) else []
+
 
+def _write_version(changes: DataFrame, change_table: str, version: int, changed_at: datetime, operation: str) -> None:
+    """Write one version's signed rows, replacing that version's partition only.
 
-def _write_version(changes: DataFrame, change_table: str, version: int) -> None:
-    """Write one version's change rows, replacing that version's partition only."""
+    A version without changes gets one row without data and with sign 0, so it can be read, too.
+    """
     spark = changes.sparkSession
-    ordered = changes.select(*CHANGE_COLUMNS)
+    if changes.isEmpty():
+        changes = spark.range(1).select(
+            *(F.lit(None).cast(changes.schema[c].dataType).alias(c) for c in EVENT_COLUMNS), F.lit(0).alias("_sign")
+        )
+    ordered = H.stamp_changes(changes, version, changed_at, operation).select(*CHANGE_COLUMNS)
     if not table_exists(spark, change_table):
         replace_table(ordered, change_table, ["_version"])
         return
@@ -121,9 +125,8 @@ def replay_batches(
     first, rest = batches[0], list(batches[1:])
     if first.number not in done:
         replace_table(_dated(base), current_table, ["event_date"])
-        v0 = H.stamp_changes(base.select(*EVENT_COLUMNS).withColumn("_sign", F.lit(1)),
-                             first.number, first.landed_at, "WRITE")
-        _write_version(v0, change_table, first.number)
+        v0 = base.select(*EVENT_COLUMNS).withColumn("_sign", F.lit(1))
+        _write_version(v0, change_table, first.number, first.landed_at, "WRITE")
         done.add(first.number)
     else:
         last = max(done)
@@ -143,9 +146,9 @@ def replay_batches(
         plan = plan_upsert(current, source, keys, materialize=lambda d: d.checkpoint(eager=True),
                            probe_target=True)
         merged = _dated(plan.merged).checkpoint(eager=True)
-        changes = H.stamp_changes(plan.changes, batch.number, batch.landed_at, "MERGE").checkpoint(eager=True)
+        changes = plan.changes.checkpoint(eager=True)
         overwrite_partitions(merged, current_table)
-        _write_version(changes, change_table, batch.number)
+        _write_version(changes, change_table, batch.number, batch.landed_at, "MERGE")
         done.add(batch.number)
         if stop_after is not None and batch.number >= stop_after:
             break
@@ -337,7 +340,7 @@ def replay_update_batches_job(spark: SparkSession, data_dir: str) -> DataFrame:
     base, updates = typed_inputs(spark, data_dir)
     manifest = read_manifest(read_shop_table(spark, data_dir, "load_batches"))
     spark.sql(f"DROP TABLE IF EXISTS {CHANGE_TABLE}")
-    return replay_batches(base, updates, manifest, CHANGE_TABLE).select(*CHANGE_COLUMNS)
+    return replay_batches(base, updates, manifest, CHANGE_TABLE).where("_sign != 0").select(*CHANGE_COLUMNS)
 
 
 def as_of_version_job(
@@ -370,3 +373,42 @@ def retain_history_job(
     now = manifest[-1].landed_at
     retained = H.retain(changes, now, RETENTION_HOURS)
     return replace_table(retained.select(*CHANGE_COLUMNS), CHANGE_TABLE, ["_version"]).select(*CHANGE_COLUMNS)
+
+
+def restore_version(
+    spark: SparkSession,
+    to: int | datetime,
+    change_table: str = CHANGE_TABLE,
+    event_table: str = EVENT_TABLE,
+    at: datetime | None = None,
+) -> DataFrame:
+    """Put the event table back to a recorded version, or to a time, and rebuild silver and gold.
+
+    The restore is a version of its own: the signed rows that undo all later ones, so
+    every earlier version stays readable and the restore can itself be undone. It is
+    recorded before the event table is written. If a run stops in between, the next
+    one restores the same rows again. Returns the product performance gold table. A
+    version that isn't recorded is an error, and then no table is changed.
+    """
+    use_utc(spark)
+    checkpoint_dir(spark)
+    changes = spark.table(change_table)
+    version = to if isinstance(to, int) else H.version_at(changes, to)
+    undone = H.difference(changes, version).checkpoint()
+    number = recorded_versions(spark, change_table)[-1] + 1
+    _write_version(undone, change_table, number, at or datetime.now(timezone.utc), "RESTORE")
+    restored = H.as_of_version(spark.table(change_table), version)
+    events = replace_table(_dated(restored), f"{change_table}_current", ["event_date"]).select(*EVENT_COLUMNS)
+    events = replace_table(events, event_table)
+    silver = replace_table(strict_rules(events), STRICT.silver, ["event_date"])
+    return replace_table(product_performance(silver), STRICT.gold)
+
+
+def restore_version_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product performance after the replayed event table was put back to version 3."""
+    replay_update_batches_job(spark, data_dir)
+    return restore_version(spark, AS_OF_VERSION)
+
+
+# Product performance over strict silver rows of version 3.
+RESTORE_VERSION_SQL = performance_sql(strict_rules_sql(AS_OF_VERSION_SQL), "product_id")

@@ -131,6 +131,33 @@ def test_resume_after_stop_repeats_nothing(spark, replayed):
     assert full == resumed
 
 
+def test_restore_is_a_version_of_its_own(spark, replayed):
+    data_dir, changes, versions, manifest = replayed
+    assert_same_rows(P.restore_version_job(spark, data_dir), data_dir, P.RESTORE_VERSION_SQL)
+    assert _bag(spark.table(P.EVENT_TABLE)) == Counter(versions[3])
+    # Undo the restore, by time, then restore the latest version, which changes nothing.
+    P.restore_version(spark, manifest[-1].landed_at)
+    P.restore_version(spark, 9)
+    restored = spark.table(P.CHANGE_TABLE)
+    assert P.recorded_versions(spark, P.CHANGE_TABLE) == list(range(11))
+    for v, same in {**{v: v for v in range(8)}, 8: 3, 9: 7, 10: 7}.items():
+        assert _bag(H.as_of_version(restored, v)) == Counter(versions[same]), v
+    assert _bag(spark.table(P.EVENT_TABLE)) == Counter(versions[7])
+    log = {row.version: row.operation for row in H.change_history(restored).collect()}
+    assert log[8] == log[9] == "RESTORE" and 10 not in log
+    P.replay_update_batches_job(spark, data_dir)
+
+
+def test_a_version_that_was_never_recorded_is_an_error(spark, replayed):
+    some = spark.table(P.CHANGE_TABLE).where("_version IN (0, 5)")
+    with pytest.raises(H.VersionNotAvailable):
+        H.as_of_version(some, 3)
+    events = spark.table(P.CHANGE_TABLE).inputFiles()
+    with pytest.raises(H.VersionNotAvailable):
+        P.restore_version(spark, 77)
+    assert sorted(spark.table(P.CHANGE_TABLE).inputFiles()) == sorted(events)
+
+
 def test_retention_keeps_later_reads(spark, replayed):
     data_dir, changes, versions, manifest = replayed
     retained = P.retain_history_job(spark, data_dir)
