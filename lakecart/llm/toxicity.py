@@ -4,7 +4,8 @@ Many simple voters look at each text: small word lists and writing patterns. A
 generative label model estimates, from how they vote together over the corpus, how
 accurate each voter is and how strongly pairs of voters repeat each other. Its
 posterior labels train a linear classifier on hashed words, which then scores every
-text. Known labels serve to find the lists' words and to start the label model.
+text. Known labels serve to find the lists' words, to start the label model and to set
+the classifier's constant, so that a score of 0.5 parts toxic from clean texts best.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ BUCKETS = 2**18
 #: The strongest words go to so many lists of this many words. Each further list holds as many
 #: words as all before it, so few lists, and few ways to vote, are enough for any number of words.
 LIST_WORDS, LISTS = 4, 12
+#: Parts of the training texts, each of which is scored by a classifier trained on the others.
+FOLDS = 3
 #: A list's words occur in this many toxic training texts at least.
 LEAST_TEXTS = 3
 
@@ -175,6 +178,30 @@ def fit_classifier(rows: list[np.ndarray], target: np.ndarray) -> tuple[np.ndarr
     return weights[:BUCKETS], float(weights[BUCKETS])
 
 
+def best_cut(rows: list[np.ndarray], target: np.ndarray, toxic: np.ndarray) -> float:
+    """The log-odds at which the classifier's scores of texts that it hasn't seen best tell the known labels apart.
+
+    There the share of toxic texts above the cut is highest, less the share of clean
+    ones above it. Labels of one kind only give no cut, so it stays at 0.
+    """
+    if not 0 < toxic.sum() < len(toxic):
+        return 0.0
+    fold = np.random.default_rng(1).integers(FOLDS, size=len(rows))
+    odds = np.zeros(len(rows))
+    for part in range(FOLDS):
+        seen = np.flatnonzero(fold != part)
+        weights, bias = fit_classifier([rows[i] for i in seen], target[seen])
+        for i in np.flatnonzero(fold == part):
+            odds[i] = weights[rows[i]].sum() + bias
+    order = np.argsort(-odds, kind="stable")
+    caught, hit = np.cumsum(toxic[order] == 1), np.cumsum(toxic[order] == 0)
+    gain = caught / caught[-1] - hit / hit[-1]
+    # Only places between different scores can be cuts; the cut lies in the middle.
+    above, below = odds[order][:-1], odds[order][1:]
+    at = int(np.argmax(np.where(above > below, gain[:-1], -1.0)))
+    return float((above[at] + below[at]) / 2)
+
+
 def train(
     docs: DataFrame,
     labels: DataFrame,
@@ -230,7 +257,8 @@ def train(
         target = fit_label_model(seen, patterns["count"].to_numpy(dtype=float), known)[own]
         # Where all voters abstain, only the known label tells anything about the text.
         target = np.where(seen[own].any(axis=1), target, toxic)
-    return Model(lists, *fit_classifier(buckets, target))
+    weights, bias = fit_classifier(buckets, target)
+    return Model(lists, weights, bias - best_cut(buckets, target, toxic))
 
 
 def add_toxicity(

@@ -26,3 +26,14 @@ def test_labels_count_where_no_voter_fires(spark):
     assert not model.lists
     scores = toxicity.add_toxicity(docs, model).collect()
     assert min(row.toxicity for row in scores if row.toxic) > max(row.toxicity for row in scores if not row.toxic)
+
+
+def test_cut_parts_labels_that_training_has_not_seen():
+    # Half of the toxic texts have a strong word, the others a weaker one that some clean texts share.
+    rows = [np.array([1, 2])] * 60 + [np.array([1, 3])] * 60 + [np.array([1, 3])] * 6 + [np.array([1])] * 900
+    toxic = np.array([1] * 120 + [0] * 906)
+    target = np.where(np.arange(1026) < 60, 1.0, toxic * 0.4)
+    cut = toxicity.best_cut(rows, target, toxic)
+    weights, bias = toxicity.fit_classifier(rows, target)
+    assert cut < 0 and weights[[1, 3]].sum() + bias > cut > weights[1] + bias
+    assert toxicity.best_cut(rows, target, np.zeros(1026)) == toxicity.best_cut([], target[:0], toxic[:0]) == 0
