@@ -31,9 +31,9 @@ from lakecart.llm import (
 #: Rank file of the vocabulary that documents are encoded with, and the model file of the other one.
 VOCABULARY, PIECE_MODEL = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 
-#: What tidying replaces, by pattern.
+#: What tidying replaces, by pattern. An address begins where no such character comes before, so a run is tried once.
 TIDY = {
-    r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+": "[address]",
+    r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+": "[address]",
     r"\d{9,}": "[number]",
     r"([!?*$%&#|])\1+": r"\1",
 }
@@ -100,15 +100,17 @@ def tidy_recount_job(
     Tidying masks mail addresses and long numbers and shortens runs of one mark.
     ``chars_encoded`` tells how much text the edits made to be encoded again.
     """
+    ranks = rank_file(tokenizer_dir)
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    edited = token_recount.add_pattern_edits(docs, TIDY)
-    return token_recount.recount_after_edits(edited, rank_file(tokenizer_dir)).select(
+    counted = token_recount.add_leaves(docs, ranks)
+    edited = token_recount.add_pattern_edits(counted, TIDY)
+    return token_recount.recount_after_edits(edited, ranks).select(
         "doc_id",
-        "recount.n_tokens",
+        F.aggregate("leaves", F.lit(0).cast("long"), lambda n, leaf: n + leaf["tokens"]).alias("n_tokens"),
         F.size("edits").cast("long").alias("n_edits"),
-        "recount.n_tokens_after",
+        F.col("recount.n_tokens").alias("n_tokens_after"),
         "recount.chars_encoded",
-        F.sha2("recount.text_after", 256).alias("text_sha256"),
+        F.sha2("recount.text", 256).alias("text_sha256"),
     )
 
 

@@ -2,13 +2,17 @@
 
 A document's pre-tokens (the pieces that its vocabulary encodes separately) are
 grouped into leaves, and a segment tree over the leaves sums their characters and
-tokens. An edit encodes only the leaves that it touches, plus the text around them
-that can change how the pieces are cut, and updates the sums above.
+tokens. Edits encode only the leaves that they touch, plus the text around them
+that can change how the pieces are cut, and update the sums above. All edits of a text
+are taken together, so a leaf is encoded once however many of them it has. The leaves
+are kept beside the document, so later edits start from them.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -17,20 +21,31 @@ from pyspark.sql import functions as F
 from lakecart.llm.byte_bpe import PATTERN, Transducer, transducer
 from lakecart.llm.texts import use_small_batches
 
-#: Pieces of a leaf in a new tree.
+#: Pieces of a leaf.
 LEAF_PIECES = 64
 #: A piece depends on the text up to two characters beyond its end.
 LOOKAHEAD = 2
 
+Leaf = tuple[int, int]
+
+
+class Edit(NamedTuple):
+    """Replace text[start:end] by ``new``."""
+
+    start: int
+    end: int
+    new: str
+
 
 class CountTree:
     """Characters and tokens of a text's leaves, with their sums in a segment tree.
 
     ``sums`` is a heap: the children of node i are 2 * i and 2 * i + 1, and the leaves
-    take its second half. An edit may leave a leaf empty or make it larger.
+    take its second half. Leaves may be empty.
     """
 
-    def __init__(self, leaves: list[tuple[int, int]]):
+    def __init__(self, leaves: list[Leaf]):
+        self.size = len(leaves)
         self.width = 1 << max(0, len(leaves) - 1).bit_length()
         self.sums = [(0, 0)] * self.width + leaves + [(0, 0)] * (self.width - len(leaves))
         for node in range(self.width - 1, 0, -1):
@@ -44,6 +59,10 @@ class CountTree:
     def tokens(self) -> int:
         return self.sums[1][1]
 
+    @property
+    def leaves(self) -> list[Leaf]:
+        return self.sums[self.width : self.width + self.size]
+
     def leaf_at(self, place: int) -> tuple[int, int]:
         """The leaf that holds a character, or the last one with text, and where it begins."""
         node, begin = 1, 0
@@ -55,58 +74,73 @@ class CountTree:
                 node += 1
         return node - self.width, begin
 
-    def put(self, leaf: int, size: tuple[int, int]) -> None:
-        """Change a leaf and the sums above it."""
-        node = leaf + self.width
-        self.sums[node] = size
-        while node > 1:
-            node //= 2
-            self._add_up(node)
-
-
-def build_tree(text: str, machine: Transducer) -> CountTree:
-    """Count a whole text once."""
-    pieces = machine.split.findall(text)
-    leaves = []
-    for i in range(0, len(pieces), LEAF_PIECES):
-        some = pieces[i : i + LEAF_PIECES]
-        leaves.append((sum(map(len, some)), sum(len(machine.pieces[piece]) for piece in some)))
-    return CountTree(leaves)
-
-
-def apply_edit(
-    text: str, tree: CountTree, start: int, end: int, new: str, machine: Transducer
-) -> tuple[str, int]:
-    """Replace text[start:end] and bring the tree up to date; the new text and the characters encoded."""
-    first, begin = tree.leaf_at(start)
-    # A piece that ends just before the edit may be cut otherwise now.
-    while first and start - begin < LOOKAHEAD + 1:
-        first, begin = tree.leaf_at(begin - 1)
-    # Cutting always restarts at a piece's end, but the piece before it must stand.
-    if first:
-        first, begin = tree.leaf_at(begin - 1)
-    edited = text[:start] + new + text[end:]
-    shift = len(new) - (end - start)
-
-    last, at = first, begin
-    old_end = begin + tree.sums[tree.width + first][0]
-    chars = tokens = 0
-    while True:
-        # Go on until a piece ends where an old leaf ended, beyond the edit.
-        while at < old_end + shift or at < start + len(new):
-            piece = machine.split.match(edited, at)[0]
-            at += len(piece)
-            chars += len(piece)
-            tokens += len(machine.pieces[piece])
-        while last + 1 < tree.width and old_end + shift < at:
-            last += 1
-            old_end += tree.sums[tree.width + last][0]
-        if at == old_end + shift and old_end >= end or at == len(edited):
-            break
-    tree.put(first, (chars, tokens))
-    for leaf in range(first + 1, last + 1 if at < len(edited) else tree.width):
-        tree.put(leaf, (0, 0))
-    return edited, chars
+    def replace(self, parts: list[tuple[int, int, list[Leaf]]]) -> CountTree:
+        """Put new leaves in the place of those from a first to a last one, for each part in order.
+
+        Where they fit, only the sums above them change; otherwise a new tree is made.
+        """
+        if all(len(new) <= last - first for first, last, new in parts):
+            for first, last, new in parts:
+                leaves = new + [(0, 0)] * (last - first - len(new))
+                begin, end = first + self.width, last + self.width
+                self.sums[begin:end] = leaves
+                while begin > 1:
+                    begin, end = begin // 2, (end + 1) // 2
+                    for node in range(begin, end):
+                        self._add_up(node)
+            return self
+        old, leaves, done = self.leaves, [], 0
+        for first, last, new in parts:
+            leaves += old[done:first] + new
+            done = last
+        return CountTree([leaf for leaf in leaves + old[done:] if leaf[0]])
+
+
+def make_leaves(pieces: list[str], machine: Transducer) -> list[Leaf]:
+    """Encode pieces and group them into leaves."""
+    groups = (pieces[i : i + LEAF_PIECES] for i in range(0, len(pieces), LEAF_PIECES))
+    return [(sum(map(len, some)), sum(len(machine.pieces[piece]) for piece in some)) for some in groups]
+
+
+def apply_edits(text: str, tree: CountTree, edits: Iterable[Edit], machine: Transducer) -> tuple[str, CountTree, int]:
+    """Make all edits; the new text, its tree, and how many characters were encoded.
+
+    Edits name places in the text as it was and must not overlap. Those at one place keep their order.
+    """
+    edits = sorted(edits, key=lambda edit: edit[:2])
+    parts, done = [], 0
+    for edit in edits:
+        parts += text[done : edit.start], edit.new
+        done = edit.end
+    edited = "".join([*parts, text[done:]])
+
+    changed: list[tuple[int, int, list[Leaf]]] = []
+    encoded = shift = i = 0
+    while i < len(edits):
+        # Cutting can begin anew at each piece's end, and pieces stand that end early enough before the edit.
+        first, begin = tree.leaf_at(edits[i].start - LOOKAHEAD)
+        last, end, at = first, begin, begin + shift
+        pieces: list[str] = []
+        while True:
+            if last < tree.size:
+                end += tree.sums[tree.width + last][0]
+                last += 1
+            to_end = last == tree.size
+            while i < len(edits) and (to_end or edits[i].start < end + LOOKAHEAD):
+                shift += len(edits[i].new) - (edits[i].end - edits[i].start)
+                i += 1
+            if not to_end and max(edits[i - 1].start + 1, edits[i - 1].end) > end:
+                continue
+            goal = len(edited) if to_end else end + shift
+            while at < goal:
+                pieces.append(machine.split.match(edited, at)[0])
+                at += len(pieces[-1])
+            # Where a piece ends with an old leaf, all after it is cut as before.
+            if to_end or at == goal:
+                break
+        changed.append((first, last, make_leaves(pieces, machine)))
+        encoded += sum(map(len, pieces))
+    return edited, tree.replace(changed), encoded
 
 
 def add_pattern_edits(
@@ -135,33 +169,54 @@ def add_pattern_edits(
     return docs.withColumn(name, edits(F.col(text_column)))
 
 
+def add_leaves(docs: DataFrame, rank_file: bytes, text_column: str = "text", name: str = "leaves") -> DataFrame:
+    """Count each whole text once: an array of leaves (chars, tokens), whose tokens add up to the text's.
+
+    NULL and empty texts have no leaves. A column of the new name is replaced.
+    """
+
+    @F.pandas_udf("array<struct<chars:int,tokens:int>>")
+    def count(texts: pd.Series) -> pd.Series:
+        machine = transducer(rank_file, PATTERN)
+        found = (make_leaves(machine.split.findall(text or ""), machine) for text in texts)
+        return pd.Series([[{"chars": a, "tokens": b} for a, b in leaves] for leaves in found])
+
+    use_small_batches(docs.sparkSession)
+    # Marked so that Spark counts once, not again for each later use of the leaves.
+    return docs.withColumn(name, count.asNondeterministic()(F.col(text_column)))
+
+
 def recount_after_edits(
-    docs: DataFrame, rank_file: bytes, edits_column: str = "edits", text_column: str = "text", name: str = "recount"
+    docs: DataFrame,
+    rank_file: bytes,
+    edits_column: str = "edits",
+    leaves_column: str = "leaves",
+    text_column: str = "text",
+    name: str = "recount",
 ) -> DataFrame:
-    """Count each text's tokens before and after its edits.
+    """Bring each text and its token count up to date after edits.
 
-    ``edits_column`` holds an array of structs (start, end, new): replace the code
+    ``leaves_column`` holds the text's leaves from ``add_leaves`` or an earlier recount,
+    and ``edits_column`` an array of structs (start, end, new): replace the code
     points from start to end, exclusive, in the text as it was before all edits.
-    Edits must not overlap. The new column is a struct: ``n_tokens`` before,
-    ``n_tokens_after``, ``text_after``, and ``chars_encoded``, the characters that the
-    edits made to be encoded again. NULL texts count as empty, NULL edits as none.
+    Edits must not overlap. The new column is a struct: ``n_tokens`` of the new
+    text, the new ``text`` and its ``leaves``, and ``chars_encoded``, the characters that
+    the edits made to be encoded. NULL texts count as empty, NULL edits as none.
     A column of the new name is replaced; all rows stay.
     """
 
-    @F.pandas_udf("n_tokens long, n_tokens_after long, chars_encoded long, text_after string")
-    def recount(texts: pd.Series, edits: pd.Series) -> pd.DataFrame:
+    @F.pandas_udf("n_tokens long, chars_encoded long, text string, leaves array<struct<chars:int,tokens:int>>")
+    def recount(texts: pd.Series, leaves: pd.Series, edits: pd.Series) -> pd.DataFrame:
         machine = transducer(rank_file, PATTERN)
         rows = []
-        for text, changes in zip(texts, edits, strict=True):
-            text = text or ""
-            tree = build_tree(text, machine)
-            before, encoded = tree.tokens, 0
-            # From the last to the first, so that the places of the others stay.
-            for edit in sorted(() if changes is None else changes, key=lambda e: -e["start"]):
-                text, chars = apply_edit(text, tree, edit["start"], edit["end"], edit["new"], machine)
-                encoded += chars
-            rows.append((before, tree.tokens, encoded, text))
-        return pd.DataFrame(rows, columns=["n_tokens", "n_tokens_after", "chars_encoded", "text_after"])
+        for text, known, changes in zip(texts, leaves, edits, strict=True):
+            tree = CountTree([(leaf["chars"], leaf["tokens"]) for leaf in (() if known is None else known)])
+            wanted = [Edit(e["start"], e["end"], e["new"]) for e in (() if changes is None else changes)]
+            new_text, tree, encoded = apply_edits(text or "", tree, wanted, machine)
+            own = [{"chars": a, "tokens": b} for a, b in tree.leaves if a]
+            rows.append((tree.tokens, encoded, new_text, own))
+        return pd.DataFrame(rows, columns=["n_tokens", "chars_encoded", "text", "leaves"])
 
     use_small_batches(docs.sparkSession)
-    return docs.withColumn(name, recount(F.col(text_column), F.col(edits_column)))
+    edited = recount.asNondeterministic()(F.col(text_column), F.col(leaves_column), F.col(edits_column))
+    return docs.withColumn(name, edited)
