@@ -100,13 +100,11 @@ def tidy_recount_job(
     Tidying masks mail addresses and long numbers and shortens runs of one mark.
     ``chars_encoded`` tells how much text the edits made to be encoded again.
     """
-    ranks = rank_file(tokenizer_dir)
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    counted = token_recount.add_leaves(docs, ranks)
-    edited = token_recount.add_pattern_edits(counted, TIDY)
-    return token_recount.recount_after_edits(edited, ranks).select(
+    edited = token_recount.add_pattern_edits(docs, TIDY)
+    return token_recount.recount_after_edits(edited, rank_file(tokenizer_dir)).select(
         "doc_id",
-        F.aggregate("leaves", F.lit(0).cast("long"), lambda n, leaf: n + leaf["tokens"]).alias("n_tokens"),
+        F.col("recount.n_tokens_before").alias("n_tokens"),
         F.size("edits").cast("long").alias("n_edits"),
         F.col("recount.n_tokens").alias("n_tokens_after"),
         "recount.chars_encoded",

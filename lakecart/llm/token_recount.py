@@ -190,33 +190,43 @@ def recount_after_edits(
     docs: DataFrame,
     rank_file: bytes,
     edits_column: str = "edits",
-    leaves_column: str = "leaves",
+    leaves_column: str | None = None,
     text_column: str = "text",
     name: str = "recount",
 ) -> DataFrame:
     """Bring each text and its token count up to date after edits.
 
-    ``leaves_column`` holds the text's leaves from ``add_leaves`` or an earlier recount,
-    and ``edits_column`` an array of structs (start, end, new): replace the code
-    points from start to end, exclusive, in the text as it was before all edits.
-    Edits must not overlap. The new column is a struct: ``n_tokens`` of the new
-    text, the new ``text`` and its ``leaves``, and ``chars_encoded``, the characters that
-    the edits made to be encoded. NULL texts count as empty, NULL edits as none.
-    A column of the new name is replaced; all rows stay.
+    ``leaves_column`` holds the texts' leaves from ``add_leaves`` or an earlier recount;
+    without it, each text is counted first. ``edits_column`` holds an array of structs
+    (start, end, new): replace the code points from start to end, exclusive, in the text
+    as it was before all edits. Edits must not overlap. The new column is a struct:
+    ``n_tokens_before``, ``n_tokens`` of the new text, the new ``text`` and its
+    ``leaves``, and ``chars_encoded``, the characters that the edits made to be encoded.
+    NULL texts count as empty, NULL edits as none. A column of the new name is replaced;
+    all rows stay.
     """
 
-    @F.pandas_udf("n_tokens long, chars_encoded long, text string, leaves array<struct<chars:int,tokens:int>>")
-    def recount(texts: pd.Series, leaves: pd.Series, edits: pd.Series) -> pd.DataFrame:
+    @F.pandas_udf(
+        "n_tokens_before long, n_tokens long, chars_encoded long, text string, "
+        "leaves array<struct<chars:int,tokens:int>>"
+    )
+    def recount(texts: pd.Series, edits: pd.Series, *leaves: pd.Series) -> pd.DataFrame:
         machine = transducer(rank_file, PATTERN)
         rows = []
-        for text, known, changes in zip(texts, leaves, edits, strict=True):
-            tree = CountTree([(leaf["chars"], leaf["tokens"]) for leaf in (() if known is None else known)])
+        for text, changes, *known in zip(texts, edits, *leaves, strict=True):
+            text = text or ""
+            if known:
+                old = [(leaf["chars"], leaf["tokens"]) for leaf in (() if known[0] is None else known[0])]
+            else:
+                old = make_leaves(machine.split.findall(text), machine)
+            before = CountTree(old)
+            n_before = before.tokens
             wanted = [Edit(e["start"], e["end"], e["new"]) for e in (() if changes is None else changes)]
-            new_text, tree, encoded = apply_edits(text or "", tree, wanted, machine)
+            new_text, tree, encoded = apply_edits(text, before, wanted, machine)
             own = [{"chars": a, "tokens": b} for a, b in tree.leaves if a]
-            rows.append((tree.tokens, encoded, new_text, own))
-        return pd.DataFrame(rows, columns=["n_tokens", "chars_encoded", "text", "leaves"])
+            rows.append((n_before, tree.tokens, encoded, new_text, own))
+        return pd.DataFrame(rows, columns=["n_tokens_before", "n_tokens", "chars_encoded", "text", "leaves"])
 
     use_small_batches(docs.sparkSession)
-    edited = recount.asNondeterministic()(F.col(text_column), F.col(leaves_column), F.col(edits_column))
-    return docs.withColumn(name, edited)
+    columns = [text_column, edits_column] + ([leaves_column] if leaves_column else [])
+    return docs.withColumn(name, recount.asNondeterministic()(*map(F.col, columns)))

@@ -67,9 +67,12 @@ def test_recounts_of_rows(spark, machine):
     texts = ["Write to ann@example.org!!! or call 1234567890 now", "no edits here", "", None, "a!!" * 500]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id int, text string")
     edited = token_recount.add_pattern_edits(token_recount.add_leaves(docs, jobs.rank_file()), jobs.TIDY)
-    rows = token_recount.recount_after_edits(edited, jobs.rank_file()).collect()
+    rows = token_recount.recount_after_edits(edited, jobs.rank_file(), leaves_column="leaves").collect()
     assert rows[0].recount.text == "Write to [address]! or call [number] now"
     for row in rows:
-        assert sum(leaf.tokens for leaf in row.leaves) == len(machine.encode(row.text or ""))
+        assert row.recount.n_tokens_before == sum(leaf.tokens for leaf in row.leaves) == len(machine.encode(row.text or ""))
         assert row.recount.n_tokens == len(machine.encode(row.recount.text))
         assert sum(leaf.tokens for leaf in row.recount.leaves) == row.recount.n_tokens
+    # Without stored leaves the texts are counted first, with the same result.
+    again = token_recount.recount_after_edits(edited, jobs.rank_file()).collect()
+    assert [row.recount for row in again] == [row.recount for row in rows]
