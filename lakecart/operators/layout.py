@@ -13,9 +13,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakecart.session import checkpoint_dir
@@ -49,18 +50,28 @@ def _row_hash(df: DataFrame, skip: Sequence[str] = ()) -> Column:
 def compact_table(spark: SparkSession, name: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite a table into files of about ``target_bytes``, rows unchanged.
 
-    Partitioned tables are range-partitioned on their partition columns plus
-    a row hash, so a large partition spreads over several tasks and files
-    while small ones share a task, one file each.
+    Each partition is cut on its own: all its files come near the target, but for the
+    last one, which has the rest. Every file is a task of its own, so a large
+    partition spreads over many.
     """
-    n = file_count(spark, name, target_bytes)
-    parts = partition_columns(spark, name)
     df = spark.table(name)
-    if parts:
-        out = df.repartitionByRange(n, *[F.col(p) for p in parts], _row_hash(df, parts))
-    else:
-        out = df.repartition(n)
-    return replace_table(out, name, parts, rebalance=False)
+    parts = partition_columns(spark, name)
+    size = table_size_bytes(spark, name)
+    if not parts or not size:
+        return replace_table(df.repartition(file_count(spark, name, target_bytes)), name, parts, rebalance=False)
+    # One small row per partition: its rows, its files and how many files come before them.
+    rows_per_file = max(1, df.count() * target_bytes // size)
+    sizes = df.groupBy(*[F.col(p).alias(f"_{p}") for p in parts]).agg(F.count("*").alias("_rows"))
+    sizes = sizes.withColumn("_files", F.ceil(F.col("_rows") / rows_per_file))
+    before = Window.orderBy(*[f"_{p}" for p in parts]).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.withColumn("_before", F.coalesce(F.sum("_files").over(before), F.lit(0)))
+    n_files = sizes.agg(F.sum("_files")).first()[0]
+    same = reduce(lambda a, b: a & b, [F.col(p).eqNullSafe(F.col(f"_{p}")) for p in parts])
+    # A row's hash is its place in its partition.
+    place = F.pmod(_row_hash(df, parts), F.lit(2**31)) / 2**31 * F.col("_rows")
+    file = (F.col("_before") + F.floor(place / rows_per_file)).cast("int")
+    dealt = df.join(sizes, same).repartitionById(int(n_files), file)
+    return replace_table(dealt.select(*df.columns), name, parts, rebalance=False)
 
 
 def with_sortable_number(df: DataFrame, c: str, out: str) -> DataFrame:

@@ -34,9 +34,14 @@ RUNS_TABLE = "ml.sentiment_runs"
 
 
 def clean_text(c: str | Column) -> Column:
-    """Text without surrounding white space; NULL when nothing is left."""
+    """Text without surrounding white space and case; NULL when nothing is left.
+
+    Upper case comes first: some letters, such as ß, have none of their own, and a text
+    must read the same whether it was written in upper case or not.
+    """
     col = F.col(c) if isinstance(c, str) else c
-    stripped = F.regexp_replace(col, r"^\s+|\s+$", "")
+    # Stripped in between, since Spark reads lower(upper(x)) as lower(x).
+    stripped = F.lower(F.regexp_replace(F.upper(col), r"^\s+|\s+$", ""))
     return F.when(F.length(stripped) > 0, stripped)
 
 
