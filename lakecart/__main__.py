@@ -16,7 +16,19 @@ import inspect
 
 from lakecart.session import build_session
 
-MODULES = ["reports", "layers", "catalog", "history", "models", "text", "insights"]
+MODULES = [
+    "reports",
+    "layers",
+    "catalog",
+    "history",
+    "models",
+    "text",
+    "insights",
+    "incremental",
+    "dashboard",
+    "shoppers",
+    "propensity",
+]
 
 
 def available_jobs() -> dict:
