@@ -37,11 +37,11 @@ def _key_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str,
     return left.join(renamed, cond, how)
 
 
-def merge_insert_only(target: DataFrame, source: DataFrame, keys: Sequence[str] = USER_TIME_KEY,
-                      null_safe: bool = False, probe_target: bool = False) -> DataFrame:
-    """Target rows unchanged plus every source row matching no target key.
+def new_rows(target: DataFrame, source: DataFrame, keys: Sequence[str] = USER_TIME_KEY,
+             null_safe: bool = False, probe_target: bool = False) -> DataFrame:
+    """Every source row matching no target key.
 
-    The source is not deduplicated: repeats of a new key are all inserted.
+    The source is not deduplicated: repeats of a new key are all returned.
     Only the target's key columns take part in the anti join. With
     ``probe_target`` (for a batch much smaller than the table) the target is
     first probed with the batch's keys in a semi join whose small side
@@ -57,7 +57,13 @@ def merge_insert_only(target: DataFrame, source: DataFrame, keys: Sequence[str]
         if not null_safe:
             probe = probe.filter(_all_present(keys))
         known = _key_join(known, probe.distinct(), keys, "left_semi", null_safe)
-    fresh = _key_join(source, known, keys, "left_anti", null_safe)
+    return _key_join(source, known, keys, "left_anti", null_safe)
+
+
+def merge_insert_only(target: DataFrame, source: DataFrame, keys: Sequence[str] = USER_TIME_KEY,
+                      null_safe: bool = False, probe_target: bool = False) -> DataFrame:
+    """Target rows unchanged plus the source's ``new_rows``."""
+    fresh = new_rows(target, source, keys, null_safe, probe_target)
     return target.unionByName(fresh.select(*target.columns))
 
 

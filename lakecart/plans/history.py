@@ -13,10 +13,13 @@ Joins, merged rows and change rows are checkpointed to the cluster's
 checkpoint folder, which cuts the lineage between versions and lets the
 merged rows and the change rows come from one join.
 
-The jobs that read the history replay it first, unless they are given a change table.
+``insert_new_events`` and ``upsert_events`` merge a batch into the stored event table
+in place. The table is kept by day, and both merge keys hold the event's time, so a
+batch can only match events of its own days. Inserting appends the new rows and leaves
+all files as they are; upserting writes the batch's days again and no others.
 
-The jobs at the end run the merges on the shop's tables: the base month is
-the target, the update files are the source.
+The jobs that read the history replay it first, unless they are given a change table.
+The merge jobs store the base month and merge the update files into it.
 """
 
 from __future__ import annotations
@@ -30,14 +33,14 @@ from pyspark.sql import functions as F
 
 from lakecart.operators import history as H
 from lakecart.operators.cleaning import strict_rules, type_events
-from lakecart.operators.merge import merge_insert_only, plan_upsert
+from lakecart.operators.merge import new_rows, plan_upsert
 from lakecart.operators.performance import product_performance
 from lakecart.plans.layers import STRICT
 from lakecart.plans.sql_parts import performance_sql, strict_rules_sql, typed_events_sql
 from lakecart.schemas import EVENT_COLUMNS, SESSION_TIME_KEY, USER_TIME_KEY
 from lakecart.session import checkpoint_dir, use_utc
 from lakecart.sources.files import read_shop_table
-from lakecart.sources.tables import overwrite_partitions, replace_table, table_exists
+from lakecart.sources.tables import append_table, overwrite_partitions, replace_table, table_exists
 
 EVENT_TABLE = "ecommerce.events"
 CHANGE_TABLE = "ecommerce.events_changes"
@@ -96,6 +99,45 @@ def _dated(df: DataFrame) -> DataFrame:
     return df.select(*EVENT_COLUMNS, F.to_date("event_time").alias("event_date"))
 
 
+def store_events(events: DataFrame, table: str = EVENT_TABLE) -> DataFrame:
+    """Store typed events as a table of their own, one partition a day; returns its events."""
+    return replace_table(_dated(events), table, ["event_date"]).select(*EVENT_COLUMNS)
+
+
+def _events_of_days(source: DataFrame, table: str) -> DataFrame:
+    """The stored events of the days, or of the missing times, that ``source`` has rows for."""
+    days = [row[0] for row in source.select(F.to_date("event_time")).distinct().collect()]
+    known = [day for day in days if day is not None]
+    scope = F.col("event_date").isin(known) if known else F.lit(False)
+    if len(known) < len(days):
+        scope = scope | F.col("event_date").isNull()
+    return source.sparkSession.table(table).where(scope).select(*EVENT_COLUMNS)
+
+
+def insert_new_events(source: DataFrame, table: str = EVENT_TABLE, keys: Sequence[str] = USER_TIME_KEY) -> DataFrame:
+    """Append the events of ``source`` whose key the stored table lacks; returns all its events.
+
+    ``keys`` must include the event's time. Events with a NULL in their key are always appended.
+    """
+    fresh = new_rows(_events_of_days(source, table), source, keys, probe_target=True)
+    return append_table(_dated(fresh), table).select(*EVENT_COLUMNS)
+
+
+def upsert_events(source: DataFrame, table: str = EVENT_TABLE, keys: Sequence[str] = SESSION_TIME_KEY) -> DataFrame:
+    """Upsert ``source`` into the stored table, writing only the days it touches.
+
+    ``keys`` must include the event's time. Returns the changes (see ``UpsertPlan``), as
+    a checkpoint that stays readable after the write.
+    """
+    checkpoint_dir(source.sparkSession)
+    plan = plan_upsert(_events_of_days(source, table), source, keys,
+                       materialize=lambda d: d.checkpoint(eager=True), probe_target=True)
+    merged = _dated(plan.merged).checkpoint(eager=True)
+    changes = plan.changes.checkpoint(eager=True)
+    overwrite_partitions(merged, table)
+    return changes
+
+
 def replay_batches(
     base: DataFrame,
     updates: DataFrame,
@@ -124,30 +166,20 @@ def replay_batches(
     done = set(recorded_versions(spark, change_table))
     first, rest = batches[0], list(batches[1:])
     if first.number not in done:
-        replace_table(_dated(base), current_table, ["event_date"])
+        store_events(base, current_table)
         v0 = base.select(*EVENT_COLUMNS).withColumn("_sign", F.lit(1))
         _write_version(v0, change_table, first.number, first.landed_at, "WRITE")
         done.add(first.number)
     else:
         last = max(done)
-        replace_table(_dated(H.as_of_version(spark.table(change_table), last)), current_table, ["event_date"])
+        store_events(H.as_of_version(spark.table(change_table), last), current_table)
     if stop_after is not None and first.number >= stop_after:
         return spark.table(change_table)
     for batch in rest:
         if batch.number in done:
             continue
         source = updates.filter(F.col("source_file") == batch.file_name).select(*EVENT_COLUMNS)
-        dates = [r[0] for r in source.select(F.to_date("event_time")).distinct().collect()]
-        known = [d for d in dates if d is not None]
-        scope = F.col("event_date").isin(known) if known else F.lit(False)
-        if len(known) < len(dates):
-            scope = scope | F.col("event_date").isNull()
-        current = spark.table(current_table).filter(scope).select(*EVENT_COLUMNS)
-        plan = plan_upsert(current, source, keys, materialize=lambda d: d.checkpoint(eager=True),
-                           probe_target=True)
-        merged = _dated(plan.merged).checkpoint(eager=True)
-        changes = plan.changes.checkpoint(eager=True)
-        overwrite_partitions(merged, current_table)
+        changes = upsert_events(source, current_table, keys)
         _write_version(changes, change_table, batch.number, batch.landed_at, "MERGE")
         done.add(batch.number)
         if stop_after is not None and batch.number >= stop_after:
@@ -171,9 +203,10 @@ _COLS = ", ".join(EVENT_COLUMNS)
 
 
 def merge_insert_only_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Insert update rows whose (user_id, event_time) is new; write the event table."""
+    """Store the base month, then insert update rows whose (user_id, event_time) is new."""
     base, updates = typed_inputs(spark, data_dir)
-    return replace_table(merge_insert_only(base, updates, USER_TIME_KEY), EVENT_TABLE)
+    store_events(base)
+    return insert_new_events(updates)
 
 
 # Base rows plus update rows whose complete (user_id, event_time) is not in the base.
@@ -186,10 +219,11 @@ WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.user_id = s.user_id AND t.event_time =
 
 
 def merge_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the update rows on (user_session, event_time); write the event table."""
+    """Store the base month, then upsert the update rows on (user_session, event_time)."""
     base, updates = typed_inputs(spark, data_dir)
-    plan = plan_upsert(base, updates, SESSION_TIME_KEY)
-    return replace_table(plan.merged, EVENT_TABLE)
+    store_events(base)
+    upsert_events(updates)
+    return spark.table(EVENT_TABLE).select(*EVENT_COLUMNS)
 
 
 _TIE = (
@@ -326,15 +360,14 @@ AS_OF_TIMESTAMP_SQL = AS_OF_VERSION_SQL
 
 def gold_after_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the updates, then refresh strict silver and product performance."""
-    base, updates = typed_inputs(spark, data_dir)
-    merged = replace_table(plan_upsert(base, updates, SESSION_TIME_KEY).merged, EVENT_TABLE)
-    silver = replace_table(strict_rules(merged), STRICT.silver, ["event_date"])
+    silver = replace_table(strict_rules(merge_upsert_job(spark, data_dir)), STRICT.silver, ["event_date"])
     return replace_table(product_performance(silver), STRICT.gold)
 
 
 # Product performance over strict silver rows of the upserted table.
 GOLD_AFTER_UPSERT_SQL = performance_sql(strict_rules_sql(MERGE_UPSERT_SQL), "product_id")
 
+
 def replay_update_batches_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the base file and the seven update files from scratch into the change table."""
     base, updates = typed_inputs(spark, data_dir)
@@ -398,8 +431,7 @@ def restore_version(
     number = recorded_versions(spark, change_table)[-1] + 1
     _write_version(undone, change_table, number, at or datetime.now(timezone.utc), "RESTORE")
     restored = H.as_of_version(spark.table(change_table), version)
-    events = replace_table(_dated(restored), f"{change_table}_current", ["event_date"]).select(*EVENT_COLUMNS)
-    events = replace_table(events, event_table)
+    events = store_events(store_events(restored, f"{change_table}_current"), event_table)
     silver = replace_table(strict_rules(events), STRICT.silver, ["event_date"])
     return replace_table(product_performance(silver), STRICT.gold)
 

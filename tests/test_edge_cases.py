@@ -174,7 +174,7 @@ def test_zorder_text_numbers_keep_order_beyond_a_common_beginning(spark):
     df = spark.createDataFrame([(w,) for w in words + words], "w string")
     rows = with_sortable_number(df, "w", "k").collect()
     numbers = {r.w: r.k for r in rows}
-    ordered = sorted(filter(None.__ne__, numbers), key=lambda w: w.encode("utf-8"))
+    ordered = sorted((w for w in numbers if w is not None), key=lambda w: w.encode("utf-8"))
     keys = [numbers[w] for w in ordered]
     assert len(rows) == 20 and keys == sorted(set(keys)) and numbers[None] is None
 

@@ -6,8 +6,10 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakecart.operators import history as H
+from lakecart.operators.merge import merge_insert_only, merge_upsert
 from lakecart.plans import history as P
 from lakecart.schemas import EVENT_COLUMNS
 from tests.conftest import assert_same_rows
@@ -25,6 +27,34 @@ def test_merge_matches_sql(spark, data_root, name, job, sql):
     assert_same_rows(job(spark, data_dir), data_dir, sql)
 
 
+def test_merges_leave_files_of_other_days_alone(spark, data_root):
+    base, updates = P.typed_inputs(spark, os.path.join(data_root, "odd"))
+    table = "ecommerce.events_in_place"
+    day = updates.where("event_time IS NOT NULL AND user_session IS NOT NULL").agg({"event_time": "max"}).first()[0].date()
+    batch = updates.where(F.to_date("event_time") == day)
+    stored = base.unionByName(batch.limit(1))
+
+    P.store_events(stored, table)
+    before = set(spark.table(table).inputFiles())
+    after_insert = _bag(P.insert_new_events(batch, table))
+    assert after_insert == _bag(merge_insert_only(stored, batch)) and after_insert != _bag(stored)
+    files = set(spark.table(table).inputFiles())
+    assert before < files and all(f"event_date={day}" in name for name in files - before)
+
+    P.store_events(stored, table)
+    before = set(spark.table(table).inputFiles())
+    P.upsert_events(batch, table)
+    assert _bag(spark.table(table)) == _bag(merge_upsert(stored, batch))
+    changed = before ^ set(spark.table(table).inputFiles())
+    assert changed and all(f"event_date={day}" in name for name in changed)
+
+    # A batch without rows changes nothing.
+    files = set(spark.table(table).inputFiles())
+    P.upsert_events(batch.limit(0), table)
+    assert _bag(P.insert_new_events(batch.limit(0), table)) == _bag(merge_upsert(stored, batch))
+    assert files <= set(spark.table(table).inputFiles())
+
+
 def _sort_key(row):
     return tuple((0,) if v is None else (1, v) for v in row)
 
