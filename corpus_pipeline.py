@@ -37,7 +37,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def replace_private_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Put surrogates in the place of personal data."""
     columns = docs.columns
-    replaced = private_data.replace_private_data(docs, secret="change this key")
+    replaced = private_data.replace_private_data(docs, private_data.surrogate_key(spark))
     return replaced.withColumn("n_chars", F.length("text").cast("long")).select(columns)
 
 

@@ -146,12 +146,10 @@ def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def private_data_job(
-    spark: SparkSession, data_dir: str, secret: str = "change this key"
-) -> DataFrame:
+def private_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text with surrogates for its personal data, and how many there are."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    return private_data.replace_private_data(docs, secret)
+    return private_data.replace_private_data(docs, private_data.surrogate_key(spark))
 
 
 def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,9 @@ drawn again, so different entities stay different.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import secrets
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecart.llm.texts import row_key
@@ -266,6 +268,15 @@ def _replace_mentions(text: Column, names: Column) -> Column:
     return F.struct(F.array_join(joined, "").alias("text"), F.size(F.array_compact(new)).alias("n"))
 
 
+def surrogate_key(spark: SparkSession) -> str:
+    """The key in the session's setting ``spark.lakecart.surrogateKey``, or a new random one if it is unset.
+
+    Whoever knows the key can test guesses against the surrogates, so keep it secret.
+    Runs with the same key give the same surrogates.
+    """
+    return spark.conf.get("spark.lakecart.surrogateKey", None) or secrets.token_hex(32)
+
+
 def replace_private_data(
     docs: DataFrame, secret: str, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:

@@ -40,11 +40,14 @@ KINDS = {
 }
 ORDER = {kind: i for i, kind in enumerate(KINDS)}
 
-#: Percent escapes, and the escapes \xHH, \uHHHH, \u{H...}, \UHHHHHHHH and &#xH...; of characters.
+#: Percent escapes, the escapes \xHH, \uHHHH, \u{H...}, \UHHHHHHHH and &#xH...; of characters, and those of JSON.
 ESCAPE = re.compile(
     r"%([0-9A-Fa-f]{2})|\\x([0-9A-Fa-f]{2})|\\u([0-9A-Fa-f]{4})|\\u\{([0-9A-Fa-f]{1,6})\}"
-    r"|\\U([0-9A-Fa-f]{8})|&#x([0-9A-Fa-f]{1,6});"
+    r"|\\U([0-9A-Fa-f]{8})|&#x([0-9A-Fa-f]{1,6});|\\(?P<sign>[nrtbf/\"'\\])"
 )
+SIGNS = {"n": "\n", "r": "\r", "t": "\t", "b": "\b", "f": "\f"}
+#: A line that may be part of a wrapped run ends like this, escapes included.
+UNSPACED_END = re.compile(r"\S{60}\r?\Z")
 #: The shortest secret has 16 characters, which fill 22 of base64. Long lines may be wrapped.
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{22,}(?:(?<=[A-Za-z0-9+/_-]{60})\r?\n[A-Za-z0-9+/_-]+)*")
 #: First bytes of gzip, bzip2, xz and zlib data.
@@ -71,24 +74,37 @@ class Layer(NamedTuple):
 def _resolve_escapes(layer: Layer) -> Iterator[Layer]:
     """Each line with escapes once more, with its escapes replaced by their characters.
 
-    No secret crosses a line end, so single lines are enough.
+    No secret crosses a line end, but encoded runs may be wrapped over lines, so lines
+    that may belong to one run stay together.
     """
+    text = layer.text
+
+    def goes_on(end: int) -> bool:
+        return UNSPACED_END.search(text, max(0, end - 61), end) is not None
+
     done = 0
-    for escape in ESCAPE.finditer(layer.text):
+    for escape in ESCAPE.finditer(text):
         if escape.start() < done:
             continue
-        begin = layer.text.rfind("\n", 0, escape.start()) + 1
-        end = layer.text.find("\n", escape.end())
-        done = end = len(layer.text) if end < 0 else end
+        begin = text.rfind("\n", 0, escape.start()) + 1
+        while begin > done and goes_on(begin - 1):
+            begin = text.rfind("\n", 0, begin - 1) + 1
+        end = text.find("\n", escape.end())
+        while end >= 0 and goes_on(end):
+            end = text.find("\n", end + 1)
+        done = end = len(text) if end < 0 else end
         parts, starts, at = [], [], begin
-        for found in ESCAPE.finditer(layer.text, begin, end):
-            code = int(found[found.lastindex], 16)
-            if code > 0x10FFFF:
+        for found in ESCAPE.finditer(text, begin, end):
+            if sign := found["sign"]:
+                char = SIGNS.get(sign, sign)
+            elif (code := int(found[found.lastindex], 16)) <= 0x10FFFF:
+                char = chr(code)
+            else:
                 continue
-            parts.append(layer.text[at : found.start()] + chr(code))
+            parts.append(text[at : found.start()] + char)
             starts.extend(range(at, found.start() + 1))
             at = found.end()
-        parts.append(layer.text[at:end])
+        parts.append(text[at:end])
         starts.extend(range(at, end + 1))
 
         def origin(a: int, b: int, starts=starts) -> tuple[int, int]:

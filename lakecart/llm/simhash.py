@@ -9,11 +9,15 @@ point and sends it inside or outside a ball. By the triangle inequality two
 fingerprints within ``max_bits`` can only be parted if the outer one lies at most
 ``max_bits`` beyond the ball's surface, so exactly those also visit the inside.
 Every close pair thus meets in some shard, and shards prune with trees of their own.
+A large family of near copies can't be parted by any ball. It is cut into blocks, and
+each two blocks meet in a shard of their own, so no task gets the whole family.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -27,6 +31,8 @@ from lakecart.session import checkpoint_dir
 
 #: Fingerprints that a tree node compares directly instead of splitting further.
 LEAF_SIZE = 256
+#: Spreads similar fingerprints over blocks; any large odd number would do.
+BLOCK_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def fingerprint(text: str | None, shingle_words: int = 3) -> int:
@@ -74,36 +80,58 @@ def _vantage_point(points: np.ndarray) -> tuple[np.uint64, int]:
     return best, int(np.median(_distance(seen, best)))
 
 
-def build_tree(sample: np.ndarray, leaf_points: int, max_bits: int) -> dict | None:
-    """A vantage-point tree whose leaves hold about ``leaf_points`` of the sample; None is a leaf."""
-    if len(sample) <= leaf_points:
-        return None
-    point, radius = _vantage_point(sample)
-    far = _distance(sample, point)
-    inner, outer = sample[far <= radius + max_bits], sample[far > radius]
-    if max(len(inner), len(outer)) > 0.9 * len(sample):
-        return None
-    return {
-        "point": point,
-        "radius": radius,
-        "inner": build_tree(inner, leaf_points, max_bits),
-        "outer": build_tree(outer, leaf_points, max_bits),
-    }
-
-
-def shards_of(points: np.ndarray, tree: dict | None, max_bits: int) -> list[list[int]]:
-    """For each point the tree's leaves that it visits, as heap numbers with the root at 1."""
+class Leaf(NamedTuple):
+    """A tree's leaf: its points are cut into ``blocks``; its shards are numbered from ``first``."""
+
+    first: int
+    blocks: int
+
+    def shards_of(self, block: int) -> list[int]:
+        """The shards that a block visits: one for each other block, or the only one."""
+        if self.blocks == 1:
+            return [self.first]
+        pairs = [(min(block, other), max(block, other)) for other in range(self.blocks) if other != block]
+        return [self.first + high * (high - 1) // 2 + low for low, high in pairs]
+
+
+def build_tree(sample: np.ndarray, leaf_points: int, max_bits: int, numbers: Iterator[int] | None = None) -> dict | Leaf:
+    """A vantage-point tree whose leaves, or their blocks, hold about ``leaf_points`` of the sample."""
+    numbers = numbers or count()
+    blocks = 1
+    if len(sample) > leaf_points:
+        point, radius = _vantage_point(sample)
+        far = _distance(sample, point)
+        inner, outer = sample[far <= radius + max_bits], sample[far > radius]
+        if max(len(inner), len(outer)) <= 0.9 * len(sample):
+            return {
+                "point": point,
+                "radius": radius,
+                "inner": build_tree(inner, leaf_points, max_bits, numbers),
+                "outer": build_tree(outer, leaf_points, max_bits, numbers),
+            }
+        blocks = -(-len(sample) // leaf_points)
+    first = next(numbers)
+    for _ in range(blocks * (blocks - 1) // 2 - 1):
+        next(numbers)
+    return Leaf(first, blocks)
+
+
+def shards_of(points: np.ndarray, tree: dict | Leaf, max_bits: int) -> list[list[int]]:
+    """For each point the numbers of the shards that it visits."""
     visited: list[list[int]] = [[] for _ in points]
-    todo = [(tree, 1, np.arange(len(points)))]
+    todo = [(tree, np.arange(len(points)))]
     while todo:
-        node, number, rows = todo.pop()
-        if node is None:
-            for row in rows:
-                visited[row].append(number)
+        node, rows = todo.pop()
+        if isinstance(node, Leaf):
+            blocks = (points[rows] * BLOCK_FACTOR >> np.uint64(32)) % np.uint64(node.blocks)
+            for block in np.unique(blocks):
+                shards = node.shards_of(int(block))
+                for row in rows[blocks == block]:
+                    visited[row].extend(shards)
         elif len(rows):
             far = _distance(points[rows], node["point"])
-            todo.append((node["inner"], 2 * number, rows[far <= node["radius"] + max_bits]))
-            todo.append((node["outer"], 2 * number + 1, rows[far > node["radius"]]))
+            todo.append((node["inner"], rows[far <= node["radius"] + max_bits]))
+            todo.append((node["outer"], rows[far > node["radius"]]))
     return visited
 
 
@@ -143,7 +171,7 @@ def close_groups(points: np.ndarray, max_bits: int) -> Iterator[np.ndarray]:
 
 
 def link_fingerprints(
-    points: DataFrame, max_bits: int = 3, shard_rows: int = 50_000, sample_rows: int = 100_000
+    points: DataFrame, max_bits: int = 3, shard_rows: int = 10_000, sample_rows: int = 100_000
 ) -> DataFrame:
     """Components of distinct fingerprints that chains of close pairs join.
 
@@ -155,7 +183,7 @@ def link_fingerprints(
     column = points.columns[0]
     n = points.count()
     shards = max(1, min(n // shard_rows, sample_rows // 20))
-    tree = None
+    tree = Leaf(0, 1)
     if shards > 1:
         picked = points.where(
             F.pmod(F.xxhash64(column), F.lit(max(1, n // sample_rows))) == 0

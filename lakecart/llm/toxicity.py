@@ -266,14 +266,15 @@ def add_toxicity(
 ) -> DataFrame:
     """Add each whole text's toxicity score from 0 to 1; higher is likelier toxic.
 
-    NULL and empty texts score as texts without words. A column of the new name is
+    Texts without words, NULL ones too, score near 0. A column of the new name is
     replaced; all rows stay.
     """
     weights, bias = model.weights, model.bias
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        odds = [weights[_buckets(text_terms(text))].sum() + bias for text in texts]
+        found = map(text_terms, texts)
+        odds = [weights[_buckets(terms)].sum() + bias if terms else -np.inf for terms in found]
         return pd.Series(1 / (1 + np.exp(-np.clip(np.array(odds, dtype=float), -30, 30))))
 
     use_small_batches(docs.sparkSession)
