@@ -126,16 +126,14 @@ def insert_new_events(source: DataFrame, table: str = EVENT_TABLE, keys: Sequenc
 def upsert_events(source: DataFrame, table: str = EVENT_TABLE, keys: Sequence[str] = SESSION_TIME_KEY) -> DataFrame:
     """Upsert ``source`` into the stored table, writing only the days it touches.
 
-    ``keys`` must include the event's time. Returns the changes (see ``UpsertPlan``), as
-    a checkpoint that stays readable after the write.
+    ``keys`` must include the event's time. Returns the changes (see ``UpsertPlan``), which
+    come from the stored join and ``source``, so they stay readable after the write.
     """
     checkpoint_dir(source.sparkSession)
     plan = plan_upsert(_events_of_days(source, table), source, keys,
                        materialize=lambda d: d.checkpoint(eager=True), probe_target=True)
-    merged = _dated(plan.merged).checkpoint(eager=True)
-    changes = plan.changes.checkpoint(eager=True)
-    overwrite_partitions(merged, table)
-    return changes
+    overwrite_partitions(_dated(plan.merged).checkpoint(eager=True), table)
+    return plan.changes
 
 
 def replay_batches(
@@ -179,7 +177,7 @@ def replay_batches(
         if batch.number in done:
             continue
         source = updates.filter(F.col("source_file") == batch.file_name).select(*EVENT_COLUMNS)
-        changes = upsert_events(source, current_table, keys)
+        changes = upsert_events(source, current_table, keys).checkpoint()
         _write_version(changes, change_table, batch.number, batch.landed_at, "MERGE")
         done.add(batch.number)
         if stop_after is not None and batch.number >= stop_after:
