@@ -12,7 +12,6 @@ whose sign is 0.
 from __future__ import annotations
 
 from datetime import datetime, timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,7 +53,7 @@ def require_version(changes: DataFrame, version: int) -> None:
 def as_of_version(changes: DataFrame, version: int) -> DataFrame:
     """The table's rows at ``version``; an error if it isn't recorded."""
     require_version(changes, version)
-    return _fold(changes.filter(F.col("_version") <= F.lit(version)))
+    return fold(changes.filter(F.col("_version") <= F.lit(version)))
 
 
 def difference(changes: DataFrame, version: int) -> DataFrame:
@@ -74,18 +73,18 @@ def difference(changes: DataFrame, version: int) -> DataFrame:
     )
 
 
-def _fold(changes: DataFrame) -> DataFrame:
+def fold(changes: DataFrame) -> DataFrame:
     """The data rows that the signed changes leave.
 
     Only rows that some version removed need counting; all others pass as they are,
-    however often they repeat.
+    however often they repeat. They are told apart by a hash of the row. Rows that
+    share a removed row's hash by chance are counted, too, which is right as well.
     """
     cols = data_columns(changes)
-    changes = changes.filter(F.col("_sign") != 0)
-    removed = changes.filter(F.col("_sign") < 0).select(*[F.col(c).alias(f"_removed_{c}") for c in cols]).distinct()
-    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_removed_{c}")) for c in cols])
-    untouched = changes.join(removed, same, "left_anti").select(*cols)
-    counts = changes.join(removed, same, "left_semi").groupBy(*cols).agg(F.sum("_sign").alias("_n"))
+    changes = changes.filter(F.col("_sign") != 0).withColumn("_row", F.xxhash64(*cols))
+    removed = changes.filter(F.col("_sign") < 0).select("_row").distinct()
+    untouched = changes.join(removed, "_row", "left_anti").select(*cols)
+    counts = changes.join(removed, "_row", "left_semi").groupBy(*cols).agg(F.sum("_sign").alias("_n"))
     left = counts.filter(F.col("_n") > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))))
     return untouched.unionByName(left.select(*cols))
 
@@ -145,7 +144,7 @@ def retain(changes: DataFrame, now: datetime, horizon_hours: float = 168) -> Dat
     if row is None:
         return changes
     base_version = int(row["_version"])
-    baseline = _fold(changes.filter(F.col("_version") <= base_version)).select(
+    baseline = fold(changes.filter(F.col("_version") <= base_version)).select(
         *data_columns(changes),
         F.lit(base_version).cast("bigint").alias("_version"),
         F.lit(row["_changed_at"]).cast("timestamp").alias("_changed_at"),

@@ -37,6 +37,12 @@ def _key_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str,
     return left.join(renamed, cond, how)
 
 
+def rows_of_keys(target: DataFrame, source: DataFrame, keys: Sequence[str] = SESSION_TIME_KEY) -> DataFrame:
+    """Target rows whose key is complete and among the source's keys."""
+    present = _all_present(keys)
+    return _key_join(target.filter(present), source.filter(present).select(*keys).distinct(), keys, "left_semi")
+
+
 def new_rows(target: DataFrame, source: DataFrame, keys: Sequence[str] = USER_TIME_KEY,
              null_safe: bool = False, probe_target: bool = False) -> DataFrame:
     """Every source row matching no target key.

@@ -7,6 +7,7 @@
   stay for readers that still use them; their owner may remove them later.
 * ``append_table`` appends, creating the table if absent.
 * ``append_checked`` appends only when the incoming schema fits.
+* ``keep_as_files`` keeps rows between two steps of a job.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakecart.session import scratch_path
+
 
 class SchemaMismatchError(ValueError):
     """An append was refused because the incoming columns do not fit the table."""
@@ -82,6 +85,16 @@ def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = (),
     return spark.table(name)
 
 
+def keep_as_files(df: DataFrame, label: str) -> DataFrame:
+    """Write rows as Parquet to a new folder below the checkpoint folder and read them from there.
+
+    It cuts the lineage as a checkpoint does, but column files take much less room.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path, compression="zstd")
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def append_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Append ``df`` to table ``name``, creating it if absent; return the table."""
     spark = df.sparkSession

@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from datetime import datetime
+from functools import reduce
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakecart.operators import history as H
 from lakecart.operators.merge import merge_insert_only, merge_upsert
 from lakecart.plans import history as P
 from lakecart.schemas import EVENT_COLUMNS
+from lakecart.session import checkpoint_dir, warehouse_dir
 from tests.conftest import assert_same_rows
 
 SQL_CASES = [
@@ -55,6 +60,46 @@ def test_merges_leave_files_of_other_days_alone(spark, data_root):
     assert files <= set(spark.table(table).inputFiles())
 
 
+def _bytes(*folders: str) -> int:
+    files = (file for folder in folders for file in Path(folder.removeprefix("file:")).rglob("*"))
+    return sum(file.stat().st_size for file in files if file.is_file())
+
+
+def _events(spark, rows: int, price: float, file_name: str, step: int = 1):
+    """Every ``step``-th event of 20 days, made up for the test."""
+    return spark.range(0, rows, step).select(
+        F.timestamp_seconds(1740787200 + F.col("id") * (20 * 86400 // rows)).alias("event_time"),
+        F.lit("view").alias("event_type"), F.col("id").alias("product_id"), F.lit(1).cast("long").alias("category_id"),
+        F.lit(None).cast("string").alias("category_code"), F.lit("b").alias("brand"), F.lit(price).alias("price"),
+        F.col("id").alias("user_id"), F.sha2(F.col("id").cast("string"), 256).alias("user_session"),
+        F.lit(file_name).alias("source_file"),
+    )
+
+
+def test_versions_with_few_changes_take_little_room(spark):
+    base = _events(spark, 40_000, 1.0, "base")
+    batches = [P.Batch(i, f"file{i}" if i else "base", datetime(2025, 4, 1 + i)) for i in range(6)]
+    updates = reduce(DataFrame.unionByName, [_events(spark, 40_000, 1.0 + i, f"file{i}", 1000) for i in range(1, 6)])
+    table = "ecommerce.events_changes_small"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    folders = checkpoint_dir(spark), warehouse_dir(spark)
+    before = _bytes(*folders)
+    changes = P.replay_batches(base, updates, batches, table)
+    first = _bytes(*{name.rsplit("/", 1)[0] for name in changes.where("_version = 0").inputFiles()})
+    assert _bytes(*folders) - before < 2 * first
+    assert H.as_of_version(changes, 5).groupBy("price").count().orderBy("price").collect() == [(1.0, 39_960), (6.0, 40)]
+
+
+def test_upserts_keep_no_more_than_the_merged_days(spark):
+    table = "ecommerce.events_upserted"
+    stored = P.store_events(_events(spark, 40_000, 1.0, "base"), table)
+    folders = checkpoint_dir(spark), warehouse_dir(spark)
+    size, before = _bytes(*{name.split("/event_date=")[0] for name in stored.inputFiles()}), _bytes(*folders)
+    merged = P.upsert_events(_events(spark, 40_000, 2.0, "file1", 1000), table)
+    assert _bytes(*folders) - before < 2 * size
+    assert merged.where("price = 2").count() == 40 and merged.count() == 40_000
+
+
 def _sort_key(row):
     return tuple((0,) if v is None else (1, v) for v in row)
 
