@@ -24,6 +24,8 @@ from lakecart.sources.tables import replace_table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 ZORDER_BITS = 10
+# Most distinct texts whose numbers are copied to every task instead of dealing the rows by text.
+COPIED_VALUES = 100_000
 
 
 def table_size_bytes(spark: SparkSession, name: str) -> int:
@@ -77,13 +79,16 @@ def compact_table(spark: SparkSession, name: str, target_bytes: int = TARGET_FIL
 def with_sortable_number(df: DataFrame, c: str, out: str) -> DataFrame:
     """Add an order-preserving double for a column: numbers as they are, text by the order of its values.
 
-    Text values get increasing numbers from a distributed sort of the distinct ones.
+    Text values get increasing numbers from a distributed sort of the distinct ones. Where
+    these are few, one may have most of the rows, so the rows stay where they are.
     """
     if dict(df.dtypes)[c] != "string":
         return df.withColumn(out, F.col(c).cast("double"))
     checkpoint_dir(df.sparkSession)
     values = df.select(F.col(c).alias("_value")).where(F.col(c).isNotNull()).distinct().orderBy("_value")
     numbered = values.withColumn(out, F.monotonically_increasing_id().cast("double")).checkpoint()
+    if numbered.count() <= COPIED_VALUES:
+        numbered = F.broadcast(numbered)
     return df.join(numbered, F.col(c) == F.col("_value"), "left").drop("_value")
 
 

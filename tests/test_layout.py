@@ -6,7 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from lakecart.operators.layout import compact_table, table_size_bytes
+from lakecart.operators.layout import compact_table, table_size_bytes, with_sortable_number
 from lakecart.plans.text import clean_text
 from lakecart.sources.tables import replace_table
 
@@ -33,3 +33,13 @@ def test_reviews_read_the_same_in_upper_case(spark):
     rows = spark.createDataFrame([(text,) for text in texts], "text string")
     for row in rows.select(clean_text("text"), clean_text(F.upper("text"))).collect():
         assert row[0] == row[1]
+
+
+def test_rows_of_a_frequent_text_stay_where_they_are(spark):
+    rows = spark.range(0, 1000, 1, 4).select(F.when(F.col("id") == 7, "a").otherwise("b").alias("text"))
+    numbered = with_sortable_number(rows, "text", "number")
+    assert "BroadcastHashJoin" in numbered._jdf.queryExecution().executedPlan().toString()
+    by_part = numbered.groupBy(F.spark_partition_id()).count().collect()
+    assert sorted(row["count"] for row in by_part) == [250] * 4
+    least = {row.text: row.number for row in numbered.distinct().collect()}
+    assert least["a"] < least["b"]
