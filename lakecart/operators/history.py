@@ -16,6 +16,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakecart.operators.prefilter import mark_possible
+
 META_COLUMNS = ["_version", "_changed_at", "_operation", "_sign"]
 
 
@@ -76,15 +78,16 @@ def difference(changes: DataFrame, version: int) -> DataFrame:
 def fold(changes: DataFrame) -> DataFrame:
     """The data rows that the signed changes leave.
 
-    Only rows that some version removed need counting; all others pass as they are,
-    however often they repeat. They are told apart by a hash of the row. Rows that
-    share a removed row's hash by chance are counted, too, which is right as well.
+    Only rows that some version removed need counting; all others pass as they are and
+    stay where they are, however often they repeat. They are told apart by a hash of the
+    row. Rows that are counted without need come out the same.
     """
     cols = data_columns(changes)
-    changes = changes.filter(F.col("_sign") != 0).withColumn("_row", F.xxhash64(*cols))
-    removed = changes.filter(F.col("_sign") < 0).select("_row").distinct()
-    untouched = changes.join(removed, "_row", "left_anti").select(*cols)
-    counts = changes.join(removed, "_row", "left_semi").groupBy(*cols).agg(F.sum("_sign").alias("_n"))
+    row = F.xxhash64(*cols)
+    changes = changes.filter(F.col("_sign") != 0)
+    marked = mark_possible(changes, row, changes.filter(F.col("_sign") < 0).select(row), "_removed")
+    untouched = marked.filter(~F.col("_removed")).select(*cols)
+    counts = marked.filter("_removed").groupBy(*cols).agg(F.sum("_sign").alias("_n"))
     left = counts.filter(F.col("_n") > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))))
     return untouched.unionByName(left.select(*cols))
 

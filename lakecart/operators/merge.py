@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakecart.operators.dedup import dedup_by_key
+from lakecart.operators.prefilter import mark_possible
 from lakecart.schemas import SESSION_TIME_KEY, USER_TIME_KEY
 
 
@@ -37,10 +38,21 @@ def _key_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str,
     return left.join(renamed, cond, how)
 
 
+def _shared_hashes(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hashes of the keys that both sides have. Only hashes are dealt out, not whole rows."""
+    key = F.xxhash64(*keys).alias("_key")
+    return target.select(key).join(source.select(key).distinct(), "_key", "left_semi")
+
+
 def rows_of_keys(target: DataFrame, source: DataFrame, keys: Sequence[str] = SESSION_TIME_KEY) -> DataFrame:
-    """Target rows whose key is complete and among the source's keys."""
-    present = _all_present(keys)
-    return _key_join(target.filter(present), source.filter(present).select(*keys).distinct(), keys, "left_semi")
+    """Target rows whose key is complete and among the source's keys, which have the same types."""
+    target, source = (rows.filter(_all_present(keys)) for rows in (target, source))
+    shared = _shared_hashes(target, source, keys)
+    found, wanted = (
+        mark_possible(rows, F.xxhash64(*keys), shared).filter("_possible").drop("_possible")
+        for rows in (target, source.select(*keys))
+    )
+    return _key_join(found, wanted.distinct(), keys, "left_semi")
 
 
 def new_rows(target: DataFrame, source: DataFrame, keys: Sequence[str] = USER_TIME_KEY,

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakecart.operators import history as H
-from lakecart.operators.merge import merge_insert_only, merge_upsert
+from lakecart.operators import prefilter
+from lakecart.operators.merge import merge_insert_only, merge_upsert, rows_of_keys
 from lakecart.plans import history as P
 from lakecart.schemas import EVENT_COLUMNS
 from lakecart.session import checkpoint_dir, warehouse_dir
@@ -244,3 +245,30 @@ def test_retention_keeps_later_reads(spark, replayed):
     with pytest.raises(H.VersionNotAvailable):
         H.as_of_version(retained, 2)
     P.replay_update_batches_job(spark, data_dir)
+
+
+def test_reading_a_version_deals_out_no_untouched_rows(spark, capsys):
+    rows = [(i, 1) for i in range(50)] + [(7, 1), (7, -1), (8, -1)]
+    changes = spark.createDataFrame(rows, "a int, _sign int")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        left = H.fold(changes)
+        left.explain()
+        assert "SortMergeJoin" not in capsys.readouterr().out
+        assert sorted(row.a for row in left.collect()) == [i for i in range(50) if i != 8]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+@pytest.mark.parametrize("bits", [64, 1 << 26])
+def test_rows_marked_without_need_change_nothing(spark, monkeypatch, bits):
+    monkeypatch.setattr(prefilter, "BITS", bits)
+    target = spark.createDataFrame([(i % 40 or None, str(i % 3)) for i in range(200)], "a int, b string")
+    source = spark.createDataFrame([(i, "1") for i in range(30, 60)] + [(None, "1")], "a int, b string")
+    wanted = target.join(source.distinct(), ["a", "b"], "left_semi")
+    found = Counter(map(tuple, rows_of_keys(target, source, ["a", "b"]).collect()))
+    assert found == Counter(map(tuple, wanted.collect())) != Counter()
+    signed = target.withColumn("_sign", F.lit(1)).unionByName(source.withColumn("_sign", F.lit(-1)))
+    left = Counter(map(tuple, target.collect())) - Counter(map(tuple, source.collect()))
+    assert Counter(map(tuple, H.fold(signed).collect())) == left
