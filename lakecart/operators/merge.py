@@ -118,9 +118,9 @@ def plan_upsert(
 
     By default the target's rows with complete keys and the source meet in
     one full outer join, one shuffle of each side, which suits a batch of
-    any size. ``probe_target`` suits a batch much smaller than the table:
-    the target is split by a semi and an anti join on the batch's keys, and
-    only the matching rows are joined and shuffled.
+    any size. ``probe_target`` suits a batch that matches few of the table's
+    rows: hashes of the keys are compared first, and only the rows that may
+    match are joined and shuffled. Keys must then have the same types on both sides.
 
     ``materialize``, if given, is applied to the join (for example a
     checkpoint) before both outputs are derived from it, so the join runs once.
@@ -132,12 +132,13 @@ def plan_upsert(
     partial = F.lit(False) if null_safe else _any_null(keys)
 
     if probe_target:
-        # Only target rows whose key occurs in the source can change. They
-        # are found with a semi join on the source's keys, which adaptive
-        # execution can broadcast, so the untouched rest is never shuffled.
-        probe = src.filter(present).select(*keys)
-        touched = _key_join(target.filter(present), probe, keys, "left_semi", null_safe)
-        untouched = _key_join(target.filter(present), probe, keys, "left_anti", null_safe)
+        # Only target rows whose key occurs in the source can change, so only
+        # those that may are joined; the rest stays where it is.
+        known = target.filter(present)
+        shared = _shared_hashes(known, source.filter(present), keys)
+        marked = mark_possible(known, F.xxhash64(*keys), shared)
+        touched = marked.filter("_possible").select(*cols)
+        untouched = marked.filter(~F.col("_possible")).select(*cols)
     else:
         touched = target.filter(present)
         untouched = None
