@@ -56,9 +56,12 @@ def strict_valid(typed: DataFrame) -> DataFrame:
     )
 
 
-def strict_rules(typed: DataFrame, keys: Sequence[str] = SESSION_TIME_KEY) -> DataFrame:
-    """Apply the strict row rules to typed events, then derive date and tier."""
-    return dedup_by_key(strict_valid(typed), keys).withColumns(
+def strict_rules(typed: DataFrame, keys: Sequence[str] = SESSION_TIME_KEY, few_repeats: bool = False) -> DataFrame:
+    """Apply the strict row rules to typed events, then derive date and tier.
+
+    ``few_repeats`` saves shuffling a stored table (see ``dedup_by_key``).
+    """
+    return dedup_by_key(strict_valid(typed), keys, few_repeats=few_repeats).withColumns(
         {"event_date": F.to_date("event_time"), "price_tier": price_tier("price")}
     )
 

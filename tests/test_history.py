@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lakecart.operators import history as H
 from lakecart.operators import prefilter
+from lakecart.operators.dedup import dedup_by_key
 from lakecart.operators.merge import merge_insert_only, merge_upsert, rows_of_keys
 from lakecart.plans import history as P
 from lakecart.schemas import EVENT_COLUMNS
@@ -261,6 +262,14 @@ def test_reading_a_version_deals_out_no_untouched_rows(spark, capsys):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+@pytest.mark.parametrize("bits", [64, 1 << 26])
+def test_few_repeats_keep_the_same_rows(spark, monkeypatch, bits):
+    monkeypatch.setattr(prefilter, "BITS", bits)
+    rows = spark.createDataFrame([(i % 90 or None, i % 7, i) for i in range(100)] + [(None, 0, -1)], "a int, b int, c int")
+    kept = dedup_by_key(rows, ["a"], few_repeats=True)
+    assert Counter(map(tuple, kept.collect())) == Counter(map(tuple, dedup_by_key(rows, ["a"]).collect()))
+
+
 @pytest.mark.parametrize("bits", [64, 1 << 26])
 def test_rows_marked_without_need_change_nothing(spark, monkeypatch, bits):
     monkeypatch.setattr(prefilter, "BITS", bits)
