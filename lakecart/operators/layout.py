@@ -72,7 +72,7 @@ def compact_table(spark: SparkSession, name: str, target_bytes: int = TARGET_FIL
     # A row's hash is its place in its partition.
     place = F.pmod(_row_hash(df, parts), F.lit(2**31)) / 2**31 * F.col("_rows")
     file = (F.col("_before") + F.floor(place / rows_per_file)).cast("int")
-    dealt = df.join(sizes, same).repartitionById(int(n_files), file)
+    dealt = df.join(F.broadcast(sizes), same).repartitionById(int(n_files), file)
     return replace_table(dealt.select(*df.columns), name, parts, rebalance=False)
 
 
