@@ -70,14 +70,16 @@ def silver_strict(
     bronze: DataFrame,
     keys: Sequence[str] = SESSION_TIME_KEY,
     drop: Sequence[str] = LOAD_STAMP_COLUMNS,
+    few_repeats: bool = False,
 ) -> DataFrame:
     """Strict silver events from raw or bronze events.
 
     Output: the event columns with ``event_time`` a timestamp and ``price`` a
     double, plus ``event_date`` (UTC day) and ``price_tier``. Requires the
     session zone to be UTC for ``event_date`` (see ``session.use_utc``).
+    ``few_repeats`` saves shuffling a stored table (see ``dedup_by_key``).
     """
-    return strict_rules(type_events(_drop_stamps(bronze, drop)), keys)
+    return strict_rules(type_events(_drop_stamps(bronze, drop)), keys, few_repeats)
 
 
 def silver_lenient(

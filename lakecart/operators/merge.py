@@ -38,7 +38,7 @@ def _key_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str,
     return left.join(renamed, cond, how)
 
 
-def _shared_hashes(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+def shared_hashes(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Hashes of the keys that both sides have. Only hashes are dealt out, not whole rows."""
     key = F.xxhash64(*keys).alias("_key")
     return target.select(key).join(source.select(key).distinct(), "_key", "left_semi")
@@ -47,7 +47,7 @@ def _shared_hashes(target: DataFrame, source: DataFrame, keys: Sequence[str]) ->
 def rows_of_keys(target: DataFrame, source: DataFrame, keys: Sequence[str] = SESSION_TIME_KEY) -> DataFrame:
     """Target rows whose key is complete and among the source's keys, which have the same types."""
     target, source = (rows.filter(_all_present(keys)) for rows in (target, source))
-    shared = _shared_hashes(target, source, keys)
+    shared = shared_hashes(target, source, keys)
     found, wanted = (
         mark_possible(rows, F.xxhash64(*keys), shared).filter("_possible").drop("_possible")
         for rows in (target, source.select(*keys))
@@ -135,7 +135,7 @@ def plan_upsert(
         # Only target rows whose key occurs in the source can change, so only
         # those that may are joined; the rest stays where it is.
         known = target.filter(present)
-        shared = _shared_hashes(known, source.filter(present), keys)
+        shared = shared_hashes(known, source.filter(present), keys)
         marked = mark_possible(known, F.xxhash64(*keys), shared)
         touched = marked.filter("_possible").select(*cols)
         untouched = marked.filter(~F.col("_possible")).select(*cols)

@@ -7,7 +7,8 @@ changes nothing. Rows without a session never match another file's rows:
 they are keyed by their file and time instead.
 
 A micro-batch only rewrites the ``event_date`` partitions its rows fall in,
-found from the batch itself; all other partitions are untouched.
+found from the batch itself; all other partitions are untouched. Of the rewritten
+rows only those whose key the batch and the table share are shuffled.
 """
 
 from __future__ import annotations
@@ -19,8 +20,9 @@ from pyspark.sql.streaming import StreamingQuery
 from lakecart.functions import price_tier
 from lakecart.operators.cleaning import silver_strict, strict_valid, type_events
 from lakecart.operators.dedup import dedup_by_key
-from lakecart.session import checkpoint_dir
-from lakecart.sources.tables import overwrite_partitions, replace_table, table_exists
+from lakecart.operators.merge import shared_hashes
+from lakecart.operators.prefilter import mark_possible
+from lakecart.sources.tables import keep_as_files, overwrite_partitions, replace_table, table_exists
 from lakecart.streaming.common import (
     landed_files,
     tie_order,
@@ -40,8 +42,9 @@ def init_silver(base_raw: DataFrame, table: str, base_batch: int = 0) -> DataFra
     spark = base_raw.sparkSession
     if table_exists(spark, table):
         return spark.table(table)
-    silver = silver_strict(base_raw).withColumn("_batch_no", F.lit(base_batch))
-    return replace_table(silver, table, ["event_date"])
+    silver = silver_strict(base_raw, few_repeats=True).withColumn("_batch_no", F.lit(base_batch))
+    # The rows stay where they are, as the coming files make most days be written again.
+    return replace_table(silver, table, ["event_date"], rebalance=False)
 
 
 def clean_landed(batch: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -52,20 +55,30 @@ def clean_landed(batch: DataFrame, manifest: DataFrame) -> DataFrame:
     return best.withColumns({"event_date": F.to_date("event_time"), "price_tier": price_tier("price")})
 
 
+def split_by_match(current: DataFrame, incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All rows of both sides, parted into those that may share a key with the other side and the rest.
+
+    Both have the same columns, ``_mkey`` among them, and each has a key only once. So
+    the rest needs no comparing, and stays where it is.
+    """
+    keys = ["_mkey", "event_time"]
+    rows = current.unionByName(incoming.select(*current.columns))
+    marked = mark_possible(rows, F.xxhash64(*keys), shared_hashes(current, incoming, keys))
+    contested, alone = (marked.filter(rule).drop("_possible") for rule in ("_possible", "NOT _possible"))
+    return contested, alone
+
+
 def upsert_batch(batch: DataFrame, manifest: DataFrame, table: str) -> None:
     """Apply one micro-batch to the silver table."""
     spark = batch.sparkSession
-    incoming = clean_landed(batch, manifest)
+    incoming = keep_as_files(clean_landed(batch, manifest), "landed")
     dates = [r[0] for r in incoming.select("event_date").distinct().collect()]
     if not dates:
         return
     current = spark.table(table).filter(F.col("event_date").isin(dates)).withColumn("_mkey", merge_key())
-    combined = current.unionByName(incoming.select(*current.columns))
-    winners = dedup_by_key(
-        combined, ["_mkey", "event_time"], tie_order(F.col("_batch_no").desc_nulls_last())
-    ).drop("_mkey")
-    checkpoint_dir(spark)
-    overwrite_partitions(winners.checkpoint(eager=True), table)
+    contested, alone = split_by_match(current, incoming)
+    winners = dedup_by_key(contested, ["_mkey", "event_time"], tie_order(F.col("_batch_no").desc_nulls_last()))
+    overwrite_partitions(keep_as_files(alone.unionByName(winners).drop("_mkey"), "upserted"), table)
 
 
 def start_silver_upsert_stream(

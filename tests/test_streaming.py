@@ -12,7 +12,7 @@ from lakecart.schemas import EVENT_COLUMNS
 from lakecart.session import use_utc
 from lakecart.streaming.bronze import start_bronze_stream
 from lakecart.streaming.common import run_until_idle
-from lakecart.streaming.silver import init_silver, upsert_batch
+from lakecart.streaming.silver import init_silver, split_by_match, upsert_batch
 
 
 def _inputs(spark, data_root):
@@ -64,3 +64,13 @@ def test_bronze_stream_restarts_without_loss_or_repeat(spark, data_root):
     got = Counter(tuple(r) for r in spark.table(table).select(*EVENT_COLUMNS).collect())
     want = Counter(tuple(r) for r in updates.filter(F.col("source_file").isin(files[:3])).collect())
     assert got == want
+
+
+def test_only_rows_of_shared_keys_are_compared(spark):
+    current = spark.createDataFrame([("a", 1, "old"), ("b", 1, "old"), (None, 1, "old")], "_mkey string, event_time int, v string")
+    incoming = spark.createDataFrame([("new", "a", 1), ("new", "a", 2), ("new", None, 1)], "v string, _mkey string, event_time int")
+    contested, alone = split_by_match(current, incoming)
+    assert Counter(tuple(row) for row in contested.collect()) == Counter(
+        [("a", 1, "old"), ("a", 1, "new"), (None, 1, "old"), (None, 1, "new")]
+    )
+    assert Counter(tuple(row) for row in alone.collect()) == Counter([("b", 1, "old"), ("a", 2, "new")])
