@@ -33,12 +33,12 @@ from lakecart.plans.layers import (
     stamp,
 )
 from lakecart.plans.sql_parts import performance_sql
-from lakecart.session import checkpoint_dir, use_utc
+from lakecart.session import use_utc
 from lakecart.sources.files import read_event_file, read_shop_table
-from lakecart.sources.tables import append_table, overwrite_partitions, replace_table, table_exists
+from lakecart.sources.tables import append_table, keep_as_files, overwrite_partitions, replace_table, table_exists
 from lakecart.streaming.common import tie_order, with_batch_number
 from lakecart.streaming.expected_sql import STREAM_SILVER_UPSERT_SQL
-from lakecart.streaming.silver import clean_landed, merge_key
+from lakecart.streaming.silver import clean_landed, merge_key, split_by_match
 
 DAILY_KEYS = ["event_date", "category_code", "product_id"]
 #: Signed activity and what it changed in gold, one partition a load.
@@ -90,14 +90,15 @@ def _append_bronze(spark: SparkSession, rows: DataFrame, files: list[str]) -> No
 
 
 def _load_files(spark: SparkSession, rows: DataFrame, manifest: DataFrame, load: int) -> None:
-    incoming = clean_landed(rows, manifest).withColumn("_in_silver", F.lit(False))
+    incoming = keep_as_files(clean_landed(rows, manifest), "landed").withColumn("_in_silver", F.lit(False))
     days = [row[0] for row in incoming.select("event_date").distinct().collect()]
     current = with_batch_number(spark.table(STRICT.silver).where(F.col("event_date").isin(days)), manifest)
     current = current.withColumns({"_mkey": merge_key(), "_in_silver": F.lit(True)})
     # A session's row at one time gives way to that of a later file.
     order = Window.partitionBy("_mkey", "event_time").orderBy(*tie_order(F.col("_batch_no").desc()))
-    ranked = current.unionByName(incoming.select(*current.columns)).withColumn("_rank", F.row_number().over(order))
-    ranked = ranked.checkpoint()
+    contested, alone = split_by_match(current, incoming)
+    ranked = contested.withColumn("_rank", F.row_number().over(order)).unionByName(alone.withColumn("_rank", F.lit(1)))
+    ranked = keep_as_files(ranked.drop("_mkey"), "ranked")
     if (_last(spark, ACTIVITY_TABLE) or 0) < load:
         stays = F.col("_rank") == 1
         changed = ranked.where(stays != F.col("_in_silver"))
@@ -119,7 +120,6 @@ def run_incremental(spark: SparkSession, source_path: str, manifest: DataFrame)
     Without new files nothing is written.
     """
     use_utc(spark)
-    checkpoint_dir(spark)
     if not table_exists(spark, LOADS_TABLE):
         start_incremental(spark)
     done = _last(spark, LOADS_TABLE)

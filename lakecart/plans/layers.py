@@ -123,7 +123,7 @@ def run_layers(
         elif layer == "silver":
             bronze = _require(spark, recipe.bronze, layer)
             if recipe.strict:
-                result = replace_table(silver_strict(bronze), recipe.silver, ["event_date"])
+                result = replace_table(silver_strict(bronze, few_repeats=True), recipe.silver, ["event_date"])
             else:
                 result = replace_table(silver_lenient(bronze), recipe.silver)
         else:
