@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakecart.operators.prefilter import mark_possible
+
 JOIN_TYPES = ("inner", "left", "right", "full")
 
 
@@ -20,10 +22,22 @@ def prefixed(df: DataFrame, prefix: str) -> DataFrame:
     return df.select(*[F.col(c).alias(prefix + c) for c in df.columns])
 
 
+def may_lack_partner(rows: DataFrame, key: str, others: DataFrame, other_key: str) -> DataFrame:
+    """The rows whose key isn't among the other rows' keys, and perhaps a few more; none without a key.
+
+    Only the distinct keys are compared, so the rows stay where they are.
+    """
+    keys = others.select(other_key).distinct()
+    lonely = rows.select(key).distinct().join(keys, F.col(key) == F.col(other_key), "left_anti")
+    marked = mark_possible(rows.filter(F.col(key).isNotNull()), F.xxhash64(key), lonely.select(F.xxhash64(key)))
+    return marked.filter("_possible").select(*rows.columns)
+
+
 def unmatched(rows: DataFrame, key: str, others: DataFrame, other_key: str) -> DataFrame:
     """Rows whose key is NULL or not among the other rows' keys."""
     keys = others.select(other_key).distinct()
-    keyed = rows.filter(F.col(key).isNotNull()).join(keys, F.col(key) == F.col(other_key), "left_anti")
+    lonely = may_lack_partner(rows, key, others, other_key)
+    keyed = lonely.join(keys, F.col(key) == F.col(other_key), "left_anti")
     return keyed.unionByName(rows.filter(F.col(key).isNull()))
 
 

@@ -194,3 +194,12 @@ def test_outer_joins_need_no_full_outer_join(spark):
     sizes = {how: join_periods(a, b, how).count() for how in ("inner", "left", "right", "full")}
     assert sizes == {"inner": 2, "left": 4, "right": 4, "full": 6}
     assert "FullOuter" not in join_periods(a, b, "full")._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_only_rows_that_may_lack_a_partner_are_compared(spark):
+    from lakecart.operators.joins import may_lack_partner
+
+    a = spark.createDataFrame([(1, "x"), (1, "y"), (2, "z"), (2, "w"), (None, "n")], "user_id int, v string")
+    b = spark.createDataFrame([(1,), (1,), (3,), (None,)], "other_id long")
+    left = may_lack_partner(a, "user_id", b, "other_id").collect()
+    assert sorted(tuple(row) for row in left) == [(2, "w"), (2, "z")]
