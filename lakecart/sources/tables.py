@@ -7,19 +7,21 @@
   stay for readers that still use them; their owner may remove them later.
 * ``append_table`` appends, creating the table if absent.
 * ``append_checked`` appends only when the incoming schema fits.
-* ``keep_as_files`` keeps rows between two steps of a job.
+* ``keep_as_files`` keeps rows between two steps of a job, ``kept_meanwhile`` only as
+  long as these steps take.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakecart.session import scratch_path
+from lakecart.session import free_shuffles, scratch_path
 
 
 class SchemaMismatchError(ValueError):
@@ -64,7 +66,8 @@ def _write(df: DataFrame, name: str, mode: str, partition_by: Sequence[str], pat
         writer = writer.option("path", path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
+    with free_shuffles(df.sparkSession):
+        writer.saveAsTable(name)
 
 
 def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = (),
@@ -90,11 +93,32 @@ def keep_as_files(df: DataFrame, label: str) -> DataFrame:
 
     It cuts the lineage as a checkpoint does, but column files take much less room.
     """
-    path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path, compression="zstd")
+    return _write_scratch(df, scratch_path(df.sparkSession, label))
+
+
+def _write_scratch(df: DataFrame, path: str) -> DataFrame:
+    with free_shuffles(df.sparkSession):
+        df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def kept_meanwhile(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Gives a function like ``keep_as_files`` whose rows are gone after the block.
+
+    What is read from them must be written before the block ends. Their folders stay, empty.
+    """
+    paths: list[str] = []
+
+    def keep(df: DataFrame, label: str) -> DataFrame:
+        paths.append(scratch_path(spark, label))
+        return _write_scratch(df, paths[-1])
+
+    yield keep
+    for path in paths:
+        spark.range(0).write.mode("overwrite").parquet(path)
+
+
 def append_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Append ``df`` to table ``name``, creating it if absent; return the table."""
     spark = df.sparkSession

@@ -89,6 +89,9 @@ def test_versions_with_few_changes_take_little_room(spark):
     changes = P.replay_batches(base, updates, batches, table)
     first = _bytes(*{name.rsplit("/", 1)[0] for name in changes.where("_version = 0").inputFiles()})
     assert _bytes(*folders) - before < 2 * first
+    # Rows kept between the steps go when their version is written.
+    kept = [path for name in ("matched", "merged") for path in Path(folders[0].removeprefix("file:")).glob(f"{name}-*/*.parquet")]
+    assert all(spark.read.parquet(str(path)).isEmpty() for path in kept)
     assert H.as_of_version(changes, 5).groupBy("price").count().orderBy("price").collect() == [(1.0, 39_960), (6.0, 40)]
 
 
