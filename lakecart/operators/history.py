@@ -45,6 +45,16 @@ def recorded_versions(changes: DataFrame) -> list[int]:
     return sorted(row[0] for row in changes.select("_version").distinct().collect())
 
 
+def one_version(changes: DataFrame, version: int) -> DataFrame:
+    """The changes of one version, whose number is a constant.
+
+    Writing them to a table partitioned by version needs no sort, as all go to one partition.
+    """
+    number = F.lit(int(version)).cast("bigint").alias("_version")
+    rows = changes.filter(F.col("_version") == version)
+    return rows.select(*[number if c == "_version" else F.col(c) for c in changes.columns])
+
+
 def require_version(changes: DataFrame, version: int) -> None:
     """Fail if ``version`` was never recorded or was folded away."""
     known = recorded_versions(changes)

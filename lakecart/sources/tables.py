@@ -14,7 +14,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,9 +71,11 @@ def _write(df: DataFrame, name: str, mode: str, partition_by: Sequence[str], pat
 
 
 def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = (),
-                  rebalance: bool = True) -> DataFrame:
+                  rebalance: bool = True, then: Iterable[DataFrame] = ()) -> DataFrame:
     """Overwrite (or create) table ``name`` with ``df`` and return the table.
 
+    ``then`` has more rows for it, in frames that are written one after the other.
+
     ``rebalance=False`` keeps the partitioning ``df`` already has, for
     rewrites that place rows into files on purpose.
     """
@@ -82,6 +84,8 @@ def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = (),
     schema, _ = split_name(spark, name)
     written = f"`{schema}`.`{path.rsplit('/', 1)[1].replace('-', '_')}`"
     _write(df, written, "errorifexists", partition_by, path, rebalance)
+    for more in then:
+        _write(more, written, "append", partition_by, None, rebalance)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"ALTER TABLE {written} RENAME TO {name if '.' in name else f'`{schema}`.`{name}`'}")
     spark.catalog.refreshTable(name)

@@ -19,6 +19,7 @@ from lakecart.operators.merge import merge_insert_only, merge_upsert, rows_of_ke
 from lakecart.plans import history as P
 from lakecart.schemas import EVENT_COLUMNS
 from lakecart.session import checkpoint_dir, warehouse_dir
+from lakecart.sources.tables import replace_table
 from tests.conftest import assert_same_rows
 
 SQL_CASES = [
@@ -95,6 +96,18 @@ def test_versions_with_few_changes_take_little_room(spark):
     assert H.as_of_version(changes, 5).groupBy("price").count().orderBy("price").collect() == [(1.0, 39_960), (6.0, 40)]
 
 
+def test_a_versions_changes_are_written_without_a_sort(spark):
+    changes = _events(spark, 100, 1.0, "base").withColumn("_version", F.col("product_id") % 3)
+    table = "ecommerce.changes_by_version"
+    replace_table(changes, table, ["_version"])
+    parts = [H.one_version(changes, version) for version in range(3)]
+    for rows, sorts in [(changes, True), *((part, False) for part in parts)]:
+        rows.createOrReplaceTempView("changes_to_write")
+        assert ("Sort [" in spark.sql(f"EXPLAIN INSERT INTO {table} TABLE changes_to_write").first()[0]) == sorts
+    written = replace_table(parts[0], table, ["_version"], rebalance=False, then=parts[1:])
+    assert _bag(written.select(*changes.columns)) == _bag(changes)
+
+
 def test_upserts_keep_no_more_than_the_merged_days(spark):
     table = "ecommerce.events_upserted"
     stored = P.store_events(_events(spark, 40_000, 1.0, "base"), table)
