@@ -22,6 +22,7 @@ from lakecart.operators.cleaning import silver_strict, strict_valid, type_events
 from lakecart.operators.dedup import dedup_by_key
 from lakecart.operators.merge import shared_hashes
 from lakecart.operators.prefilter import mark_possible
+from lakecart.session import write_unsorted
 from lakecart.sources.tables import keep_as_files, overwrite_partitions, replace_table, table_exists
 from lakecart.streaming.common import (
     landed_files,
@@ -44,7 +45,8 @@ def init_silver(base_raw: DataFrame, table: str, base_batch: int = 0) -> DataFra
         return spark.table(table)
     silver = silver_strict(base_raw, few_repeats=True).withColumn("_batch_no", F.lit(base_batch))
     # The rows stay where they are, as the coming files make most days be written again.
-    return replace_table(silver, table, ["event_date"], rebalance=False)
+    with write_unsorted(spark):
+        return replace_table(silver, table, ["event_date"], rebalance=False)
 
 
 def clean_landed(batch: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -78,7 +80,9 @@ def upsert_batch(batch: DataFrame, manifest: DataFrame, table: str) -> None:
     current = spark.table(table).filter(F.col("event_date").isin(dates)).withColumn("_mkey", merge_key())
     contested, alone = split_by_match(current, incoming)
     winners = dedup_by_key(contested, ["_mkey", "event_time"], tie_order(F.col("_batch_no").desc_nulls_last()))
-    overwrite_partitions(keep_as_files(alone.unionByName(winners).drop("_mkey"), "upserted"), table)
+    upserted = keep_as_files(alone.unionByName(winners).drop("_mkey"), "upserted")
+    with write_unsorted(spark):
+        overwrite_partitions(upserted, table)
 
 
 def start_silver_upsert_stream(

@@ -8,8 +8,9 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from lakecart.schemas import EVENT_COLUMNS
+from lakecart.schemas import EVENT_COLUMNS, RAW_EVENT_SCHEMA
 from lakecart.session import use_utc
+from lakecart.streaming import silver
 from lakecart.streaming.bronze import start_bronze_stream
 from lakecart.streaming.common import run_until_idle
 from lakecart.streaming.silver import init_silver, split_by_match, upsert_batch
@@ -74,3 +75,39 @@ def test_only_rows_of_shared_keys_are_compared(spark):
         [("a", 1, "old"), ("a", 1, "new"), (None, 1, "old"), (None, 1, "new")]
     )
     assert Counter(tuple(row) for row in alone.collect()) == Counter([("b", 1, "old"), ("a", 2, "new")])
+
+
+def test_silver_days_are_written_without_sorting_each_task(spark, monkeypatch):
+    """A sort by day before the write would hold or spill all rows of a task."""
+    use_utc(spark)
+    table, plans = "silver.upsert_unsorted", []
+
+    def explained(write):
+        def run(rows, name, *args, **kwargs):
+            if spark.catalog.tableExists(name):
+                rows.select(*spark.table(name).columns).createOrReplaceTempView("_to_write")
+                plans.append(spark.sql(f"EXPLAIN INSERT INTO {name} SELECT * FROM _to_write").first()[0])
+            else:
+                plans.append(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+            return write(rows, name, *args, **kwargs)
+        return run
+
+    for step in ("replace_table", "overwrite_partitions"):
+        monkeypatch.setattr(silver, step, explained(getattr(silver, step)))
+
+    def events(file, *rows):
+        # Made up for this test.
+        return spark.createDataFrame(
+            [(f"2025-03-{day:02d} 10:00:00 UTC", "view", 1, 1, None, None, price, 7, session, file)
+             for day, session, price in rows], RAW_EVENT_SCHEMA)
+
+    manifest = spark.createDataFrame([("base", 0), ("next", 1)], "file_name string, batch_no int")
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    init_silver(events("base", (1, "a", "1"), (1, "a", "2"), (2, "b", "1"), (3, None, "1"), (4, "d", None)), table)
+    upsert_batch(events("next", (1, "a", "5"), (3, None, "6"), (3, None, "6"), (9, "e", "7")), manifest, table)
+
+    assert plans[0] != "0" and "WriteFiles" in plans[1] and "Sort [event_date" not in plans[1]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+    got = Counter((r.event_date.day, r.user_session, r.price) for r in spark.table(table).collect())
+    assert got == Counter([(1, "a", 5.0), (2, "b", 1.0), (3, None, 1.0), (3, None, 6.0), (9, "e", 7.0)])
