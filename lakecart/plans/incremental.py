incremental_layered_run: write the layers' days without sorting each task's rows

Symptom: Storing the base month and loading new files spilled to disk when a task's rows didn't fit in its memory.
Evidence: On ten times the sf0.1 events with a 1,400 MB heap, Spark's event log shows 132 MB spilled to disk, all of it by the sorts on event_date before silver is written; a task held up to 344 MB.
Fix: The writes of an incremental run keep one file open for each day that a task meets, as the silver stream does, so its rows need no sort.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2238 -> 2150 s, shuffle 8.57 -> 8.57 GB, spill 0.26 -> 0.00 GB, read 8.65 -> 8.65 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 872 -> 369 MB; at 6 GB of input CPU 12851 -> 12527 s, shuffle 54.11 -> 54.11 GB, spill 10.60 -> 2.94 GB, read 55.11 -> 55.11 GB, longest task 42 -> 47 s, peak JVM execution memory of a task 872 -> 869 MB; with hot keys, at 1 GB of input CPU 2107 -> 2577 s, shuffle 8.83 -> 8.83 GB, spill 0.26 -> 0.00 GB, read 8.71 -> 8.71 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 872 -> 436 MB.

@@ -33,7 +33,7 @@ from lakecart.plans.layers import (
     stamp,
 )
 from lakecart.plans.sql_parts import performance_sql
-from lakecart.session import use_utc
+from lakecart.session import use_utc, write_unsorted
 from lakecart.sources.files import read_event_file, read_shop_table
 from lakecart.sources.tables import append_table, keep_as_files, overwrite_partitions, replace_table, table_exists
 from lakecart.streaming.common import tie_order, with_batch_number
@@ -133,7 +133,8 @@ def run_incremental(spark: SparkSession, source_path: str, manifest: DataFrame)
             names = [row.file_name for row in files]
             rows = read_event_file(spark, source_path).where(F.col("source_file").isin(names))
             _append_bronze(spark, rows, names)
-            _load_files(spark, rows, manifest, files[-1].batch_no)
+            with write_unsorted(spark):
+                _load_files(spark, rows, manifest, files[-1].batch_no)
             append_table(spark.createDataFrame([(files[-1].batch_no,)], "load_no int"), LOADS_TABLE)
     return spark.table(DAILY_GOLD_TABLE)
 
@@ -149,7 +150,8 @@ def store_base_month(spark: SparkSession, data_dir: str) -> None:
 
 def incremental_layered_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily gold after the update files were loaded onto the stored base month."""
-    store_base_month(spark, data_dir)
+    with write_unsorted(spark):
+        store_base_month(spark, data_dir)
     manifest = read_shop_table(spark, data_dir, "load_batches")
     return run_incremental(spark, f"{data_dir.rstrip('/')}/shop_events_update.parquet", manifest).select(
         *DAILY_GOLD_COLUMNS

@@ -58,3 +58,20 @@ def test_runs_of_few_files_with_failures_give_the_same(spark, data_root, monkeyp
     I.run_incremental(spark, path, manifest)
     for table, before in files.items():
         assert sorted(spark.table(table).inputFiles()) == sorted(before)
+
+
+def test_silver_days_are_written_without_sorting_each_task(spark, data_root, monkeypatch):
+    """A sort by day before the write would hold or spill all rows of a task."""
+    real, plans = I.overwrite_partitions, []
+
+    def explained(rows, table):
+        if table == STRICT.silver:
+            rows.select(*spark.table(table).columns).createOrReplaceTempView("_to_write")
+            plans.append(spark.sql(f"EXPLAIN INSERT INTO {table} SELECT * FROM _to_write").first()[0])
+        real(rows, table)
+
+    monkeypatch.setattr(I, "overwrite_partitions", explained)
+    data_dir = os.path.join(data_root, "odd")
+    I.incremental_layered_run_job(spark, data_dir)
+    assert plans and all("WriteFiles" in plan and "Sort [event_date" not in plan for plan in plans)
+    check_tables(spark, data_dir)
