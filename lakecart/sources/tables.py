as_of_timestamp: read the update files once while the history is replayed

Symptom: Reading the event table as of a time first replays its history, and each merge step scanned and parsed all update files again, several times per version.
Evidence: On ten times the sf0.1 events, Spark's event log shows 69.4 million rows read, about half of them by scans of the 1.0 million update rows that were repeated for every version.
Fix: The coming files are read and parsed once and kept in a scratch folder, partitioned by file, until the replay ends. Each merge step reads only its own file's rows from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1791 -> 1388 s, shuffle 2.05 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 12.24 -> 8.13 GB, longest task 29 -> 24 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 6268 -> 5344 s, shuffle 13.27 -> 13.25 GB, spill 0.00 -> 0.00 GB, read 72.99 -> 47.90 GB, longest task 32 -> 31 s, peak JVM execution memory of a task 944 -> 944 MB; with hot keys, at 1 GB of input CPU 1682 -> 1431 s, shuffle 2.06 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 12.18 -> 8.11 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -100,23 +100,24 @@ def keep_as_files(df: DataFrame, label: str) -> DataFrame:
     return _write_scratch(df, scratch_path(df.sparkSession, label))
 
 
-def _write_scratch(df: DataFrame, path: str) -> DataFrame:
+def _write_scratch(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     with free_shuffles(df.sparkSession):
-        df.write.parquet(path, compression="zstd")
+        df.write.parquet(path, partitionBy=list(partition_by), compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 @contextmanager
-def kept_meanwhile(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+def kept_meanwhile(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
     """Gives a function like ``keep_as_files`` whose rows are gone after the block.
 
+    It also takes columns to partition the files by, for steps that each read a part of them.
     What is read from them must be written before the block ends. Their folders stay, empty.
     """
     paths: list[str] = []
 
-    def keep(df: DataFrame, label: str) -> DataFrame:
+    def keep(df: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
         paths.append(scratch_path(spark, label))
-        return _write_scratch(df, paths[-1])
+        return _write_scratch(df, paths[-1], partition_by)
 
     yield keep
     for path in paths:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
 from datetime import datetime
 from functools import reduce
@@ -96,6 +97,46 @@ def test_versions_with_few_changes_take_little_room(spark):
     assert H.as_of_version(changes, 5).groupBy("price").count().orderBy("price").collect() == [(1.0, 39_960), (6.0, 40)]
 
 
+def test_each_merge_reads_only_its_own_file(spark, monkeypatch):
+    # Made up for this test: repeats, missing keys, a file name with odd signs, one without rows and one not listed.
+    columns = "event_time string, user_session string, price double, source_file string"
+
+    def typed(*rows):
+        found = spark.createDataFrame(rows, columns).withColumn("event_time", F.to_timestamp("event_time"))
+        kinds = dict(_events(spark, 1, 1.0, "base").dtypes)
+        return found.select(*(F.col(c) if c in found.columns else F.lit(None).cast(kinds[c]).alias(c) for c in EVENT_COLUMNS))
+
+    day = "2025-03-01"
+    base = typed((day, "a", 1.0, "base"), (day, "a", 1.0, "base"), (day, None, 1.0, "base"))
+    rows = typed((day, "a", 2.0, "x=1/ü "), (day, "a", 3.0, "x=1/ü "), (day, None, 2.0, "x=1/ü "), (None, "a", 2.0, "x=1/ü "),
+                 (day, "a", 4.0, ""), (day, "b", 4.0, ""), (day, "c", 5.0, "other"), (day, "c", 5.0, None))
+    path = f"{warehouse_dir(spark)}/updates_read_once"
+    rows.write.mode("overwrite").parquet(path)
+    updates = spark.read.parquet(path)
+    read, plans, merge = set(), [], P.plan_upsert
+
+    def watched(target, source, *args, **kwargs):
+        read.update(source.inputFiles())
+        plans.append(source._jdf.queryExecution().executedPlan().toString())
+        return merge(target, source, *args, **kwargs)
+
+    monkeypatch.setattr(P, "plan_upsert", watched)
+    batches = [P.Batch(i, name, datetime(2025, 4, 1 + i)) for i, name in enumerate(["base", "x=1/ü ", "none", ""])]
+    table = "ecommerce.events_changes_read_once"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    changes = P.replay_batches(base, updates, batches, table)
+
+    assert not set(updates.inputFiles()) & read
+    assert len(plans) == 3 and all(re.search(r"PartitionFilters: \[[^]]*_place", plan) for plan in plans)
+
+    def prices(version):
+        return Counter((r.user_session, r.price) for r in H.as_of_version(changes, version).collect())
+
+    first = Counter({("a", 2.0): 3, (None, 1.0): 1, (None, 2.0): 1})
+    assert prices(1) == prices(2) == first
+    assert prices(3) == Counter({("a", 4.0): 2, ("b", 4.0): 1, ("a", 2.0): 1, (None, 1.0): 1, (None, 2.0): 1})
+
+
 def test_a_versions_changes_are_written_without_a_sort(spark):
     changes = _events(spark, 100, 1.0, "base").withColumn("_version", F.col("product_id") % 3)
     table = "ecommerce.changes_by_version"
